@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from .. import AS_OF_DEFAULT
+from ..operators import extract as X
 from ..operators import merge as M
 from ..operators import normalize as N
 from ..session import as_of_timestamp, configure
@@ -135,3 +136,53 @@ def sync_all_feeds(spark: SparkSession, base: str) -> DataFrame:
         _t(spark, base, "number_listings"), _t(spark, base, "legacy_numbers"), catalog, _t(spark, base, "state_dim"), AS_OF
     )
     return Y.next_catalog(st, catalog, AS_OF)
+
+
+# ---- page extraction -----------------------------------------------------------
+
+def strip_promo_sections(spark: SparkSession, base: str) -> DataFrame:
+    return X.strip_promo_sections(_t(spark, base, "page_snapshots"))
+
+
+def extract_product_cards(spark: SparkSession, base: str) -> DataFrame:
+    return X.extract_product_cards(_t(spark, base, "page_snapshots"))
+
+
+def extract_text_blocks(spark: SparkSession, base: str) -> DataFrame:
+    return X.extract_text_blocks(_t(spark, base, "page_snapshots"))
+
+
+def extract_generic_blocks(spark: SparkSession, base: str) -> DataFrame:
+    return X.extract_generic_blocks(_t(spark, base, "page_snapshots"))
+
+
+def extract_listings(spark: SparkSession, base: str) -> DataFrame:
+    return X.extract_listings(_t(spark, base, "page_snapshots"))
+
+
+def extract_search_results(spark: SparkSession, base: str) -> DataFrame:
+    return X.extract_search_results(_t(spark, base, "page_snapshots"))
+
+
+def annotate_listings(spark: SparkSession, base: str) -> DataFrame:
+    return X.annotate_listings(_t(spark, base, "page_snapshots"))
+
+
+def extract_next_links(spark: SparkSession, base: str) -> DataFrame:
+    return X.extract_next_links(_t(spark, base, "page_snapshots"))
+
+
+def flag_pages_with_more(spark: SparkSession, base: str) -> DataFrame:
+    return X.flag_pages_with_more(_t(spark, base, "page_snapshots"))
+
+
+def extract_category_links(spark: SparkSession, base: str) -> DataFrame:
+    return X.extract_category_links(_t(spark, base, "page_snapshots"))
+
+
+def quarantine_empty_pages(spark: SparkSession, base: str) -> DataFrame:
+    return X.quarantine_empty_pages(_t(spark, base, "page_snapshots"))
+
+
+def archive_pages(spark: SparkSession, base: str) -> DataFrame:
+    return M.archive_pages(_t(spark, base, "page_snapshots"))
