@@ -9,14 +9,20 @@ show it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .. import AS_OF_DEFAULT
 from ..operators import extract as X
+from ..operators import frontier as FR
 from ..operators import merge as M
 from ..operators import normalize as N
+from ..operators import reports as R
 from ..session import as_of_timestamp, configure
 from ..sources import scans as S
+from ..sources import sinks as SK
+from ..sources import snapshots as SN
 from ..sources.tables import read_table
+from . import crawls as C
 from . import sync as Y
 
 AS_OF = as_of_timestamp(AS_OF_DEFAULT)
@@ -186,3 +192,192 @@ def quarantine_empty_pages(spark: SparkSession, base: str) -> DataFrame:
 
 def archive_pages(spark: SparkSession, base: str) -> DataFrame:
     return M.archive_pages(_t(spark, base, "page_snapshots"))
+
+
+def record_crawl_history(spark: SparkSession, base: str) -> DataFrame:
+    return M.record_crawl_history(_t(spark, base, "crawl_log"), _t(spark, base, "fetch_runs"))
+
+
+# ---- listing stores and crawls -----------------------------------------------------
+
+def merge_replace_on_price_change(spark: SparkSession, base: str) -> DataFrame:
+    return C.merge_replace_on_price_change(_t(spark, base, "number_listings"))
+
+
+def merge_patch_on_price_change(spark: SparkSession, base: str) -> DataFrame:
+    return C.merge_patch_on_price_change(_t(spark, base, "number_listings"))
+
+
+def merge_last_write(spark: SparkSession, base: str) -> DataFrame:
+    return C.merge_last_write(_t(spark, base, "number_listings"))
+
+
+def category_crawl(spark: SparkSession, base: str) -> DataFrame:
+    return C.category_crawl(_t(spark, base, "number_listings"), _t(spark, base, "page_snapshots")).store
+
+
+def local_search_crawl(spark: SparkSession, base: str) -> DataFrame:
+    return C.local_search_crawl(_t(spark, base, "number_listings"), _t(spark, base, "page_snapshots")).store
+
+
+def tollfree_search_crawl(spark: SparkSession, base: str) -> DataFrame:
+    return C.patched_feed_crawl(_t(spark, base, "number_listings"), _t(spark, base, "page_snapshots"), "tollfree").store
+
+
+def global_search_crawl(spark: SparkSession, base: str) -> DataFrame:
+    return C.patched_feed_crawl(_t(spark, base, "number_listings"), _t(spark, base, "page_snapshots"), "global").store
+
+
+def legacy_search_crawl(spark: SparkSession, base: str) -> DataFrame:
+    return C.legacy_search_crawl(_t(spark, base, "legacy_numbers"), _t(spark, base, "page_snapshots")).store
+
+
+# ---- page chains ---------------------------------------------------------------------
+
+def _archived_edges(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
+    pages = _t(spark, base, "page_snapshots")
+    archived = M.archive_pages(pages.where(pages.source == "cat_market"))
+    newest = pages.join(archived.select("source", "url", "fetched_at"), ["source", "url", "fetched_at"], "left_semi")
+    newest = newest.groupBy("url").agg(F.max("snap_id").alias("snap_id"))
+    snaps = pages.join(newest.select("snap_id"), "snap_id", "left_semi")
+    edges = X.extract_next_links(snaps)
+    return edges, snaps
+
+
+def walk_page_chains(spark: SparkSession, base: str) -> DataFrame:
+    edges, _ = _archived_edges(spark, base)
+    return FR.walk_page_chains(edges.select("url", "next_url"))
+
+
+def distinct_listings(spark: SparkSession, base: str) -> DataFrame:
+    edges, snaps = _archived_edges(spark, base)
+    chains = FR.walk_page_chains(edges.select("url", "next_url"))
+    per_page = X.listings_per_page(snaps, carry=["url"]).select("url", F.explode("rows").alias("r"))
+    j = chains.join(per_page, "url")
+    return j.select("start_url", F.col("r.phone").alias("phone"), F.col("r.price").alias("price")).distinct()
+
+
+# ---- frontier --------------------------------------------------------------------------
+
+def canonicalize_frontier_urls(spark: SparkSession, base: str) -> DataFrame:
+    return FR.canonicalize_frontier_urls(_t(spark, base, "crawl_log"))
+
+
+def build_search_frontier(spark: SparkSession, base: str) -> DataFrame:
+    return SN.build_search_frontier(_t(spark, base, "lookup_snapshots"))
+
+
+def build_keyword_frontier(spark: SparkSession, base: str) -> DataFrame:
+    return FR.build_keyword_frontier(_t(spark, base, "legacy_numbers"), _t(spark, base, "state_dim"))
+
+
+def recover_seeds_from_urls(spark: SparkSession, base: str) -> DataFrame:
+    return FR.recover_seeds_from_urls(_t(spark, base, "page_snapshots"))
+
+
+def due_frontier(spark: SparkSession, base: str) -> DataFrame:
+    frontier = FR.frontier_urls(_t(spark, base, "lookup_snapshots"))
+    return FR.due_frontier(frontier, _t(spark, base, "crawl_log"), AS_OF)
+
+
+def _search_yield(spark: SparkSession, base: str) -> DataFrame:
+    pages = _t(spark, base, "page_snapshots")
+    tn = pages.where((F.col("source") == "tn_search") & F.col("url").isNotNull() & (F.col("url") != ""))
+    parsed = X.page_parts(tn, ["search"], carry=["url", "page_no", "fetched_at"])
+    return parsed.select("snap_id", "url", "page_no", "fetched_at",
+                         F.coalesce(F.size("results"), F.lit(0)).cast("bigint").alias("n"))
+
+
+def apply_listing_budget(spark: SparkSession, base: str) -> DataFrame:
+    per_page = _search_yield(spark, base).where(F.col("url").contains("type=local"))
+    return FR.apply_listing_budget(per_page, 30)
+
+
+def summarize_seed_yield(spark: SparkSession, base: str) -> DataFrame:
+    return R.summarize_seed_yield(_search_yield(spark, base))
+
+
+def cap_pages_per_seed(spark: SparkSession, base: str) -> DataFrame:
+    return FR.cap_pages_per_seed(_t(spark, base, "page_snapshots"), 3)
+
+
+def limit_crawl_scope(spark: SparkSession, base: str) -> DataFrame:
+    return SN.limit_crawl_scope(_t(spark, base, "lookup_snapshots"), 50)
+
+
+# ---- lookup documents ------------------------------------------------------------------
+
+def ingest_seed_json(spark: SparkSession, base: str) -> DataFrame:
+    seeds, _corrupt = SN.ingest_seed_json(_t(spark, base, "lookup_snapshots"))
+    return seeds
+
+
+def ingest_npa_payloads(spark: SparkSession, base: str) -> DataFrame:
+    return SN.ingest_npa_payloads(_t(spark, base, "lookup_snapshots"))
+
+
+def flatten_region_index(spark: SparkSession, base: str) -> DataFrame:
+    return SN.flatten_region_index(_t(spark, base, "lookup_snapshots")).select("snapshot_id", "state", "pos", "code", "url")
+
+
+def latest_fresh_snapshot(spark: SparkSession, base: str) -> DataFrame:
+    return SN.latest_fresh_snapshot(_t(spark, base, "lookup_snapshots"), AS_OF)
+
+
+def seed_refresh(spark: SparkSession, base: str) -> DataFrame:
+    return SN.seed_refresh(_t(spark, base, "lookup_snapshots"), AS_OF)
+
+
+def export_json_snapshot(spark: SparkSession, base: str) -> DataFrame:
+    return SN.export_json_snapshot(_t(spark, base, "lookup_snapshots"))
+
+
+# ---- region index ----------------------------------------------------------------------
+
+def _links(spark: SparkSession, base: str) -> DataFrame:
+    parsed = X.category_links_per_page(_t(spark, base, "page_snapshots"), carry=["url", "fetched_at"])
+    return parsed.select(
+        "snap_id", F.col("url").alias("page_url"), "fetched_at", F.explode("links").alias("l")
+    ).select("snap_id", "page_url", "fetched_at", "l.pos", "l.state", "l.code", "l.url")
+
+
+def build_region_index(spark: SparkSession, base: str) -> DataFrame:
+    return R.build_region_index(_links(spark, base))
+
+
+def build_area_code_index(spark: SparkSession, base: str) -> DataFrame:
+    return R.build_area_code_index(_links(spark, base))
+
+
+def summarize_index(spark: SparkSession, base: str) -> DataFrame:
+    return R.summarize_index(_links(spark, base))
+
+
+def region_index_refresh(spark: SparkSession, base: str) -> DataFrame:
+    links = _links(spark, base)
+    newest = links.agg(F.max_by("snap_id", F.struct("fetched_at", "snap_id")).alias("snap_id")).where(
+        F.col("snap_id").isNotNull()
+    )
+    return R.build_region_index(links.join(F.broadcast(newest), "snap_id", "left_semi"))
+
+
+# ---- reports -----------------------------------------------------------------------------
+
+def count_listings_by_state(spark: SparkSession, base: str) -> DataFrame:
+    return R.count_listings_by_state(_t(spark, base, "legacy_numbers"))
+
+
+def top_states(spark: SparkSession, base: str) -> DataFrame:
+    return R.top_states(_t(spark, base, "legacy_numbers"))
+
+
+def summarize_crawl_runs(spark: SparkSession, base: str) -> DataFrame:
+    return R.summarize_crawl_runs(_t(spark, base, "fetch_runs"))
+
+
+def sample_listings_per_page(spark: SparkSession, base: str) -> DataFrame:
+    return R.sample_listings_per_page(X.extract_listings(_t(spark, base, "page_snapshots")))
+
+
+def publish_catalog(spark: SparkSession, base: str) -> DataFrame:
+    return SK.publish_catalog(_t(spark, base, "phone_catalog"))
