@@ -50,12 +50,22 @@ def query_pairs(url: Column | str, keep_blank: bool) -> Column:
     )
 
 
-def query_param(url: Column | str, name: str) -> Column:
-    """First non-blank, form-decoded value of query parameter `name`, else null."""
-    hits = F.filter(query_pairs(url, keep_blank=False), lambda kv: kv["k"] == F.lit(name))
+def first_value(pairs: Column, name: str) -> Column:
+    """First value of `name` among decoded (k, v) pairs, null when absent or blank."""
+    hits = F.filter(pairs, lambda kv: kv["k"] == F.lit(name))
     return blank_to_null(F.try_element_at(hits, F.lit(1))["v"])
 
 
+def query_param(url: Column | str, name: str) -> Column:
+    """First non-blank, form-decoded value of query parameter `name`, else null.
+
+    One regular expression: an occurrence with a blank value does not match
+    `[^&]+`, so the search moves on to the next occurrence by itself.
+    """
+    pattern = r"(?:^|&)" + name + r"=([^&]+)"
+    return blank_to_null(form_decode(F.regexp_extract(query_of(url), pattern, 1)))
+
+
 def state_from_url(url: Column | str) -> Column:
     """State text of a listing URL: the category path segment, else `state=`; never decoded."""
     u = F.coalesce(col_(url), F.lit(""))

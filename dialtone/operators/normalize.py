@@ -106,29 +106,23 @@ def source_fields(df: DataFrame) -> DataFrame:
     """
     url = F.col("source_url")
     search = is_search_row()
-    url_type = query_param(url, "type")
     url_country = query_param(url, "country")
-    s_type = F.lower(first_nonempty(url_type, F.col("type"), F.lit("local")))
+    s_type = F.lower(first_nonempty(query_param(url, "type"), F.col("type"), F.lit("local")))
     phone_digits = digits(F.coalesce(F.col("phone"), F.lit("")))
     before_ten = F.when(F.length(phone_digits) > 10, F.substring(phone_digits, F.lit(1), F.length(phone_digits) - 10))
-    s_hint = F.when(
-        s_type == "global", first_nonempty(F.col("npa"), before_ten, url_country)
-    ).otherwise(first_nonempty(query_param(url, "npa"), F.col("npa")))
+    s_hint = F.when(s_type == "global", first_nonempty(F.col("npa"), before_ten, url_country)).otherwise(
+        first_nonempty(query_param(url, "npa"), F.col("npa"))
+    )
     state_url = blank_to_null(state_from_url(url))
-    return (
-        df.withColumn("r_source", F.when(search, F.lit(SEARCH_SOURCE)).otherwise(first_nonempty(F.col("source"), F.lit(CATEGORY_SOURCE))))
-        .withColumn("r_type", F.when(search, s_type).otherwise(first_nonempty(F.col("type"), F.lit("local"))))
-        .withColumn(
-            "r_country",
-            F.when(search, first_nonempty(url_country, F.col("country"), F.lit("USA"))).otherwise(
-                first_nonempty(F.col("country"), F.lit("USA"))
-            ),
-        )
-        .withColumn(
-            "r_state",
-            F.when(search, first_nonempty(F.col("state"), state_url)).otherwise(first_nonempty(F.col("region"), state_url)),
-        )
-        .withColumn("r_area_hint", F.when(search, s_hint).otherwise(category_area_hint(url)))
+    return df.select(
+        "*",
+        F.when(search, F.lit(SEARCH_SOURCE)).otherwise(first_nonempty(F.col("source"), F.lit(CATEGORY_SOURCE))).alias("r_source"),
+        F.when(search, s_type).otherwise(first_nonempty(F.col("type"), F.lit("local"))).alias("r_type"),
+        F.when(search, first_nonempty(url_country, F.col("country"), F.lit("USA")))
+        .otherwise(first_nonempty(F.col("country"), F.lit("USA"))).alias("r_country"),
+        F.when(search, first_nonempty(F.col("state"), state_url))
+        .otherwise(first_nonempty(F.col("region"), state_url)).alias("r_state"),
+        F.when(search, s_hint).otherwise(category_area_hint(url)).alias("r_area_hint"),
     )
 
 
