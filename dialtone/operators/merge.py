@@ -50,7 +50,7 @@ def latest_per_number(rows: DataFrame) -> DataFrame:
 
 def lookup_existing(catalog: DataFrame, batch: DataFrame) -> DataFrame:
     """Catalog rows whose key occurs in the batch, each once (a semi-join)."""
-    return catalog.join(batch.select(*CATALOG_KEY), CATALOG_KEY, "left_semi")
+    return catalog.join(batch.select(*CATALOG_KEY), CATALOG_KEY, "left_semi").select(*catalog.columns)
 
 
 def _differs(b: Column, c: Column, loose: bool) -> Column:

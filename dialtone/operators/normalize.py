@@ -150,12 +150,18 @@ def normalize_listings(listings: DataFrame, states: DataFrame, as_of: datetime)
     cc, area, local = split_phone("phone")
     gcc, glocal = split_global_phone("phone")
     is_global = is_search_row() & (F.col("r_type") == "global")
-    r = (
-        r.withColumn("_cc", F.when(is_global & (gcc != ""), gcc).otherwise(cc))
-        .withColumn("_local", F.when(is_global & (glocal != ""), glocal).otherwise(local))
-        .withColumn("_area", F.when(F.coalesce(F.col("r_area_hint"), F.lit("")) != "", F.col("r_area_hint")).otherwise(area))
-        .where((F.col("_area") != "") & (F.col("_local") != ""))
+    key = F.struct(
+        F.when(is_global & (gcc != ""), gcc).otherwise(cc).alias("_cc"),
+        F.when(F.coalesce(F.col("r_area_hint"), F.lit("")) != "", F.col("r_area_hint")).otherwise(area).alias("_area"),
+        F.when(is_global & (glocal != ""), glocal).otherwise(local).alias("_local"),
     )
+    # Rows whose key is incomplete are dropped by emitting no key for them.
+    # Done as a generator rather than a filter so that the optimizer cannot
+    # push the test below the projection and compute every URL and phone
+    # expression twice (which also pushes the stage's generated code past the
+    # JVM's method size limit).
+    complete = F.filter(F.array(key), lambda k: (k["_area"] != "") & (k["_local"] != ""))
+    r = r.select("*", F.inline(complete))
     r = enrich_states(r, "r_state", states)
     return r.select(
         "seq",
