@@ -38,7 +38,11 @@ def has_ten_digits(c: Column | str) -> Column:
 
 def split_phone(c: Column | str) -> tuple[Column, Column, Column]:
     """(country_code, area_code, local_number) from the last ten digits."""
-    d = digits(F.coalesce(col_(c), F.lit("")))
+    return split_digits(digits(F.coalesce(col_(c), F.lit(""))))
+
+
+def split_digits(d: Column) -> tuple[Column, Column, Column]:
+    """`split_phone` over a phone's digits, computed once in an earlier projection."""
     n = F.length(d)
     national = F.when(n >= 10, F.substring(d, -10, 10))
     country = F.when(n == 0, F.lit("")).when(n > 10, F.substring(d, F.lit(1), n - 10)).otherwise(F.lit("1"))
@@ -50,8 +54,12 @@ def split_phone(c: Column | str) -> tuple[Column, Column, Column]:
 def split_global_phone(c: Column | str) -> tuple[Column, Column]:
     """(country_code, local_part) of an international number, letters kept."""
     s = strip(c)
+    return split_global_stripped(s, digits(s))
+
+
+def split_global_stripped(s: Column, d: Column) -> tuple[Column, Column]:
+    """`split_global_phone` over the stripped phone `s` and its digits `d`."""
     matched = F.regexp_like(s, F.lit(GLOBAL_SPLIT))
-    d = digits(s)
     cc = (
         F.when(matched, F.regexp_extract(s, GLOBAL_SPLIT, 1))
         .when(F.length(d) >= 4, F.substring(d, 1, 3))

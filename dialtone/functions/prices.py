@@ -30,7 +30,16 @@ def parse_price(c: Column | str) -> Column:
     Keeps the digits and the first dot; '$10 - $20' therefore reads as 1020.00.
     Empty text, a lone dot or more than 14 integer digits give null.
     """
-    kept = F.regexp_replace(col_(c), r"(?U)[^\d.]", "")
+    return price_from_kept(price_digits(c))
+
+
+def price_digits(c: Column | str) -> Column:
+    """The decimal digits and dots of a price text (the input of `price_from_kept`)."""
+    return F.regexp_replace(col_(c), r"(?U)[^\d.]", "")
+
+
+def price_from_kept(kept: Column) -> Column:
+    """Decimal(16,2) from the digits and dots of a price text; see `parse_price`."""
     whole = F.substring_index(kept, ".", 1)
     has_dot = F.instr(kept, ".") > 0
     frac_all = F.when(has_dot, F.regexp_replace(F.substring(kept, F.instr(kept, ".") + 1, 1 << 30), r"\.", "")).otherwise(F.lit(""))

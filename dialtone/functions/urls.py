@@ -6,6 +6,8 @@ inside whole-stage code generation.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,6 +16,10 @@ from .text import blank_to_null, col_
 QUERY = r"^[^?#]*\?([^#]*)"
 BEFORE_QUERY = r"^([^?#]*)"
 FRAGMENT = r"^[^#]*#(.*)$"
+# the state segment and the area code of a category path, and a `state=` parameter
+CATEGORY_SEGMENT = r"/categories/([^/]+)/"
+CATEGORY_AREA = r"/categories/[^/]+/([0-9A-Za-z]+)"
+STATE_PARAM = r"[?&]state=([^&]+)"
 
 
 def form_decode(c: Column) -> Column:
@@ -56,6 +62,25 @@ def first_value(pairs: Column, name: str) -> Column:
     return blank_to_null(F.try_element_at(hits, F.lit(1))["v"])
 
 
+def raw_param(url: Column | str, name: str) -> Column:
+    """Raw (undecoded) text of the first non-blank query parameter `name`, else ''.
+
+    One regular expression over the whole URL: the lazy prefix stops at the
+    first `name=` that starts a parameter of the query and has a value.
+    """
+    return F.regexp_extract(col_(url), r"^[^?#]*\?(?:[^#]*?&)?" + re.escape(name) + r"=([^&#]+)", 1)
+
+
+def decoded_param(raw: Column | str) -> Column:
+    """Form-decoded value of a raw parameter text, null when it is ''.
+
+    Meant for a column computed by `raw_param` in an earlier projection, so
+    that the regular expression runs once per row.
+    """
+    r = col_(raw)
+    return F.when(r != "", form_decode(r))
+
+
 def query_param(url: Column | str, name: str) -> Column:
     """First non-blank, form-decoded value of query parameter `name`, else null.
 
@@ -70,15 +95,15 @@ def state_from_url(url: Column | str) -> Column:
     """State text of a listing URL: the category path segment, else `state=`; never decoded."""
     u = F.coalesce(col_(url), F.lit(""))
     return F.coalesce(
-        blank_to_null(F.regexp_extract(u, r"/categories/([^/]+)/", 1)),
-        blank_to_null(F.regexp_extract(u, r"[?&]state=([^&]+)", 1)),
+        blank_to_null(F.regexp_extract(u, CATEGORY_SEGMENT, 1)),
+        blank_to_null(F.regexp_extract(u, STATE_PARAM, 1)),
         F.lit(""),
     )
 
 
 def category_area_hint(url: Column | str) -> Column:
     """Letters and digits after '/categories/<state>/', else null."""
-    return blank_to_null(F.regexp_extract(F.coalesce(col_(url), F.lit("")), r"/categories/[^/]+/([0-9A-Za-z]+)", 1))
+    return blank_to_null(F.regexp_extract(F.coalesce(col_(url), F.lit("")), CATEGORY_AREA, 1))
 
 
 def canonical_crawl_url(url: Column | str) -> Column:

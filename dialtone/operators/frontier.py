@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.states import enrich_states
+from ..session import checkpoint_root
 from ..functions.urls import canonical_crawl_url, form_encode
 from ..sources.snapshots import SEARCH_BASE, build_search_frontier, flatten_region_index, newest_per_dataset
 
@@ -80,9 +81,14 @@ def walk_page_chains(archive_edges: DataFrame, max_depth: int = 10_000) -> DataF
     spark = archive_edges.sparkSession
     spark.conf.set("spark.sql.cteRecursionLevelLimit", str(max_depth))
     spark.conf.set("spark.sql.cteRecursionRowLimit", "-1")
-    starts = archive_edges.where(~F.col("url").rlike(r"[?&]page=")).select("url")
-    links = archive_edges.alias("a").join(
-        archive_edges.select(F.col("url").alias("target")), F.col("a.next_url") == F.col("target"), "left_semi"
+    # Every round of the recursion joins with the edge table, so it is
+    # materialized once (a reliable checkpoint in the shared checkpoint
+    # folder) instead of re-running the page parse behind it per round.
+    checkpoint_root(spark)
+    edges = archive_edges.select("url", "next_url").checkpoint()
+    starts = edges.where(~F.col("url").rlike(r"[?&]page=")).select("url")
+    links = edges.alias("a").join(
+        edges.select(F.col("url").alias("target")), F.col("a.next_url") == F.col("target"), "left_semi"
     ).select("url", "next_url")
     return spark.sql(
         """

@@ -11,11 +11,19 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.phones import canonical_phone, format_ten, national_digits, split_global_phone, split_phone
-from ..functions.prices import is_available_price, parse_price
+from ..functions.phones import (
+    canonical_phone,
+    format_ten,
+    national_digits,
+    split_digits,
+    split_global_phone,
+    split_global_stripped,
+    split_phone,
+)
+from ..functions.prices import is_available_price, parse_price, price_digits, price_from_kept
 from ..functions.states import enrich_states
 from ..functions.text import blank_to_null, digits, first_nonempty, strip
-from ..functions.urls import category_area_hint, query_param, state_from_url
+from ..functions.urls import CATEGORY_AREA, CATEGORY_SEGMENT, STATE_PARAM, decoded_param, raw_param, state_from_url
 
 SEARCH_SOURCE = "tn_search"
 CATEGORY_SOURCE = "cat_market"
@@ -97,32 +105,65 @@ def resolve_event_time(listings: DataFrame, as_of: datetime) -> DataFrame:
     return listings.select("seq", event_time(as_of).alias("event_time"))
 
 
+def _row_parts(df: DataFrame) -> DataFrame:
+    """Add the per-row texts that later steps read several times.
+
+    Each regular expression over the URL, phone and price runs once here;
+    the next projections only combine these columns.  The optimizer keeps
+    this projection separate because its columns are used more than once.
+    """
+    url = F.coalesce(F.col("source_url"), F.lit(""))
+    phone = F.coalesce(F.col("phone"), F.lit(""))
+    return df.select(
+        "*",
+        is_search_row().alias("_search"),
+        raw_param(url, "type").alias("_q_type"),
+        raw_param(url, "country").alias("_q_country"),
+        raw_param(url, "npa").alias("_q_npa"),
+        F.regexp_extract(url, CATEGORY_SEGMENT, 1).alias("_path_state"),
+        F.regexp_extract(url, STATE_PARAM, 1).alias("_param_state"),
+        F.regexp_extract(url, CATEGORY_AREA, 1).alias("_path_area"),
+        digits(phone).alias("_digits"),
+        strip(phone).alias("_stripped"),
+        price_digits(F.col("price")).alias("_price_kept"),
+    )
+
+
+def _decoded(df: DataFrame) -> DataFrame:
+    return df.select(
+        "*",
+        decoded_param("_q_type").alias("_u_type"),
+        decoded_param("_q_country").alias("_u_country"),
+        decoded_param("_q_npa").alias("_u_npa"),
+    )
+
+
 def source_fields(df: DataFrame) -> DataFrame:
     """Add resolved `r_source`, `r_type`, `r_country`, `r_state`, `r_area_hint`.
 
     Search-site rows prefer what their URL says; category rows use their own
     columns and take the area code from the category path.  Null and ''
-    both count as missing.
+    both count as missing.  Also adds the helper columns of `_row_parts`
+    (named with a leading underscore).
     """
-    url = F.col("source_url")
-    search = is_search_row()
-    url_country = query_param(url, "country")
-    s_type = F.lower(first_nonempty(query_param(url, "type"), F.col("type"), F.lit("local")))
-    phone_digits = digits(F.coalesce(F.col("phone"), F.lit("")))
-    before_ten = F.when(F.length(phone_digits) > 10, F.substring(phone_digits, F.lit(1), F.length(phone_digits) - 10))
-    s_hint = F.when(s_type == "global", first_nonempty(F.col("npa"), before_ten, url_country)).otherwise(
-        first_nonempty(query_param(url, "npa"), F.col("npa"))
+    parts = _decoded(_row_parts(df))
+    search = F.col("_search")
+    s_type = F.lower(F.coalesce(F.col("_u_type"), blank_to_null(F.col("type")), F.lit("local")))
+    d = F.col("_digits")
+    before_ten = F.when(F.length(d) > 10, F.substring(d, F.lit(1), F.length(d) - 10))
+    s_hint = F.when(s_type == "global", F.coalesce(blank_to_null(F.col("npa")), before_ten, F.col("_u_country"))).otherwise(
+        F.coalesce(F.col("_u_npa"), blank_to_null(F.col("npa")))
     )
-    state_url = blank_to_null(state_from_url(url))
-    return df.select(
+    state_url = F.coalesce(blank_to_null(F.col("_path_state")), blank_to_null(F.col("_param_state")))
+    return parts.select(
         "*",
         F.when(search, F.lit(SEARCH_SOURCE)).otherwise(first_nonempty(F.col("source"), F.lit(CATEGORY_SOURCE))).alias("r_source"),
         F.when(search, s_type).otherwise(first_nonempty(F.col("type"), F.lit("local"))).alias("r_type"),
-        F.when(search, first_nonempty(url_country, F.col("country"), F.lit("USA")))
+        F.when(search, F.coalesce(F.col("_u_country"), blank_to_null(F.col("country")), F.lit("USA")))
         .otherwise(first_nonempty(F.col("country"), F.lit("USA"))).alias("r_country"),
-        F.when(search, first_nonempty(F.col("state"), state_url))
-        .otherwise(first_nonempty(F.col("region"), state_url)).alias("r_state"),
-        F.when(search, s_hint).otherwise(category_area_hint(url)).alias("r_area_hint"),
+        F.when(search, F.coalesce(blank_to_null(F.col("state")), state_url))
+        .otherwise(F.coalesce(blank_to_null(F.col("region")), state_url)).alias("r_state"),
+        F.when(search, s_hint).otherwise(blank_to_null(F.col("_path_area"))).alias("r_area_hint"),
     )
 
 
@@ -147,9 +188,9 @@ def normalize_listings(listings: DataFrame, states: DataFrame, as_of: datetime)
     """
     base = listings.where(F.col("phone").isNotNull() & (F.col("phone") != ""))
     r = source_fields(base)
-    cc, area, local = split_phone("phone")
-    gcc, glocal = split_global_phone("phone")
-    is_global = is_search_row() & (F.col("r_type") == "global")
+    cc, area, local = split_digits(F.col("_digits"))
+    gcc, glocal = split_global_stripped(F.col("_stripped"), F.col("_digits"))
+    is_global = F.col("_search") & (F.col("r_type") == "global")
     key = F.struct(
         F.when(is_global & (gcc != ""), gcc).otherwise(cc).alias("_cc"),
         F.when(F.coalesce(F.col("r_area_hint"), F.lit("")) != "", F.col("r_area_hint")).otherwise(area).alias("_area"),
@@ -172,7 +213,7 @@ def normalize_listings(listings: DataFrame, states: DataFrame, as_of: datetime)
         "state_code",
         "state_name",
         F.col("price").alias("price_str"),
-        parse_price("price").alias("price"),
+        price_from_kept(F.col("_price_kept")).alias("price"),
         "source_url",
         F.col("r_source").alias("source"),
         first_nonempty(F.col("r_type"), F.lit("local")).alias("type"),

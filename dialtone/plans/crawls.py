@@ -78,6 +78,18 @@ class CrawlOutputs:
     quarantine: DataFrame
 
 
+def archived_category_pages(pages: DataFrame) -> DataFrame:
+    """The fetch of each category page address that the archive keeps: the newest one.
+
+    Newest means greatest (fetched_at, snap_id) among fetches with a URL and
+    HTML.  Only (url, fetched_at, snap_id) is aggregated; the chosen fetches
+    are then taken from `pages` by a semi-join on snap_id.
+    """
+    cat = pages.where((F.col("source") == CATEGORY) & _nonempty("url") & _nonempty("html"))
+    newest = cat.groupBy("url").agg(F.max_by("snap_id", F.struct("fetched_at", "snap_id")).alias("snap_id"))
+    return cat.join(newest.select("snap_id"), "snap_id", "left_semi")
+
+
 def category_observations(pages: DataFrame) -> DataFrame:
     per_page = X.listings_per_page(pages, carry=["url", "fetched_at"])
     rows = per_page.select("snap_id", "url", "fetched_at", F.posexplode("rows").alias("pos", "r"))

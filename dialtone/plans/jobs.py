@@ -235,11 +235,13 @@ def legacy_search_crawl(spark: SparkSession, base: str) -> DataFrame:
 # ---- page chains ---------------------------------------------------------------------
 
 def _archived_edges(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
-    pages = _t(spark, base, "page_snapshots")
-    archived = M.archive_pages(pages.where(pages.source == "cat_market"))
-    newest = pages.join(archived.select("source", "url", "fetched_at"), ["source", "url", "fetched_at"], "left_semi")
-    newest = newest.groupBy("url").agg(F.max("snap_id").alias("snap_id"))
-    snaps = pages.join(newest.select("snap_id"), "snap_id", "left_semi")
+    """Next-page edges of the archived category pages, and those pages.
+
+    The archive keeps the newest fetch per page address; only the small
+    (url, fetched_at, snap_id) projection is aggregated, then the chosen
+    fetches are read back with their HTML and parsed.
+    """
+    snaps = C.archived_category_pages(_t(spark, base, "page_snapshots"))
     edges = X.extract_next_links(snaps)
     return edges, snaps
 
