@@ -28,6 +28,7 @@ from pyspark.sql.types import (
 from ..functions.phones import format_ten, national_digits
 from ..functions.prices import CATEGORY_PRICE, RESERVED_WORDS
 from ..functions.text import digits, strip
+from ..session import spread_small
 from .pagescan import scan_page
 
 PAIR = ArrayType(StructType([StructField("phone", StringType()), StructField("price", StringType())]))
@@ -65,19 +66,6 @@ def search_pages(pages: DataFrame) -> DataFrame:
     return pages.where((F.col("source") == "tn_search") & _nonempty("html"))
 
 
-def _spread(pages: DataFrame) -> DataFrame:
-    """Give the parse at least one task per core.
-
-    A large archive already arrives in many input splits; a small one may be a
-    single Parquet row group, which would leave all parsing to one task.
-    """
-    spark = pages.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if pages.rdd.getNumPartitions() < cores:
-        return pages.repartition(cores)
-    return pages
-
-
 def page_parts(pages: DataFrame, parts: list[str], carry: list[str] | None = None) -> DataFrame:
     """Parse each page once and return `snap_id`, the `carry` columns and the requested parts.
 
@@ -123,7 +111,7 @@ def page_parts(pages: DataFrame, parts: list[str], carry: list[str] | None = Non
                         cols[p].append(v)
             yield pd.DataFrame(cols, columns=names)
 
-    return _spread(src).mapInPandas(run, schema)
+    return spread_small(src).mapInPandas(run, schema)
 
 
 def _explode(df: DataFrame, array_col: str, keep: list[str], fields: list[str]) -> DataFrame:

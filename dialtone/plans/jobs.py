@@ -17,7 +17,7 @@ from ..operators import frontier as FR
 from ..operators import merge as M
 from ..operators import normalize as N
 from ..operators import reports as R
-from ..session import as_of_timestamp, configure
+from ..session import as_of_timestamp, configure, spread_small
 from ..sources import scans as S
 from ..sources import sinks as SK
 from ..sources import snapshots as SN
@@ -63,7 +63,7 @@ def canonicalize_phones(spark: SparkSession, base: str) -> DataFrame:
 
 
 def filter_available(spark: SparkSession, base: str) -> DataFrame:
-    return N.filter_available(_t(spark, base, "number_listings"))
+    return N.filter_available(spread_small(_t(spark, base, "number_listings")))
 
 
 def parse_prices(spark: SparkSession, base: str) -> DataFrame:
@@ -79,7 +79,7 @@ def split_global_phones(spark: SparkSession, base: str) -> DataFrame:
 
 
 def resolve_source_fields(spark: SparkSession, base: str) -> DataFrame:
-    return N.resolve_source_fields(_t(spark, base, "number_listings"))
+    return N.resolve_source_fields(spread_small(_t(spark, base, "number_listings")))
 
 
 def infer_state_from_url(spark: SparkSession, base: str) -> DataFrame:
@@ -91,7 +91,8 @@ def resolve_event_time(spark: SparkSession, base: str) -> DataFrame:
 
 
 def normalize_listings(spark: SparkSession, base: str) -> DataFrame:
-    return N.normalize_listings(_t(spark, base, "number_listings"), _t(spark, base, "state_dim"), AS_OF)
+    listings = spread_small(_t(spark, base, "number_listings"))
+    return N.normalize_listings(listings, _t(spark, base, "state_dim"), AS_OF)
 
 
 def enrich_states(spark: SparkSession, base: str) -> DataFrame:
