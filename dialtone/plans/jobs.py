@@ -137,6 +137,16 @@ def summarize_merge(spark: SparkSession, base: str) -> DataFrame:
     return Y.summarize_merge(_stages(spark, base))
 
 
+def catalog_price_changes(spark: SparkSession, base: str) -> DataFrame:
+    """Audit of one sync: the catalog keys whose price it changes, old and new."""
+    return Y.price_changes(_stages(spark, base))
+
+
+def stale_catalog_rows(spark: SparkSession, base: str) -> DataFrame:
+    """Catalog numbers that no listing of the last five days mentions, and how old they are."""
+    return Y.stale_catalog_rows(_stages(spark, base), _t(spark, base, "phone_catalog"), AS_OF)
+
+
 def sync_all_feeds(spark: SparkSession, base: str) -> DataFrame:
     catalog = _t(spark, base, "phone_catalog")
     st = Y.all_feed_stages(

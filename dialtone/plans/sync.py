@@ -81,3 +81,34 @@ def summarize_merge(stages: SyncStages) -> DataFrame:
         n("update").alias("updated"),
         n("skip").alias("skipped"),
     )
+
+
+def price_changes(stages: SyncStages) -> DataFrame:
+    """Keys whose catalog price a sync changes: old and new price text and amount.
+
+    Read from the classified batch, which already carries the catalog's
+    compared columns next to the batch row, so no further join is needed.
+    Only 'update' keys qualify; a change of another column alone is not
+    listed.
+    """
+    c = stages.classified
+    changed = ~F.col("price_str").eqNullSafe(F.col("c_price_str")) | ~F.col("price").eqNullSafe(F.col("c_price"))
+    return c.where((F.col("action") == "update") & changed).select(
+        "area_code", "local_number",
+        F.col("c_price_str").alias("old_price_str"), F.col("price_str").alias("new_price_str"),
+        F.col("c_price").alias("old_price"), F.col("price").alias("new_price"),
+        F.col("updated_at").alias("observed_at"),
+    )
+
+
+def stale_catalog_rows(stages: SyncStages, catalog: DataFrame, as_of: datetime) -> DataFrame:
+    """Catalog rows whose key no listing of the sync window carries, with their age in whole days.
+
+    The catalog never deletes a number, so these are the numbers that have
+    left the market or stopped being crawled.  A left anti-join on the key
+    against the window's valid rows.
+    """
+    seen = stages.valid.select("area_code", "local_number")
+    stale = catalog.join(seen, ["area_code", "local_number"], "left_anti")
+    age = F.floor((F.unix_micros(F.lit(as_of)) - F.unix_micros(F.col("updated_at"))) / 86_400_000_000).cast("bigint")
+    return stale.select("catalog_id", "area_code", "local_number", "source", "updated_at", age.alias("age_days"))
