@@ -59,59 +59,69 @@ def _differs(b: Column, c: Column, loose: bool) -> Column:
     return ~b.eqNullSafe(c)
 
 
-def classify_against(batch: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Deduplicated batch rows with `action` insert, update or skip, plus the catalog's row.
+def join_with_catalog(batch: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The deduplicated batch and the catalog side by side, one row per key of either.
 
-    The catalog side is pruned to its key, id, creation time and the compared
-    columns before the join.
+    One full outer join on the catalog key serves both the classification
+    (rows with `_in_batch`) and the next catalog, so the catalog is shuffled
+    once per sync.  Catalog columns are prefixed `c_`; `action` is insert,
+    update or skip for batch keys and null for catalog keys the batch lacks.
     """
     cat = catalog.select(
-        *CATALOG_KEY,
-        F.col("catalog_id").alias("c_catalog_id"),
-        F.col("created_at").alias("c_created_at"),
-        *[F.col(c).alias(f"c_{c}") for c in STRICT_COMPARED + LOOSE_COMPARED],
+        *[F.col(c).alias(f"c_{c}") for c in CATALOG_OUT],
         F.lit(True).alias("c_present"),
     )
-    j = batch.join(cat, CATALOG_KEY, "left")
+    b = batch.withColumn("_in_batch", F.lit(True))
+    cond = (b["area_code"] == cat["c_area_code"]) & (b["local_number"] == cat["c_local_number"])
+    j = b.join(cat, cond, "full_outer")
     changed = F.lit(False)
     for c in STRICT_COMPARED:
         changed = changed | _differs(F.col(c), F.col(f"c_{c}"), loose=False)
     for c in LOOSE_COMPARED:
         changed = changed | _differs(F.col(c), F.col(f"c_{c}"), loose=True)
-    action = F.when(F.col("c_present").isNull(), "insert").when(changed, "update").otherwise("skip")
+    action = (
+        F.when(F.col("_in_batch").isNull(), F.lit(None).cast("string"))
+        .when(F.col("c_present").isNull(), "insert")
+        .when(changed, "update")
+        .otherwise("skip")
+    )
     return j.withColumn("action", action)
 
 
+def classify_against(batch: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Deduplicated batch rows with `action` insert, update or skip, plus the catalog's row (`c_` columns)."""
+    return join_with_catalog(batch, catalog).where(F.col("_in_batch"))
+
+
 def classify_changes(batch: DataFrame, catalog: DataFrame) -> DataFrame:
     return classify_against(batch, catalog).select(*CATALOG_KEY, "action")
 
 
-def merge_catalog(catalog: DataFrame, classified: DataFrame, as_of: datetime, apply_updates: bool = True) -> DataFrame:
-    """Next catalog: upsert the classified batch by key, deleting nothing.
+def upsert_joined(joined: DataFrame, as_of: datetime, apply_updates: bool = True) -> DataFrame:
+    """Next catalog from `join_with_catalog`: upsert the batch by key, deleting nothing.
 
     New keys take the batch row (no id yet, created at `as_of`); updated keys
     keep id, key and creation time and take the ten written columns; skipped
     keys and keys absent from the batch stay as they are.
     """
-    b = classified.select(
-        *CATALOG_KEY,
-        "action",
-        *[F.col(c).alias(f"b_{c}") for c in TAKEN_ON_UPDATE],
-    )
-    j = catalog.withColumn("_in_catalog", F.lit(True)).join(b, CATALOG_KEY, "full_outer")
     insert = F.col("action") == "insert"
     take = insert | ((F.col("action") == "update") & F.lit(apply_updates))
     cols = []
     for c in CATALOG_OUT:
         if c in CATALOG_KEY:
-            cols.append(F.col(c))
+            cols.append(F.coalesce(F.col(f"c_{c}"), F.col(c)).alias(c))
         elif c == "catalog_id":
-            cols.append(F.when(insert, F.lit(None).cast("bigint")).otherwise(F.col(c)).alias(c))
+            cols.append(F.when(insert, F.lit(None).cast("bigint")).otherwise(F.col("c_catalog_id")).alias(c))
         elif c == "created_at":
-            cols.append(F.when(insert, F.lit(as_of)).otherwise(F.col(c)).alias(c))
+            cols.append(F.when(insert, F.lit(as_of)).otherwise(F.col("c_created_at")).alias(c))
         else:
-            cols.append(F.when(take, F.col(f"b_{c}")).otherwise(F.col(c)).alias(c))
-    return j.select(*cols)
+            cols.append(F.when(take, F.col(c)).otherwise(F.col(f"c_{c}")).alias(c))
+    return joined.select(*cols)
+
+
+def merge_catalog(catalog: DataFrame, batch: DataFrame, as_of: datetime, apply_updates: bool = True) -> DataFrame:
+    """Next catalog after upserting a deduplicated batch (one full outer join)."""
+    return upsert_joined(join_with_catalog(batch, catalog), as_of, apply_updates)
 
 
 def keep_last_price_change(obs: DataFrame, key: str, order: str, price: str = "price") -> DataFrame:

@@ -126,7 +126,7 @@ def classify_changes(spark: SparkSession, base: str) -> DataFrame:
 
 
 def merge_catalog(spark: SparkSession, base: str) -> DataFrame:
-    return Y.next_catalog(_stages(spark, base), _t(spark, base, "phone_catalog"), AS_OF)
+    return Y.next_catalog(_stages(spark, base), AS_OF)
 
 
 def sync_catalog(spark: SparkSession, base: str) -> DataFrame:
@@ -152,7 +152,7 @@ def sync_all_feeds(spark: SparkSession, base: str) -> DataFrame:
     st = Y.all_feed_stages(
         _t(spark, base, "number_listings"), _t(spark, base, "legacy_numbers"), catalog, _t(spark, base, "state_dim"), AS_OF
     )
-    return Y.next_catalog(st, catalog, AS_OF)
+    return Y.next_catalog(st, AS_OF)
 
 
 # ---- page extraction -----------------------------------------------------------

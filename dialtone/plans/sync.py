@@ -13,7 +13,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..operators.merge import classify_against, latest_per_number, merge_catalog
+from ..operators.merge import join_with_catalog, latest_per_number, upsert_joined
 from ..operators.normalize import normalize_listings
 from ..sources.scans import in_window, scan_recent_listings, union_listing_feeds
 
@@ -25,15 +25,19 @@ class SyncStages:
     read: DataFrame
     valid: DataFrame
     deduplicated: DataFrame
-    classified: DataFrame
+    joined: DataFrame
+
+    @property
+    def classified(self) -> DataFrame:
+        """Batch keys with their action and the catalog's row."""
+        return self.joined.where(F.col("_in_batch"))
 
 
 def sync_stages(listings: DataFrame, catalog: DataFrame, states: DataFrame, as_of: datetime, days: int = 5) -> SyncStages:
     read = scan_recent_listings(listings, as_of, days)
     valid = normalize_listings(read, states, as_of)
     dedup = latest_per_number(valid)
-    classified = classify_against(dedup, catalog)
-    return SyncStages(read, valid, dedup, classified)
+    return SyncStages(read, valid, dedup, join_with_catalog(dedup, catalog))
 
 
 def all_feed_stages(listings: DataFrame, legacy: DataFrame, catalog: DataFrame, states: DataFrame,
@@ -49,12 +53,12 @@ def all_feed_stages(listings: DataFrame, legacy: DataFrame, catalog: DataFrame,
     )
     valid = normalize_listings(read, states, as_of)
     dedup = latest_per_number(valid)
-    classified = classify_against(dedup, catalog)
-    return SyncStages(read, valid, dedup, classified)
+    return SyncStages(read, valid, dedup, join_with_catalog(dedup, catalog))
 
 
-def next_catalog(stages: SyncStages, catalog: DataFrame, as_of: datetime, apply_updates: bool = True) -> DataFrame:
-    return merge_catalog(catalog, stages.classified, as_of, apply_updates)
+def next_catalog(stages: SyncStages, as_of: datetime, apply_updates: bool = True) -> DataFrame:
+    """The catalog after the sync: the batch upserted by key, nothing deleted."""
+    return upsert_joined(stages.joined, as_of, apply_updates)
 
 
 def summarize_merge(stages: SyncStages) -> DataFrame:

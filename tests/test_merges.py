@@ -58,7 +58,7 @@ def test_sync_counts_and_replay(spark, sf001):
     stages = sync_stages(listings, catalog, states, jobs.AS_OF)
     counts = summarize_merge(stages).first()
     assert counts.inserted + counts.updated + counts.skipped == counts.rows_deduplicated
-    nxt = next_catalog(stages, catalog, jobs.AS_OF)
+    nxt = next_catalog(stages, jobs.AS_OF)
     # materialize the next version so the replay reads it as its input
     nxt = spark.createDataFrame(nxt.collect(), nxt.schema)
     assert nxt.count() == nxt.select("area_code", "local_number").distinct().count()
@@ -66,7 +66,7 @@ def test_sync_counts_and_replay(spark, sf001):
     again = sync_stages(listings, nxt, states, jobs.AS_OF)
     actions = {r[0]: r[1] for r in again.classified.groupBy("action").count().collect()}
     assert set(actions) == {"skip"}
-    replayed = next_catalog(again, nxt, jobs.AS_OF)
+    replayed = next_catalog(again, jobs.AS_OF)
     assert replayed.exceptAll(nxt).count() == 0 and nxt.exceptAll(replayed).count() == 0
 
 
@@ -74,5 +74,5 @@ def test_empty_window_leaves_catalog(spark, sf001):
     listings = read_table(spark, sf001, "number_listings").where(F.lit(False))
     catalog = read_table(spark, sf001, "phone_catalog")
     stages = sync_stages(listings, catalog, read_table(spark, sf001, "state_dim"), jobs.AS_OF)
-    out = next_catalog(stages, catalog, jobs.AS_OF)
+    out = next_catalog(stages, jobs.AS_OF)
     assert out.exceptAll(catalog).count() == 0 and catalog.exceptAll(out).count() == 0
