@@ -10,7 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ..operators.merge import join_with_catalog, latest_per_number, upsert_joined
@@ -33,15 +33,51 @@ class SyncStages:
         return self.joined.where(F.col("_in_batch"))
 
 
-def sync_stages(listings: DataFrame, catalog: DataFrame, states: DataFrame, as_of: datetime, days: int = 5) -> SyncStages:
-    read = scan_recent_listings(listings, as_of, days)
+class SyncCounts:
+    """Counts of one sync, gathered as metrics of the plan while it runs.
+
+    Attached with `DataFrame.observe`, so the counts (rows read, valid,
+    deduplicated, inserted, updated, skipped) come with the pass that writes
+    the next catalog, or runs it into the `noop` sink for a dry run, at no
+    extra pass over the data.  Read `values()` after that action.
+    """
+
+    def __init__(self) -> None:
+        self.read, self.valid, self.keys = Observation("sync_read"), Observation("sync_valid"), Observation("sync_keys")
+
+    def values(self) -> dict[str, int]:
+        out = {**self.read.get, **self.valid.get, **self.keys.get}
+        return {k: int(v or 0) for k, v in out.items()}
+
+
+def _stages_from(read: DataFrame, catalog: DataFrame, states: DataFrame, as_of: datetime,
+                 counts: SyncCounts | None) -> SyncStages:
+    if counts is not None:
+        read = read.observe(counts.read, F.count(F.lit(1)).alias("rows_read"))
     valid = normalize_listings(read, states, as_of)
+    if counts is not None:
+        valid = valid.observe(counts.valid, F.count(F.lit(1)).alias("rows_valid"))
     dedup = latest_per_number(valid)
-    return SyncStages(read, valid, dedup, join_with_catalog(dedup, catalog))
+    joined = join_with_catalog(dedup, catalog)
+    if counts is not None:
+        joined = joined.observe(
+            counts.keys,
+            F.count_if(F.col("_in_batch")).alias("rows_deduplicated"),
+            F.count_if(F.col("action") == "insert").alias("inserted"),
+            F.count_if(F.col("action") == "update").alias("updated"),
+            F.count_if(F.col("action") == "skip").alias("skipped"),
+        )
+    return SyncStages(read, valid, dedup, joined)
+
+
+def sync_stages(listings: DataFrame, catalog: DataFrame, states: DataFrame, as_of: datetime, days: int = 5,
+                counts: SyncCounts | None = None) -> SyncStages:
+    """The sync over raw listings: rows crawled in the `days` before `as_of`."""
+    return _stages_from(scan_recent_listings(listings, as_of, days), catalog, states, as_of, counts)
 
 
 def all_feed_stages(listings: DataFrame, legacy: DataFrame, catalog: DataFrame, states: DataFrame,
-                    as_of: datetime, days: int = 5) -> SyncStages:
+                    as_of: datetime, days: int = 5, counts: SyncCounts | None = None) -> SyncStages:
     """As `sync_stages`, over the listing table and the legacy writer's rows together.
 
     Listing rows are windowed on `crawled_at`, legacy rows on `created_at`.
@@ -51,9 +87,7 @@ def all_feed_stages(listings: DataFrame, legacy: DataFrame, catalog: DataFrame,
         ((F.col("feed") == "listing") & in_window("crawled_at", as_of, days))
         | ((F.col("feed") == "legacy") & in_window("created_at", as_of, days))
     )
-    valid = normalize_listings(read, states, as_of)
-    dedup = latest_per_number(valid)
-    return SyncStages(read, valid, dedup, join_with_catalog(dedup, catalog))
+    return _stages_from(read, catalog, states, as_of, counts)
 
 
 def next_catalog(stages: SyncStages, as_of: datetime, apply_updates: bool = True) -> DataFrame:
