@@ -28,7 +28,6 @@ from pyspark.sql.types import (
 from ..functions.phones import format_ten, national_digits
 from ..functions.prices import CATEGORY_PRICE, RESERVED_WORDS
 from ..functions.text import digits, strip
-from ..session import spread_small
 from .pagescan import scan_page
 
 PAIR = ArrayType(StructType([StructField("phone", StringType()), StructField("price", StringType())]))
@@ -111,7 +110,7 @@ def page_parts(pages: DataFrame, parts: list[str], carry: list[str] | None = Non
                         cols[p].append(v)
             yield pd.DataFrame(cols, columns=names)
 
-    return spread_small(src).mapInPandas(run, schema)
+    return src.mapInPandas(run, schema)
 
 
 def _explode(df: DataFrame, array_col: str, keep: list[str], fields: list[str]) -> DataFrame:

@@ -28,9 +28,14 @@ from . import sync as Y
 AS_OF = as_of_timestamp(AS_OF_DEFAULT)
 
 
+# tables whose rows carry heavy per-row work (HTML parsing, URL and phone parsing)
+SPREAD = {"page_snapshots", "number_listings"}
+
+
 def _t(spark: SparkSession, base: str, name: str) -> DataFrame:
     configure(spark)
-    return read_table(spark, base, name)
+    df = read_table(spark, base, name)
+    return spread_small(df) if name in SPREAD else df
 
 
 # ---- scans -----------------------------------------------------------------
@@ -63,7 +68,7 @@ def canonicalize_phones(spark: SparkSession, base: str) -> DataFrame:
 
 
 def filter_available(spark: SparkSession, base: str) -> DataFrame:
-    return N.filter_available(spread_small(_t(spark, base, "number_listings")))
+    return N.filter_available(_t(spark, base, "number_listings"))
 
 
 def parse_prices(spark: SparkSession, base: str) -> DataFrame:
@@ -79,7 +84,7 @@ def split_global_phones(spark: SparkSession, base: str) -> DataFrame:
 
 
 def resolve_source_fields(spark: SparkSession, base: str) -> DataFrame:
-    return N.resolve_source_fields(spread_small(_t(spark, base, "number_listings")))
+    return N.resolve_source_fields(_t(spark, base, "number_listings"))
 
 
 def infer_state_from_url(spark: SparkSession, base: str) -> DataFrame:
@@ -91,7 +96,7 @@ def resolve_event_time(spark: SparkSession, base: str) -> DataFrame:
 
 
 def normalize_listings(spark: SparkSession, base: str) -> DataFrame:
-    listings = spread_small(_t(spark, base, "number_listings"))
+    listings = _t(spark, base, "number_listings")
     return N.normalize_listings(listings, _t(spark, base, "state_dim"), AS_OF)
 
 

@@ -21,7 +21,7 @@ from ..operators import frontier as FR
 from ..operators import merge as M
 from ..operators import normalize as N
 from ..operators import reports as R
-from ..session import as_of_timestamp, configure
+from ..session import as_of_timestamp, configure, spread_small
 from ..sources import sinks as SK
 from ..sources import snapshots as SN
 from ..sources.tables import CATALOG, read_table
@@ -31,6 +31,11 @@ from . import sync as Y
 AS_OF = as_of_timestamp(AS_OF_DEFAULT)
 
 
+def _read(spark: SparkSession, tables: str, name: str) -> DataFrame:
+    df = read_table(spark, tables, name)
+    return spread_small(df) if name in ("page_snapshots", "number_listings") else df
+
+
 def _write(outputs: dict[str, DataFrame], root: str) -> dict[str, str]:
     return {name: SK.write_table_version(df, os.path.join(root, name)) for name, df in outputs.items()}
 
@@ -51,7 +56,7 @@ def run_catalog_sync(spark: SparkSession, tables: str, catalog_root: str, as_of:
     """
     configure(spark)
     catalog = current_catalog(spark, tables, catalog_root)
-    listings, states = read_table(spark, tables, "number_listings"), read_table(spark, tables, "state_dim")
+    listings, states = _read(spark, tables, "number_listings"), read_table(spark, tables, "state_dim")
     counts = Y.SyncCounts()
     if all_feeds:
         legacy = read_table(spark, tables, "legacy_numbers")
@@ -89,8 +94,8 @@ def run_category_crawl(spark: SparkSession, tables: str, out_root: str, as_of: d
     the per-run report and the category listing store.
     """
     configure(spark)
-    pages, snaps = read_table(spark, tables, "page_snapshots"), read_table(spark, tables, "lookup_snapshots")
-    out = C.category_crawl(read_table(spark, tables, "number_listings"), pages)
+    pages, snaps = _read(spark, tables, "page_snapshots"), read_table(spark, tables, "lookup_snapshots")
+    out = C.category_crawl(_read(spark, tables, "number_listings"), pages)
     frontier = FR.frontier_urls(snaps).where(F.col("task") == "category_crawl")
     edges = X.extract_next_links(C.archived_category_pages(pages))
     runs = read_table(spark, tables, "fetch_runs").where(F.col("task") == "category_crawl")
@@ -115,8 +120,8 @@ def run_search_crawl(spark: SparkSession, tables: str, out_root: str, feed: str,
     kept by the per-seed page cap; the legacy crawl writes its state reports.
     """
     configure(spark)
-    pages, snaps = read_table(spark, tables, "page_snapshots"), read_table(spark, tables, "lookup_snapshots")
-    listings = read_table(spark, tables, "number_listings")
+    pages, snaps = _read(spark, tables, "page_snapshots"), read_table(spark, tables, "lookup_snapshots")
+    listings = _read(spark, tables, "number_listings")
     outputs: dict[str, DataFrame] = {}
     if feed == "local":
         out = C.local_search_crawl(listings, pages)
@@ -183,7 +188,7 @@ def run_region_index_refresh(spark: SparkSession, tables: str, out_root: str) ->
     fetch time.
     """
     configure(spark)
-    pages = read_table(spark, tables, "page_snapshots")
+    pages = _read(spark, tables, "page_snapshots")
     parsed = X.category_links_per_page(pages, carry=["url", "fetched_at"])
     links = parsed.select("snap_id", F.col("url").alias("page_url"), "fetched_at", F.explode("links").alias("l")).select(
         "snap_id", "page_url", "fetched_at", "l.pos", "l.state", "l.code", "l.url"
