@@ -113,3 +113,16 @@ def summarize_seed_yield(per_page: DataFrame) -> DataFrame:
 def sample_listings_per_page(listings: DataFrame, n: int = 3) -> DataFrame:
     """The first `n` listings of each page in document order."""
     return listings.where(F.col("pos") < n).select("snap_id", "pos", "phone", "price")
+
+
+def catalog_coverage(catalog: DataFrame, as_of, days: int = 5) -> DataFrame:
+    """Per (state_code, source, type) of the catalog: numbers, how many were updated in the
+    `days` before `as_of`, and that share.  Unknown states are grouped under ''.
+    """
+    lo = F.lit(as_of) - F.expr(f"INTERVAL {int(days)} DAYS")
+    recent = (F.col("updated_at") >= lo) & (F.col("updated_at") < F.lit(as_of))
+    g = catalog.groupBy("state_code", "source", "type").agg(
+        F.count(F.lit(1)).alias("numbers"), F.count_if(recent).alias("refreshed")
+    )
+    return g.select("state_code", "source", "type", "numbers", "refreshed",
+                    F.round(F.col("refreshed") / F.col("numbers"), 6).alias("refreshed_share"))

@@ -397,5 +397,10 @@ def sample_listings_per_page(spark: SparkSession, base: str) -> DataFrame:
     return R.sample_listings_per_page(X.extract_listings(_t(spark, base, "page_snapshots")))
 
 
+def catalog_coverage_by_state(spark: SparkSession, base: str) -> DataFrame:
+    """How much of the next catalog each state, source and type hold, and how much of it is fresh."""
+    return R.catalog_coverage(sync_catalog(spark, base), AS_OF)
+
+
 def publish_catalog(spark: SparkSession, base: str) -> DataFrame:
     return SK.publish_catalog(_t(spark, base, "phone_catalog"))
