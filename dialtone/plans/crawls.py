@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ..operators import extract as X
 from ..operators.merge import archive_pages, keep_last_price_change, keep_last_write
+from ..session import checkpoint_root
 
 SEARCH = "tn_search"
 CATEGORY = "cat_market"
@@ -78,6 +79,18 @@ class CrawlOutputs:
     quarantine: DataFrame
 
 
+def materialized(df: DataFrame) -> DataFrame:
+    """`df` written once to the shared checkpoint folder and read back.
+
+    The store folds read their observations twice (to find each phone's
+    final price run, then to pick its first row), so observations extracted
+    from HTML are materialized first; otherwise every page would be parsed
+    twice.  A reliable checkpoint also survives the loss of executors.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def archived_category_pages(pages: DataFrame) -> DataFrame:
     """The fetch of each category page address that the archive keeps: the newest one.
 
@@ -104,7 +117,7 @@ def category_crawl(listings: DataFrame, pages: DataFrame) -> CrawlOutputs:
     start = merge_replace_on_price_change(listings).select(
         "phone", "price", "source_url", "crawled_at", stored_order(F.col("seq")).alias("ord")
     )
-    obs = start.unionByName(category_observations(pages.where(F.col("source") == CATEGORY)))
+    obs = start.unionByName(materialized(category_observations(pages.where(F.col("source") == CATEGORY))))
     store = keep_last_price_change(obs, "phone", "ord").select("phone", "price", "source_url", "crawled_at")
     cat_pages = pages.where(F.col("source") == CATEGORY)
     return CrawlOutputs(store, archive_pages(cat_pages), X.quarantine_empty_pages(cat_pages))
@@ -135,7 +148,7 @@ def local_search_crawl(listings: DataFrame, pages: DataFrame) -> CrawlOutputs:
         "phone", "price", "source_url", "source", "crawled_at", stored_order(F.col("seq")).alias("ord")
     )
     fetched = local_pages(pages)
-    obs = search_observations(fetched).select(
+    obs = materialized(search_observations(fetched)).select(
         "phone", "price", F.col("url").alias("source_url"), F.lit(SEARCH).alias("source"),
         F.col("fetched_at").alias("crawled_at"), "ord",
     )
@@ -155,7 +168,7 @@ def patched_feed_crawl(listings: DataFrame, pages: DataFrame, feed: str) -> Craw
         "phone", *PATCHED, stored_order(F.col("seq")).alias("ord")
     )
     fetched = feed_pages(pages, feed)
-    obs = search_observations(fetched, ("npa", "country")).select(
+    obs = materialized(search_observations(fetched, ("npa", "country"))).select(
         "phone", "price", F.col("url").alias("source_url"), F.lit(feed).alias("type"),
         (F.col("meta_npa") if feed == "tollfree" else F.lit(None).cast("string")).alias("npa"),
         (F.col("meta_country") if feed == "global" else F.lit(None).cast("string")).alias("country"),
@@ -175,7 +188,7 @@ def legacy_search_crawl(legacy: DataFrame, pages: DataFrame) -> CrawlOutputs:
         stored_order(F.lit(0)).alias("ord"),
     )
     fetched = local_pages(pages)
-    obs = search_observations(fetched, ("state", "npa")).select(
+    obs = materialized(search_observations(fetched, ("state", "npa"))).select(
         "phone", "price", F.col("meta_state").alias("state"), F.col("meta_npa").alias("npa"),
         F.col("page_no").alias("page"), F.col("url").alias("source_url"),
         F.col("fetched_at").alias("updated_at"), F.col("fetched_at").alias("created_at"), "ord",
