@@ -69,41 +69,48 @@ def due_frontier(frontier: DataFrame, history: DataFrame, as_of: datetime) -> Da
     return j.select("task", "url", "last_crawled", due.alias("due"))
 
 
-def walk_page_chains(archive_edges: DataFrame, max_depth: int = 10_000) -> DataFrame:
+def walk_page_chains(archive_edges: DataFrame, max_rounds: int = 40) -> DataFrame:
     """Number the pages of each chain of next links, from every start URL.
 
     `archive_edges` has one row per archived URL: (url, next_url).  Start URLs
     are archived URLs without a `page=` parameter.  A chain stops at a page
     without a next link, at a link back into the chain, or at a link to a URL
-    that is not archived.  Runs as a recursive query that only ever joins the
-    current chain ends with the edge table; the depth limit fails loudly.
+    that is not archived.
+
+    Pointer doubling: every page keeps the pages that follow it (`seg`, at
+    most 2^r after round r) and the page right after those (`end`).  A round
+    joins each page with the page at its `end` and appends that page's
+    segment, so chains of any length need about log2(length) rounds rather
+    than one round per page.  Because each page has one next link, the path
+    from a page, once it revisits a page, only revisits pages, so the chain
+    is the path with repeats removed (`array_distinct`) and a path that has
+    looped stops growing.  Each round's table is checkpointed to the shared
+    checkpoint folder; exceeding `max_rounds` (2^40 pages) fails loudly.
     """
     spark = archive_edges.sparkSession
-    spark.conf.set("spark.sql.cteRecursionLevelLimit", str(max_depth))
-    spark.conf.set("spark.sql.cteRecursionRowLimit", "-1")
-    # Every round of the recursion joins with the edge table, so it is
-    # materialized once (a reliable checkpoint in the shared checkpoint
-    # folder) instead of re-running the page parse behind it per round.
     checkpoint_root(spark)
     edges = archive_edges.select("url", "next_url").checkpoint()
-    starts = edges.where(~F.col("url").rlike(r"[?&]page=")).select("url")
-    links = edges.alias("a").join(
-        edges.select(F.col("url").alias("target")), F.col("a.next_url") == F.col("target"), "left_semi"
-    ).select("url", "next_url")
-    return spark.sql(
-        """
-        WITH RECURSIVE chain(start_url, page_number, url, visited) AS (
-            SELECT url, 1, url, array(url) FROM {starts}
-            UNION ALL
-            SELECT c.start_url, c.page_number + 1, e.next_url, array_append(c.visited, e.next_url)
-            FROM chain c JOIN {links} e ON e.url = c.url
-            WHERE NOT array_contains(c.visited, e.next_url)
-        )
-        SELECT start_url, CAST(page_number AS INT) AS page_number, url FROM chain
-        """,
-        starts=starts,
-        links=links,
-    )
+    targets = edges.select(F.col("url").alias("_t"))
+    nodes = edges.join(targets, F.col("next_url") == F.col("_t"), "left").select(
+        "url", F.array("url").alias("seg"), F.col("_t").alias("end")
+    ).checkpoint()
+    for _ in range(max_rounds):
+        if nodes.where(F.col("end").isNotNull()).limit(1).count() == 0:
+            break
+        ahead = nodes.select(F.col("url").alias("_u"), F.col("seg").alias("_seg"), F.col("end").alias("_end"))
+        j = nodes.join(ahead, F.col("end") == F.col("_u"), "left")
+        grown = F.when(F.col("end").isNull(), F.col("seg")).otherwise(F.concat("seg", "_seg"))
+        looped = F.size(F.array_distinct(grown)) < F.size(grown)
+        nodes = j.select(
+            "url",
+            F.array_distinct(grown).alias("seg"),
+            F.when(F.col("end").isNull() | looped, F.lit(None).cast("string")).otherwise(F.col("_end")).alias("end"),
+        ).checkpoint()
+    else:
+        raise RuntimeError(f"page chains longer than 2^{max_rounds} pages")
+    starts = nodes.where(~F.col("url").rlike(r"[?&]page="))
+    pages = starts.select(F.col("url").alias("start_url"), F.posexplode("seg").alias("pos", "page_url"))
+    return pages.select("start_url", (F.col("pos") + 1).cast("int").alias("page_number"), F.col("page_url").alias("url"))
 
 
 def apply_listing_budget(per_page: DataFrame, max_numbers: int | None = 30) -> DataFrame:
