@@ -21,7 +21,7 @@ from ..functions.phones import (
     split_phone,
 )
 from ..functions.prices import is_available_price, parse_price, price_digits, price_from_kept
-from ..functions.states import enrich_states
+from ..functions.states import enrich_states, small_side
 from ..functions.text import blank_to_null, digits, first_nonempty, strip
 from ..functions.urls import CATEGORY_AREA, CATEGORY_SEGMENT, STATE_PARAM, decoded_param, raw_param, state_from_url
 
@@ -238,7 +238,7 @@ def filter_valid_state_codes(legacy: DataFrame, states: DataFrame) -> tuple[Data
     Only codes count, not names.  Both halves are broadcast joins against the
     fixed dimension.
     """
-    codes = F.broadcast(states.select(F.col("state_code").alias("_code")))
+    codes = small_side(states).select(F.col("state_code").alias("_code"))
     keyed = legacy.withColumn("_code", F.upper(strip(F.col("state"))))
     valid = keyed.join(codes, "_code", "left_semi").select("number", F.col("_code").alias("state_code"))
     rejects = keyed.join(codes, "_code", "left_anti").drop("_code")
