@@ -35,16 +35,12 @@ def scan_recent_legacy(legacy: DataFrame, as_of: datetime, days: int = 5) -> Dat
 def probe_time_column(df: DataFrame) -> str | None:
     """The first of created_at, updated_at, crawled_at, logged_at holding a value in some row.
 
-    One pass computes a non-null flag per candidate column with a global
-    aggregate (partial aggregation per task), so only a handful of booleans
-    reach the driver whatever the table size.
+    Each candidate is probed with `where(not null).limit(1)`: Spark scans
+    partitions incrementally and stops at the first hit, so on a table where
+    the column is filled the probe reads one split rather than the table.
     """
-    candidates = [c for c in TIME_PROBE_ORDER if c in df.columns]
-    if not candidates:
-        return None
-    flags = df.agg(*[F.max(F.col(c).isNotNull()).alias(c) for c in candidates]).first()
-    for c in candidates:
-        if flags[c]:
+    for c in (c for c in TIME_PROBE_ORDER if c in df.columns):
+        if df.where(F.col(c).isNotNull()).limit(1).count() > 0:
             return c
     return None
 
