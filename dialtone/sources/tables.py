@@ -93,11 +93,3 @@ def table_path(base: str, name: str) -> str:
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read one stored table with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base, name))
-
-
-def stream_table(spark: SparkSession, path: str, name: str, max_files: int | None = None) -> DataFrame:
-    """Read a folder of Parquet files of table `name` as a stream."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(path)
