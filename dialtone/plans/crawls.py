@@ -200,3 +200,22 @@ def legacy_search_crawl(legacy: DataFrame, pages: DataFrame) -> CrawlOutputs:
         F.col("phone").alias("number"), "price", "state", "npa", "page", "source_url", "created_at", "updated_at"
     )
     return CrawlOutputs(store, archive_pages(fetched), X.quarantine_empty_pages(fetched))
+
+
+def frontier_coverage(frontier: DataFrame, pages: DataFrame, history: DataFrame) -> DataFrame:
+    """Per category frontier URL: whether the archive holds it, its newest fetch, how many
+    listings that fetch gave, and its last recorded crawl.
+
+    `frontier` has (task, url) rows; only category ones are reported.  The
+    archive side parses only the newest fetch of each page address; both
+    lookups are left joins on the URL, so every frontier entry stays.
+    """
+    urls = frontier.where(F.col("task") == "category_crawl").select("url").distinct()
+    newest = X.listings_per_page(archived_category_pages(pages), carry=["url", "fetched_at"]).select(
+        "url", "fetched_at", F.size("rows").cast("bigint").alias("listings")
+    )
+    last = history.where(F.col("task") == "category_crawl").groupBy(F.col("crawl_key").alias("url")).agg(
+        F.max("last_crawled").alias("last_crawled")
+    )
+    j = urls.join(newest, "url", "left").join(last, "url", "left")
+    return j.select("url", F.col("fetched_at").isNotNull().alias("archived"), "fetched_at", "listings", "last_crawled")

@@ -298,6 +298,12 @@ def due_frontier(spark: SparkSession, base: str) -> DataFrame:
     return FR.due_frontier(frontier, _t(spark, base, "crawl_log"), AS_OF)
 
 
+def frontier_coverage(spark: SparkSession, base: str) -> DataFrame:
+    """Category frontier entries that are never fetched, fetched but empty, or yielding listings."""
+    frontier = FR.frontier_urls(_t(spark, base, "lookup_snapshots"))
+    return C.frontier_coverage(frontier, _t(spark, base, "page_snapshots"), _t(spark, base, "crawl_log"))
+
+
 def _search_yield(spark: SparkSession, base: str) -> DataFrame:
     pages = _t(spark, base, "page_snapshots")
     tn = pages.where((F.col("source") == "tn_search") & F.col("url").isNotNull() & (F.col("url") != ""))

@@ -312,3 +312,20 @@ def test_extracted_rows_are_numbered_from_zero(ctx):
     for rs in ctx["links"].values():
         assert len({r[0] for r in rs}) == len(rs)
     assert Counter(len(rs) for rs in ctx["listings"].values())
+
+
+def test_frontier_coverage(spark, ctx):
+    urls = {r.url for r in jobs.due_frontier(spark, ctx["base"]).collect() if r.task == "category_crawl"}
+    arch = _archive(ctx)
+    last = {}
+    for r in read_table(spark, ctx["base"], "crawl_log").collect():
+        if r.task == "category_crawl":
+            last[r.crawl_key] = max(last.get(r.crawl_key, r.last_crawled), r.last_crawled)
+    want = set()
+    for u in urls:
+        p = arch.get(u)
+        n = len(ctx["listings"].get(p["snap_id"], [])) if p else None
+        want.add((u, p is not None, _ts(p["fetched_at"]) if p else None, n, _ts(last.get(u))))
+    got = {(r.url, r.archived, _ts(r.fetched_at), r.listings, _ts(r.last_crawled))
+           for r in jobs.frontier_coverage(spark, ctx["base"]).collect()}
+    assert got == want
