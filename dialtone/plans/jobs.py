@@ -17,6 +17,7 @@ from ..operators import frontier as FR
 from ..operators import merge as M
 from ..operators import normalize as N
 from ..operators import reports as R
+from ..operators import sequences as SQ
 from ..session import as_of_timestamp, configure, spread_small
 from ..sources import scans as S
 from ..sources import sinks as SK
@@ -216,6 +217,15 @@ def record_crawl_history(spark: SparkSession, base: str) -> DataFrame:
 
 # ---- listing stores and crawls -----------------------------------------------------
 
+def listing_price_runs(spark: SparkSession, base: str) -> DataFrame:
+    """Each phone's runs of equal price in seq order, over every listing row with a phone."""
+    listings = _t(spark, base, "number_listings")
+    obs = listings.where(F.col("phone").isNotNull() & (F.col("phone") != "")).select(
+        "seq", "phone", "price", "crawled_at"
+    ).dropDuplicates(["seq"])
+    return SQ.price_runs(obs)
+
+
 def merge_replace_on_price_change(spark: SparkSession, base: str) -> DataFrame:
     return C.merge_replace_on_price_change(_t(spark, base, "number_listings"))
 

@@ -3,7 +3,8 @@
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from dialtone.streaming.ingest import LAST_PRICE, next_last_price, price_change_rows
+from dialtone.operators.sequences import price_change_rows, price_runs
+from dialtone.streaming.ingest import LAST_PRICE, next_last_price
 
 PRICES = st.sampled_from(["$1", "$2", None, ""])
 OBS = st.lists(st.tuples(st.sampled_from(["a", "b", "hot"]), PRICES), min_size=1, max_size=30)
@@ -32,3 +33,25 @@ def test_events_equal_brute_force(spark, rows, bucket, cut):
     second = second.unionByName(first.limit(1))
     got |= {tuple(r)[:4] for r in price_change_rows(second, last, bucket).collect()}
     assert got == brute_force(rows)
+
+
+def brute_force_runs(rows):
+    runs, current = [], {}
+    for seq, (phone, price) in enumerate(rows):
+        r = current.get(phone)
+        if r is None or r["price"] != price:
+            r = {"phone": phone, "price": price, "first": seq, "last": seq, "n": 0}
+            runs.append(r)
+            current[phone] = r
+        r["last"] = seq
+        r["n"] += 1
+    return {(r["phone"], r["price"], r["first"], r["last"], r["n"]) for r in runs}
+
+
+@settings(max_examples=20, deadline=None)
+@given(OBS, st.integers(min_value=1, max_value=4))
+def test_price_runs_equal_brute_force(spark, rows, bucket):
+    df = spark.createDataFrame([(i, p, pr, None) for i, (p, pr) in enumerate(rows)],
+                               "seq long, phone string, price string, crawled_at timestamp")
+    got = {(r.phone, r.price, r.first_seq, r.last_seq, r.observations) for r in price_runs(df, bucket).collect()}
+    assert got == brute_force_runs(rows)
