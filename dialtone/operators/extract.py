@@ -13,7 +13,7 @@ from __future__ import annotations
 from typing import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -201,8 +201,20 @@ def flag_pages_with_more(pages: DataFrame) -> DataFrame:
     return page_parts(search_pages(pages), ["has_next"]).select("snap_id", F.coalesce("has_next", F.lit(False)).alias("has_next"))
 
 
+def may_link_categories(html: Column) -> Column:
+    """False only for pages that cannot hold an href containing '/categories/'.
+
+    After entity decoding an href can contain that text only if the markup
+    holds it literally or spells some of it with a character reference
+    ('&#...;' or '&sol;'), so pages with none of the three are skipped
+    without being parsed.
+    """
+    return F.contains(html, F.lit("/categories/")) | F.contains(html, F.lit("&#")) | F.contains(html, F.lit("&sol;"))
+
+
 def category_links_per_page(pages: DataFrame, carry: list[str] | None = None) -> DataFrame:
-    usable = pages.where(_nonempty("html") & _nonempty("url"))
+    """Per page that links to category pages: its (pos, state, code, url) links."""
+    usable = pages.where(_nonempty("html") & _nonempty("url") & may_link_categories(F.col("html")))
     return page_parts(usable, ["links"], carry=carry)
 
 

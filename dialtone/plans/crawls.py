@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ..operators import extract as X
 from ..operators.merge import archive_pages, keep_last_price_change, keep_last_write
-from ..session import checkpoint_root
+from ..session import materialized
 
 SEARCH = "tn_search"
 CATEGORY = "cat_market"
@@ -79,18 +79,6 @@ class CrawlOutputs:
     quarantine: DataFrame
 
 
-def materialized(df: DataFrame) -> DataFrame:
-    """`df` written once to the shared checkpoint folder and read back.
-
-    The store folds read their observations twice (to find each phone's
-    final price run, then to pick its first row), so observations extracted
-    from HTML are materialized first; otherwise every page would be parsed
-    twice.  A reliable checkpoint also survives the loss of executors.
-    """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint()
-
-
 def archived_category_pages(pages: DataFrame) -> DataFrame:
     """The fetch of each category page address that the archive keeps: the newest one.
 

@@ -18,7 +18,7 @@ from ..operators import merge as M
 from ..operators import normalize as N
 from ..operators import reports as R
 from ..operators import sequences as SQ
-from ..session import as_of_timestamp, configure, spread_small
+from ..session import as_of_timestamp, configure, materialized, spread_small
 from ..sources import scans as S
 from ..sources import sinks as SK
 from ..sources import snapshots as SN
@@ -388,7 +388,7 @@ def summarize_index(spark: SparkSession, base: str) -> DataFrame:
 
 
 def region_index_refresh(spark: SparkSession, base: str) -> DataFrame:
-    links = _links(spark, base)
+    links = materialized(_links(spark, base))
     newest = links.agg(F.max_by("snap_id", F.struct("fetched_at", "snap_id")).alias("snap_id")).where(
         F.col("snap_id").isNotNull()
     )

@@ -21,7 +21,7 @@ from ..operators import frontier as FR
 from ..operators import merge as M
 from ..operators import normalize as N
 from ..operators import reports as R
-from ..session import as_of_timestamp, configure, spread_small
+from ..session import as_of_timestamp, configure, materialized, spread_small
 from ..sources import sinks as SK
 from ..sources import snapshots as SN
 from ..sources.tables import CATALOG, read_table
@@ -190,9 +190,9 @@ def run_region_index_refresh(spark: SparkSession, tables: str, out_root: str) ->
     configure(spark)
     pages = _read(spark, tables, "page_snapshots")
     parsed = X.category_links_per_page(pages, carry=["url", "fetched_at"])
-    links = parsed.select("snap_id", F.col("url").alias("page_url"), "fetched_at", F.explode("links").alias("l")).select(
-        "snap_id", "page_url", "fetched_at", "l.pos", "l.state", "l.code", "l.url"
-    )
+    links = materialized(parsed.select(
+        "snap_id", F.col("url").alias("page_url"), "fetched_at", F.explode("links").alias("l")
+    ).select("snap_id", "page_url", "fetched_at", "l.pos", "l.state", "l.code", "l.url"))
     newest = links.agg(F.max_by(F.struct("snap_id", "fetched_at"), F.struct("fetched_at", "snap_id")).alias("n"))
     newest = newest.select("n.snap_id", "n.fetched_at").where(F.col("snap_id").isNotNull())
     page_links = links.join(F.broadcast(newest.select("snap_id")), "snap_id", "left_semi")

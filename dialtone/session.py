@@ -83,3 +83,14 @@ def spread_small(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
+
+
+def materialized(df: DataFrame) -> DataFrame:
+    """`df` written once to the shared checkpoint folder and read back.
+
+    For results that later steps read more than once, such as observations
+    or links extracted from HTML, so that pages are parsed once.  A reliable
+    checkpoint also survives the loss of executors.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
