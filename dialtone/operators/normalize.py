@@ -23,7 +23,15 @@ from ..functions.phones import (
 from ..functions.prices import is_available_price, parse_price, price_digits, price_from_kept
 from ..functions.states import enrich_states, small_side
 from ..functions.text import blank_to_null, digits, first_nonempty, strip
-from ..functions.urls import CATEGORY_AREA, CATEGORY_SEGMENT, STATE_PARAM, decoded_param, raw_param, state_from_url
+from ..functions.urls import (
+    CATEGORY_AREA,
+    CATEGORY_SEGMENT,
+    STATE_PARAM,
+    decoded_param,
+    form_decode,
+    raw_param,
+    state_from_url,
+)
 
 SEARCH_SOURCE = "tn_search"
 CATEGORY_SOURCE = "cat_market"
@@ -138,13 +146,17 @@ def _decoded(df: DataFrame) -> DataFrame:
     )
 
 
-def source_fields(df: DataFrame) -> DataFrame:
+def source_fields(df: DataFrame, decode_state: bool = False) -> DataFrame:
     """Add resolved `r_source`, `r_type`, `r_country`, `r_state`, `r_area_hint`.
 
     Search-site rows prefer what their URL says; category rows use their own
     columns and take the area code from the category path.  Null and ''
     both count as missing.  Also adds the helper columns of `_row_parts`
     (named with a leading underscore).
+
+    A state read from the URL is kept as written ('New%20York' stays so and
+    matches no state) unless `decode_state` is set, which percent-decodes it
+    ('+' kept) so that it can match a state name.
     """
     parts = _decoded(_row_parts(df))
     search = F.col("_search")
@@ -155,6 +167,8 @@ def source_fields(df: DataFrame) -> DataFrame:
         F.coalesce(F.col("_u_npa"), blank_to_null(F.col("npa")))
     )
     state_url = F.coalesce(blank_to_null(F.col("_path_state")), blank_to_null(F.col("_param_state")))
+    if decode_state:
+        state_url = form_decode(F.replace(state_url, F.lit("+"), F.lit("%2B")))
     return parts.select(
         "*",
         F.when(search, F.lit(SEARCH_SOURCE)).otherwise(first_nonempty(F.col("source"), F.lit(CATEGORY_SOURCE))).alias("r_source"),
@@ -178,7 +192,7 @@ def resolve_source_fields(listings: DataFrame) -> DataFrame:
     )
 
 
-def normalize_listings(listings: DataFrame, states: DataFrame, as_of: datetime) -> DataFrame:
+def normalize_listings(listings: DataFrame, states: DataFrame, as_of: datetime, decode_state: bool = False) -> DataFrame:
     """Raw listing rows to the catalog's row shape (plus `seq`).
 
     Rows without a phone, area code or local number are dropped.  For global
@@ -187,7 +201,7 @@ def normalize_listings(listings: DataFrame, states: DataFrame, as_of: datetime)
     parsed area code, so two phones can share a key.
     """
     base = listings.where(F.col("phone").isNotNull() & (F.col("phone") != ""))
-    r = source_fields(base)
+    r = source_fields(base, decode_state)
     cc, area, local = split_digits(F.col("_digits"))
     gcc, glocal = split_global_stripped(F.col("_stripped"), F.col("_digits"))
     is_global = F.col("_search") & (F.col("r_type") == "global")

@@ -69,3 +69,20 @@ def test_query_param_and_state(spark):
 
 def test_form_encode(spark):
     assert one_col(spark, ["a b+*~", "Café+1", "price+"], form_encode) == ["a+b%2B%2A~", "Caf%C3%A9%2B1", "price%2B"]
+
+
+def test_decode_state_option(spark):
+    from datetime import datetime, timezone
+
+    from dialtone.operators.normalize import normalize_listings
+    from dialtone.sources.tables import LISTINGS
+
+    # made-up listing rows: a category URL with an encoded state and no region column
+    url = "https://c.example/categories/New%20York/212"
+    rows = [(1, "212-555-0100", "$5", url, "cat_market", None, None, None, None, None, 1, None, None, None, None)]
+    df = spark.createDataFrame(rows, LISTINGS)
+    states = spark.createDataFrame([("NY", "New York")], "state_code string, state_name string")
+    as_of = datetime(2027, 1, 1, tzinfo=timezone.utc)
+    kept = normalize_listings(df, states, as_of).select("state_code").first()[0]
+    decoded = normalize_listings(df, states, as_of, decode_state=True).select("state_code", "area_code").first()
+    assert kept == "" and tuple(decoded) == ("NY", "212")

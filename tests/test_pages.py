@@ -105,3 +105,18 @@ def test_unclosed_and_deep_markup():
     doc = parse(html)
     assert doc.text(doc.root) == "305 200 0001 $5"
     assert len(doc.elements) > 3000
+
+
+def test_strip_promo_sections(spark):
+    # made-up page: one promotional aside, one promo marked only in a comment, one real listing
+    html = """<body><aside><h3>NEW   numbers</h3><p>999-111-2222 $5</p></aside>
+    <div class="promo"><!-- new numbers block --><p>888-111-2222 $6</p></div>
+    <script>var s = "no new numbersx here";</script>
+    <ul><li>305-200-0001 $40</li></ul></body>"""
+    df = pages_df(spark, [("cat_market", "https://c.example/categories/Florida/305", html)])
+    (row,) = X.strip_promo_sections(df).collect()
+    assert row.removed_sections == 2
+    assert "999-111-2222" not in row.remaining_text and "888-111-2222" not in row.remaining_text
+    assert "305-200-0001 $40" in row.remaining_text
+    (listing,) = X.extract_listings(df).collect()
+    assert (listing.phone, listing.price, listing.tier) == ("(305) 200-0001", "$40", 2)
