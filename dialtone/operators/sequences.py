@@ -52,17 +52,25 @@ def price_runs(obs: DataFrame, bucket: int = SEQ_BUCKET) -> DataFrame:
     `obs` has seq, phone, price, crawled_at with no repeated seq.  A run
     starts at a phone's first observation and at every change of its price
     text (null differs from any text and equals null); each observation
-    belongs to the latest run start at or before it.
+    belongs to the latest run start at or before it.  Within a seq bucket
+    both the change test (`lag`) and the run start (a running `max`) are
+    windows over the same ordering; across buckets the previous bucket's
+    last price and last run start come from small per-(phone, bucket) tables.
     """
-    starts = price_change_rows(obs, obs.sparkSession.createDataFrame([], "phone string, last_seq long, last_price string"),
-                               bucket).select("seq", F.lit(True).alias("_start"))
-    rows = obs.join(starts, "seq", "left").withColumn("bucket", F.floor(F.col("seq") / bucket))
+    rows = obs.withColumn("bucket", F.floor(F.col("seq") / bucket))
+    ends = rows.groupBy("phone", "bucket").agg(F.max_by(_price_struct(), F.col("seq")).alias("_end"))
+    by_bucket = Window.partitionBy("phone").orderBy("bucket")
+    ends = ends.select("phone", "bucket", F.lag("_end").over(by_bucket).alias("_before"))
+    in_bucket = Window.partitionBy("phone", "bucket").orderBy("seq")
+    rows = rows.join(ends, ["phone", "bucket"])
+    prev = F.coalesce(F.lag(_price_struct()).over(in_bucket), F.col("_before"))
+    rows = rows.withColumn("_start", prev.isNull() | ~F.col("price").eqNullSafe(prev["p"]))
     mark = F.when(F.col("_start"), F.col("seq"))
-    upto = Window.partitionBy("phone", "bucket").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
-    rows = rows.withColumn("_in_bucket", F.max(mark).over(upto))
+    rows = rows.withColumn("_in_bucket", F.max(mark).over(in_bucket.rowsBetween(Window.unboundedPreceding, 0)))
     last_start = rows.groupBy("phone", "bucket").agg(F.max(mark).alias("_last"))
-    before = Window.partitionBy("phone").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    carry = last_start.withColumn("_carry", F.max("_last").over(before)).select("phone", "bucket", "_carry")
+    carry = last_start.select(
+        "phone", "bucket", F.max("_last").over(by_bucket.rowsBetween(Window.unboundedPreceding, -1)).alias("_carry")
+    )
     rows = rows.join(carry, ["phone", "bucket"]).withColumn("run", F.coalesce("_in_bucket", "_carry"))
     g = rows.groupBy("phone", "run").agg(
         F.max_by("price", F.col("seq")).alias("price"),

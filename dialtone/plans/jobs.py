@@ -258,7 +258,8 @@ def listing_price_runs(spark: SparkSession, base: str) -> DataFrame:
     obs = listings.where(F.col("phone").isNotNull() & (F.col("phone") != "")).select(
         "seq", "phone", "price", "crawled_at"
     ).dropDuplicates(["seq"])
-    return SQ.price_runs(obs)
+    # the observations are read by several steps of the run detection
+    return SQ.price_runs(materialized(obs))
 
 
 def merge_replace_on_price_change(spark: SparkSession, base: str) -> DataFrame:
