@@ -32,6 +32,7 @@ def main(argv: list[str] | None = None) -> dict:
     spark = (
         SparkSession.builder.appName(f"dialtone-{args.command}")
         .config("spark.ui.enabled", "false")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .getOrCreate()
     )
     if args.command == "sync":

@@ -43,6 +43,8 @@ def local_session(app: str = "dialtone", cores: str = "*") -> SparkSession:
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        # checkpoints of intermediate tables are removed once nothing refers to them
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .getOrCreate()
     )
     return configure(spark)
