@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from .text import col_, contains_any_lower, strip
+from .text import col_, contains_any_lower
 
 # A dollar amount as the category site prints it: $ then 1-3 digits, thousands
 # groups and optional cents.
@@ -19,9 +19,14 @@ def is_reserved(c: Column | str) -> Column:
 
 
 def is_available_price(c: Column | str) -> Column:
-    """A stripped price that is non-empty, shows a dollar amount and is not reserved."""
-    p = strip(F.coalesce(col_(c), F.lit("")))
-    return (F.length(p) > 0) & F.regexp_like(p, F.lit(CATEGORY_PRICE)) & ~is_reserved(p)
+    """A stripped price that is non-empty, shows a dollar amount and is not reserved.
+
+    Tested on the raw text: a dollar amount starts with '$' and ends with a
+    digit, and the reserved words have no outer spaces, so stripping the
+    ends changes neither test, and a text with a dollar amount is non-empty.
+    """
+    p = F.coalesce(col_(c), F.lit(""))
+    return F.regexp_like(p, F.lit(CATEGORY_PRICE)) & ~is_reserved(p)
 
 
 def parse_price(c: Column | str) -> Column:
