@@ -29,14 +29,17 @@ from . import sync as Y
 AS_OF = as_of_timestamp(AS_OF_DEFAULT)
 
 
-# tables whose rows carry heavy per-row work (HTML parsing, URL and phone parsing)
-SPREAD = {"page_snapshots", "number_listings"}
+def _t(spark: SparkSession, base: str, name: str, spread: bool | None = None) -> DataFrame:
+    """Read a stored table; `spread` small inputs over all cores before heavy per-row work.
 
-
-def _t(spark: SparkSession, base: str, name: str) -> DataFrame:
+    Pages are spread by default (most page jobs start by parsing HTML);
+    listing rows only where a job parses every row before any reduction.
+    """
     configure(spark)
     df = read_table(spark, base, name)
-    return spread_small(df) if name in SPREAD else df
+    if spread if spread is not None else name == "page_snapshots":
+        return spread_small(df)
+    return df
 
 
 # ---- scans -----------------------------------------------------------------
@@ -75,7 +78,7 @@ def canonicalize_phones(spark: SparkSession, base: str) -> DataFrame:
 
 def filter_available(spark: SparkSession, base: str) -> DataFrame:
     """Listing rows really for sale: ten digits and a dollar price not reserved or sold."""
-    return N.filter_available(_t(spark, base, "number_listings"))
+    return N.filter_available(_t(spark, base, "number_listings", spread=True))
 
 
 def parse_prices(spark: SparkSession, base: str) -> DataFrame:
@@ -95,7 +98,7 @@ def split_global_phones(spark: SparkSession, base: str) -> DataFrame:
 
 def resolve_source_fields(spark: SparkSession, base: str) -> DataFrame:
     """Per listing row: source, type, country, raw state and area-code hint."""
-    return N.resolve_source_fields(_t(spark, base, "number_listings"))
+    return N.resolve_source_fields(_t(spark, base, "number_listings", spread=True))
 
 
 def infer_state_from_url(spark: SparkSession, base: str) -> DataFrame:
@@ -110,7 +113,7 @@ def resolve_event_time(spark: SparkSession, base: str) -> DataFrame:
 
 def normalize_listings(spark: SparkSession, base: str) -> DataFrame:
     """Raw listing rows as catalog rows (rows without a full key are dropped)."""
-    listings = _t(spark, base, "number_listings")
+    listings = _t(spark, base, "number_listings", spread=True)
     return N.normalize_listings(listings, _t(spark, base, "state_dim"), AS_OF)
 
 
