@@ -69,3 +69,17 @@ def test_side_outputs(spark, base):
     folder = runs.run_export_json_snapshot(spark, base, os.path.join(out, "json"))
     exported = {r.file_name for r in jobs.export_json_snapshot(spark, base).collect()}
     assert exported <= set(os.listdir(folder))
+
+
+def test_latest_version_skips_incomplete_folders(spark):
+    from dialtone.sources.sinks import write_table_version
+
+    root = os.path.join(tempfile.mkdtemp(prefix="dialtone-run-"), "t")
+    df = spark.createDataFrame([(1,)], "x int")
+    first = write_table_version(df, root)
+    second = write_table_version(df, root)
+    assert latest_version(spark, root) == second != first
+    # a folder left by a failed write has no _SUCCESS marker and is ignored
+    os.makedirs(os.path.join(root, "v=99991231T000000000000-broken"))
+    assert latest_version(spark, root) == second
+    assert latest_version(spark, os.path.join(root, "absent")) is None
