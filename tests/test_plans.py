@@ -1,7 +1,6 @@
 """Plan checks: filters reach the scan, the state dimension is broadcast, and
 per-row normalization stays JVM-side with each regular expression run once."""
 
-import os
 
 from dialtone.plans import jobs
 
