@@ -10,7 +10,7 @@ written paths and, where the job reports counts, the counts.
 from __future__ import annotations
 
 import os
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,6 +56,17 @@ def run_catalog_sync(spark: SparkSession, tables: str, catalog_root: str, as_of:
     """
     configure(spark)
     catalog = current_catalog(spark, tables, catalog_root)
+    nxt, counts = _sync_plan(spark, tables, catalog, as_of, days, all_feeds, apply_updates)
+    if dry_run:
+        nxt.write.format("noop").mode("overwrite").save()
+        path = None
+    else:
+        path = SK.write_table_version(nxt, catalog_root)
+    return {**counts.values(), "path": path}
+
+
+def _sync_plan(spark: SparkSession, tables: str, catalog: DataFrame, as_of: datetime, days: int, all_feeds: bool,
+               apply_updates: bool) -> tuple[DataFrame, Y.SyncCounts]:
     listings, states = _read(spark, tables, "number_listings"), read_table(spark, tables, "state_dim")
     counts = Y.SyncCounts()
     if all_feeds:
@@ -63,13 +74,33 @@ def run_catalog_sync(spark: SparkSession, tables: str, catalog_root: str, as_of:
         stages = Y.all_feed_stages(listings, legacy, catalog, states, as_of, days, counts)
     else:
         stages = Y.sync_stages(listings, catalog, states, as_of, days, counts)
-    nxt = Y.next_catalog(stages, as_of, apply_updates)
-    if dry_run:
-        nxt.write.format("noop").mode("overwrite").save()
-        path = None
-    else:
-        path = SK.write_table_version(nxt, catalog_root)
-    return {**counts.values(), "path": path}
+    return Y.next_catalog(stages, as_of, apply_updates), counts
+
+
+def run_bucketed_catalog_sync(spark: SparkSession, tables: str, table: str, buckets: int | None = None,
+                              as_of: datetime = AS_OF, days: int = 5, all_feeds: bool = False,
+                              apply_updates: bool = True) -> dict:
+    """The sync against a catalog kept as bucketed tables in the session's table catalog.
+
+    Each version is a table `<table>__v<time>` bucketed and sorted by
+    (area_code, local_number) into `buckets` buckets, so the next sync joins
+    it without shuffling the catalog: only the five-day batch is shuffled
+    into the catalog's buckets.  The first sync starts from the stored
+    `phone_catalog`.  `buckets` defaults to `spark.sql.shuffle.partitions`;
+    with fewer buckets than shuffle partitions Spark would re-shuffle the
+    catalog to match the batch.  Returns the counts and the new table's name.
+    """
+    configure(spark)
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    db, _, base = table.rpartition(".")
+    prefix = f"{db}." if db else ""
+    listed = spark.catalog.listTables(db) if db else spark.catalog.listTables()
+    versions = sorted(t.name for t in listed if t.name.startswith(f"{base}__v"))
+    catalog = spark.table(prefix + versions[-1]) if versions else read_table(spark, tables, "phone_catalog")
+    nxt, counts = _sync_plan(spark, tables, catalog, as_of, days, all_feeds, apply_updates)
+    name = f"{prefix}{base}__v{datetime.now(timezone.utc).strftime('%Y%m%d%H%M%S%f')}"
+    nxt.write.bucketBy(buckets, "area_code", "local_number").sortBy("area_code", "local_number").saveAsTable(name)
+    return {**counts.values(), "table": name}
 
 
 def run_filter_valid_state_codes(spark: SparkSession, tables: str, out_root: str) -> dict[str, str]:

@@ -45,6 +45,8 @@ def local_session(app: str = "dialtone", cores: str = "*") -> SparkSession:
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         # checkpoints of intermediate tables are removed once nothing refers to them
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        # tables of a local session live in a folder of their own, not under the working directory
+        .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="dialtone-warehouse-"))
         .getOrCreate()
     )
     return configure(spark)

@@ -83,3 +83,16 @@ def test_latest_version_skips_incomplete_folders(spark):
     os.makedirs(os.path.join(root, "v=99991231T000000000000-broken"))
     assert latest_version(spark, root) == second
     assert latest_version(spark, os.path.join(root, "absent")) is None
+
+
+def test_bucketed_catalog_sync_shuffles_only_the_batch(spark, base):
+    location = tempfile.mkdtemp(prefix="dialtone-run-")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS dialtone_runs LOCATION '{location}'")
+    first = runs.run_bucketed_catalog_sync(spark, base, "dialtone_runs.catalog")
+    assert same(spark.table(first["table"]).select(*CATALOG.fieldNames()), jobs.sync_catalog(spark, base))
+    second = runs.run_bucketed_catalog_sync(spark, base, "dialtone_runs.catalog")
+    assert second["inserted"] == 0 and second["updated"] == 0 and second["table"] != first["table"]
+    nxt, _ = runs._sync_plan(spark, base, spark.table(second["table"]), runs.AS_OF, 5, False, True)
+    plan = nxt._jdf.queryExecution().executedPlan().toString()
+    # the batch is shuffled into the catalog's buckets; the bucketed catalog is read in place
+    assert plan.count("Exchange hashpartitioning") == 1
