@@ -1,6 +1,7 @@
 """Command line: run one job with its writes.
 
     python -m dialtone sync --tables DIR --out DIR [--dry-run] [--all-feeds]
+    python -m dialtone sync --tables DIR --out DIR --table DB.NAME     (bucketed catalog tables)
     python -m dialtone crawl --feed category|local|tollfree|global|legacy --tables DIR --out DIR
     python -m dialtone seeds|region-index|state-codes --tables DIR --out DIR
     python -m dialtone export-json --tables DIR --out DIR
@@ -28,6 +29,7 @@ def main(argv: list[str] | None = None) -> dict:
     parser.add_argument("--feed", default="category")
     parser.add_argument("--dry-run", action="store_true")
     parser.add_argument("--all-feeds", action="store_true")
+    parser.add_argument("--table", help="keep catalog versions as bucketed tables with this name")
     args = parser.parse_args(argv)
     spark = (
         SparkSession.builder.appName(f"dialtone-{args.command}")
@@ -35,7 +37,9 @@ def main(argv: list[str] | None = None) -> dict:
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .getOrCreate()
     )
-    if args.command == "sync":
+    if args.command == "sync" and args.table:
+        result = runs.run_bucketed_catalog_sync(spark, args.tables, args.table, all_feeds=args.all_feeds)
+    elif args.command == "sync":
         result = runs.run_catalog_sync(spark, args.tables, os.path.join(args.out, "catalog"),
                                        dry_run=args.dry_run, all_feeds=args.all_feeds)
     elif args.command == "crawl":

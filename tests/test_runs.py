@@ -96,3 +96,12 @@ def test_bucketed_catalog_sync_shuffles_only_the_batch(spark, base):
     plan = nxt._jdf.queryExecution().executedPlan().toString()
     # the batch is shuffled into the catalog's buckets; the bucketed catalog is read in place
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_command_line_dry_run(spark, base):
+    from dialtone.__main__ import main
+
+    out = tempfile.mkdtemp(prefix="dialtone-run-")
+    result = main(["sync", "--tables", base, "--out", out, "--dry-run"])
+    assert result["path"] is None and result["rows_read"] >= result["rows_valid"] >= result["rows_deduplicated"]
+    assert result["inserted"] + result["updated"] + result["skipped"] == result["rows_deduplicated"]
