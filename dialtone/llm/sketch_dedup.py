@@ -11,8 +11,8 @@ for tight concentration.  Bands of bins that agree make candidates.
 
 A bucket of thousands of near copies is not expanded into pairs.  Each member
 is first compared with the bucket's most central one, the class whose buckets
-hold most others.  Only members that are still in different components after
-that are compared with each other.
+hold most others.  Members that are still in different components after that
+are compared with each other only where they differ from that one alike.
 """
 
 from __future__ import annotations
@@ -22,13 +22,13 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import materialized
 from .components import components
 
-BANDS, ROWS = 32, 6
+BANDS, ROWS = 24, 5
 BINS = BANDS * ROWS
 M1, M2, M3 = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 WORDS_KEPT = 1_000_000
@@ -162,14 +162,56 @@ def shingle_sets(docs: DataFrame, size: int) -> DataFrame:
     return _texts(docs).mapInArrow(run, "set_key long, items array<long>")
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (u, v) whose full sets have at least `percent` percent of their union in common."""
+def _with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs (u, v) with the full sets a and b, and how much of their union they have in common."""
     a = sets.select(F.col("set_key").alias("u"), F.col("items").alias("a"))
     b = sets.select(F.col("set_key").alias("v"), F.col("items").alias("b"))
-    both = pairs.join(a, "u").join(b, "v")
     common = F.size(F.array_intersect("a", "b"))
-    counted = both.select("u", "v", common.alias("c"), (F.size("a") + F.size("b")).alias("n"))
-    return counted.where(F.col("c") * 100 >= percent * (F.col("n") - F.col("c"))).select("u", "v")
+    return pairs.join(a, "u").join(b, "v").withColumn("common", common).withColumn(
+        "total", F.size("a") + F.size("b") - F.col("common"))
+
+
+def _linked(percent: int) -> Column:
+    return F.col("common") * 100 >= F.col("total") * percent
+
+
+def _compared_with_centres(stars: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Per (member u, centre v): whether they are linked, and how u differs from v.
+
+    `differs` starts with u's own shingles and goes on with those only v has,
+    each part in order; `odd` is its full length.  A link to u needs a set
+    whose own differences from v agree with most of u's, so the first quarter
+    of u's size (at 80 percent) is bound to hold one of the shared ones.
+    """
+    n = F.size("a")
+    found = _with_sets(stars, sets).withColumn("n", n).withColumn("linked", _linked(percent))
+    differs = F.concat(F.array_sort(F.array_except("a", "b")), F.array_sort(F.array_except("b", "a")))
+    reach = F.floor(F.col("n") * (100 - percent) / percent).cast("int") + 1
+    return found.withColumn("differs", differs).select(
+        "u", "v", "n", "linked", F.size("differs").alias("odd"), F.slice("differs", 1, reach).alias("differs"))
+
+
+def _still_open(compared: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
+    """Pairs of members of one centre that are in different components and may be linked.
+
+    Sets x and y that differ from their centre in dx and dy shingles, c of
+    them shared, differ from each other in dx + dy - 2c.  For a link that may
+    be at most (100 - percent) / (100 + percent) of their summed sizes, which
+    bounds c from below.  The first shared difference, at places i and j,
+    leaves room for no more than the shorter rest.
+    """
+    placed = compared.join(roots, compared["u"] == roots["node"], "left").withColumn("root", F.coalesce("root", "u"))
+    mixed = placed.groupBy("v").agg(F.min("root").alias("least"), F.max("root").alias("most"))
+    placed = placed.join(mixed.where("least <> most").select("v"), "v")
+    own = placed.select("v", "u", "n", "odd", "root", F.posexplode("differs").alias("at", "item"))
+    x = own.select("v", "item", *[F.col(c).alias(f"x_{c}") for c in ("u", "n", "odd", "root", "at")])
+    y = own.select("v", "item", *[F.col(c).alias(f"y_{c}") for c in ("u", "n", "odd", "root", "at")])
+    room = F.least(F.col("x_odd") - F.col("x_at"), F.col("y_odd") - F.col("y_at"))
+    apart = (F.col("x_n") + F.col("y_n")) * (100 - percent)
+    fits = (F.col("x_odd") + F.col("y_odd") - 2 * room) * (100 + percent) <= apart
+    return x.join(y, ["v", "item"]).where(
+        (F.col("x_u") < F.col("y_u")) & (F.col("x_root") != F.col("y_root")) & fits
+    ).select(F.col("x_u").alias("u"), F.col("y_u").alias("v")).distinct()
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -180,42 +222,29 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     document without words or text has no shingle, no link, and is kept.  A
     row without doc_id is kept with a null component_id.  Rows that repeat a
     doc_id each get their own result.  Banding misses a pair at the threshold
-    itself with a probability of 6 in 100,000, and more similar ones less.
+    itself with a probability of 7 in 100,000, and more similar ones less.
     """
     rows = materialized(sketches(docs, size))
-    classes = rows.where("set_key is not null").groupBy("set_key").agg(
-        F.min("doc_id").alias("first_id"), F.min("n_shingles").alias("n"), F.min_by("bands", "doc_id").alias("bands"),
-    ).where("first_id is not null")
-    member = classes.select("set_key", "n", F.explode("bands").alias("band"))
+    classes = materialized(rows.where("set_key is not null and doc_id is not null").groupBy("set_key").agg(
+        F.min("doc_id").alias("first_id"), F.min_by("bands", "doc_id").alias("bands")))
+    member = classes.select("set_key", F.explode("bands").alias("band"))
     crowd = member.groupBy("band").agg(F.count(F.lit(1)).alias("crowd")).where("crowd > 1")
     member = materialized(member.join(crowd, "band"))
 
-    central = member.groupBy("set_key").agg(F.sum("crowd").alias("met"))
-    ranked = member.join(central, "set_key")
-    chosen = ranked.groupBy("band").agg(F.max(F.struct("met", "set_key")).alias("c"))
-    stars = ranked.join(chosen, "band").select(F.col("set_key").alias("u"), F.col("c.set_key").alias("v"), "n")
-    stars = materialized(stars.where("u <> v").select("u", "v").distinct())
+    ranked = member.join(member.groupBy("set_key").agg(F.sum("crowd").alias("met")), "set_key")
+    centre = ranked.groupBy("band").agg(F.max(F.struct("met", "set_key")).alias("c"))
+    stars = member.join(centre, "band").select(F.col("set_key").alias("u"), F.col("c.set_key").alias("v"))
+    stars = materialized(stars.where("u <> v").distinct())
 
     wanted = member.select("set_key").distinct()
     bearers = classes.join(wanted, "set_key", "left_semi").select(F.col("first_id").alias("doc_id"))
     sets = shingle_sets(docs.join(bearers, "doc_id", "left_semi"), size)
     sets = materialized(sets.join(wanted, "set_key", "left_semi").dropDuplicates(["set_key"]))
-    links = materialized(_confirmed(stars, sets, percent))
-
-    # members of one bucket that are still apart are compared with each other
-    roots = components(links)
-    placed = member.join(roots, member["set_key"] == roots["node"], "left").select(
-        "band", "set_key", "n", F.coalesce("root", "set_key").alias("root"))
-    mixed = placed.groupBy("band").agg(F.min("root").alias("a"), F.max("root").alias("b")).where("a <> b").select("band")
-    apart = placed.join(mixed, "band")
-    x = apart.select("band", F.col("set_key").alias("u"), F.col("n").alias("nu"), F.col("root").alias("ru"))
-    y = apart.select("band", F.col("set_key").alias("v"), F.col("n").alias("nv"), F.col("root").alias("rv"))
-    open_pairs = x.join(y, "band").where(
-        (F.col("u") < F.col("v")) & (F.col("ru") != F.col("rv"))
-        & (F.col("nu") * 100 >= percent * F.col("nv")) & (F.col("nv") * 100 >= percent * F.col("nu"))
-    ).select("u", "v").distinct().join(stars, ["u", "v"], "left_anti").join(
-        stars.select(F.col("u").alias("v"), F.col("v").alias("u")), ["u", "v"], "left_anti")
-    roots = components(links.union(_confirmed(open_pairs, sets, percent)))
+
+    compared = materialized(_compared_with_centres(stars, sets, percent))
+    links = compared.where("linked").select("u", "v")
+    late = _with_sets(_still_open(compared, components(links), percent), sets).where(_linked(percent)).select("u", "v")
+    roots = components(links.union(late))
 
     whole = classes.join(roots, classes["set_key"] == roots["node"], "left").select(
         "set_key", "first_id", F.coalesce("root", "set_key").alias("root"))
