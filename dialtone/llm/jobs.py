@@ -9,11 +9,26 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from . import sentence_pieces, sketch_dedup
-from .common import read_table
+from ..session import scratch_path
+from . import (
+    bilinear_lm,
+    host_reputation,
+    imatch,
+    main_text,
+    mixture,
+    robust_outliers,
+    rule_ensemble,
+    sentence_pieces,
+    sketch_dedup,
+    token_records,
+)
+from .common import id_bucket, read_table
 
 PIECE_MODEL = "piece_bpe_32k.model"
+WORD_TOKENIZER = "word_bpe_49k.json"
+END_ID = 1
 
 
 def tokenizer_file(name: str) -> str:
@@ -30,3 +45,61 @@ def encode_pieces(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose two-word shingles agree to 80 percent or more."""
     return sketch_dedup.near_duplicates(read_table(spark, folder, "documents"), size=2)
+
+
+def score_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Language-model scores of every document, next to those of a unigram model."""
+    return bilinear_lm.score(read_table(spark, folder, "documents"))
+
+
+def write_token_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every document's token ids to record files in the shared folder, and report what is read back."""
+    with open(tokenizer_file(WORD_TOKENIZER), encoding="utf-8") as f:
+        tokenizer = f.read()
+    out = scratch_path(spark, "token-records")
+    token_records.write_records(read_table(spark, folder, "documents"), out, tokenizer, END_ID)
+    return token_records.read_records(spark, out)
+
+
+def fingerprint_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """I-Match fingerprints of every document, and how they follow an edit."""
+    return imatch.fingerprints(read_table(spark, folder, "documents"))
+
+
+def judge_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality counts of every document, and which to keep."""
+    return robust_outliers.judge(read_table(spark, folder, "documents"))
+
+
+def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document a mix of the sources takes."""
+    return mixture.mixed_words(read_table(spark, folder, "documents"))
+
+
+URL_RULES = [("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/"), ("allow", "org", "/fr/")]
+
+
+def judge_page_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Allow or block every page's URL, by rules and by its host's reputation.
+
+    The last number in a page's path is the document that was published
+    there; that document's quality label is the page's outcome.
+    """
+    pages = read_table(spark, folder, "pages").select("page_id", "url")
+    number = F.expr("try_cast(regexp_extract(url, '://[^?#]*/([0-9]+)', 1) as bigint)")
+    labels = read_table(spark, folder, "labels").select("doc_id", F.col("quality").cast("int").alias("good"))
+    outcomes = pages.select("page_id", number.alias("doc_id")).join(labels, "doc_id")
+    return host_reputation.judge_urls(pages, outcomes, URL_RULES)
+
+
+def classify_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality scores of every document, from rules learnt on the labelled ones outside id bucket 2 of 4."""
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    rules = rule_ensemble.learn(docs, labels.where(id_bucket(F.col("doc_id"), 4) != 2))
+    scored = rule_ensemble.score(docs.select("doc_id", "text"), rules)
+    return scored.select("row.doc_id", (id_bucket(F.col("row.doc_id"), 4) == 2).alias("held_out"), "score", "predicted")
+
+
+def extract_main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of every page."""
+    return main_text.main_texts(read_table(spark, folder, "pages"))

@@ -16,8 +16,10 @@ on its own.
 
 from __future__ import annotations
 
+import hashlib
 import math
 import re
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -42,10 +44,10 @@ RUNS_KEPT = 600_000
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """`pieces`: (id, score) by text, with spaces as spaces; `tails`: every proper beginning of a piece."""
+    """`pieces`: (id, score) by text, with spaces as spaces; `name` tells vocabularies apart."""
 
+    name: str
     pieces: dict[str, tuple[int, int]]
-    tails: frozenset[str]
     byte_ids: tuple[int, ...]
     longest: int
 
@@ -79,7 +81,7 @@ def load_vocabulary(model_file: str) -> Vocabulary:
         if " " in text.lstrip(" ") or "\n" in text:
             raise ValueError(f"piece {text!r} reaches over the end of a word")
     return Vocabulary(
-        pieces, frozenset(text[:n] for text in pieces for n in range(1, len(text))),
+        hashlib.sha256(repr(pieces).encode()).hexdigest(), pieces,
         tuple(by_byte[f"<0x{b:02X}>"] for b in range(256)), max(map(len, pieces)),
     )
 
@@ -91,41 +93,54 @@ class Encoder(dict):
         super().__init__()
         self.vocabulary = vocabulary
         self.lost = min(s for _, s in vocabulary.pieces.values()) - 10 * UNIT
-
-    def steps(self, text: str, start: int) -> list[tuple[int, int, int | None]]:
-        """(length, score, id) of every piece that begins at `start`; a character without a piece has no id."""
-        pieces, tails = self.vocabulary.pieces, self.vocabulary.tails
-        out, end = [], start + 1
-        while end <= len(text):
-            part = text[start:end]
-            if part in pieces:
-                i, score = pieces[part]
-                out.append((end - start, score, i))
-            if part not in tails:
-                break
+        # a tree by character; under the key "" stand the (score, id) of the piece that ends there
+        self.tree: dict = {}
+        for text, (i, score) in vocabulary.pieces.items():
+            node = self.tree
+            for char in text:
+                node = node.setdefault(char, {})
+            node[""] = (score, i)
+
+    def steps(self, text: str, start: int) -> list[tuple[int, int]]:
+        """(length, score) of every piece that begins at `start`, or of the character alone if it has no piece."""
+        out, node = [], self.tree.get(text[start])
+        end = start
+        while node is not None:
             end += 1
+            if "" in node:
+                out.append((end - start, node[""][0]))
+            node = node.get(text[end]) if end < len(text) else None
         if not out or out[0][0] > 1:
-            out.append((1, self.lost, None))
+            out.append((1, self.lost))
         return out
 
     def best(self, text: str) -> tuple[bytes, int]:
-        n = len(text)
-        score, back = [0] + [NEVER] * n, [(0, None)] * (n + 1)
-        for p in range(n):
-            for length, s, i in self.steps(text, p):
-                if score[p] + s > score[p + length]:
-                    score[p + length] = score[p] + s
-                    back[p + length] = (p, i)
+        n, tree = len(text), self.tree
+        score, came, piece = [0] + [NEVER] * n, [0] * (n + 1), [-1] * (n + 1)
+        for p, char in enumerate(text):
+            so_far, node, end = score[p], tree.get(char), p
+            if node is None or "" not in node:
+                if so_far + self.lost > score[p + 1]:
+                    score[p + 1], came[p + 1], piece[p + 1] = so_far + self.lost, p, -1
+            while node is not None:
+                end += 1
+                if "" in node:
+                    gain, i = node[""]
+                    if so_far + gain > score[end]:
+                        score[end], came[end], piece[end] = so_far + gain, p, i
+                if end == n:
+                    break
+                node = node.get(text[end])
         ids, p = [], n
         while p:
-            start, i = back[p]
-            if i is None:
+            start = came[p]
+            if piece[p] < 0:
                 char = MARK if text[start] == LITERAL_MARK else text[start]
-                ids.extend(self.vocabulary.byte_ids[b] for b in reversed(char.encode()))
+                ids.extend([self.vocabulary.byte_ids[b] for b in reversed(char.encode())])
             else:
-                ids.append(i)
+                ids.append(piece[p])
             p = start
-        return np.array(ids[::-1], "<i4").tobytes(), score[n]
+        return array("i", ids[::-1]).tobytes(), score[n]
 
     def __missing__(self, run: str) -> tuple[bytes, int]:
         found = self.best(run)
@@ -147,7 +162,7 @@ class Encoder(dict):
         best[np.arange(entries), np.arange(entries)] = 0
         for p in range(stop):
             if best[p].max() > NEVER // 2:
-                for length, s, _ in self.steps(text, p):
+                for length, s in self.steps(text, p):
                     np.maximum(best[p + length], best[p] + s, out=best[p + length])
         return best
 
@@ -174,6 +189,17 @@ class Encoder(dict):
         return np.maximum(head[:, None] + self.encode(text[first:last])[1] + tail[None, :], NEVER)
 
 
+_ENCODERS: dict[str, tuple[Encoder, dict[int, bytes]]] = {}
+
+
+def encoder_for(vocabulary: Vocabulary) -> tuple[Encoder, dict[int, bytes]]:
+    """This worker's encoder and decoding table, which one task leaves to the next."""
+    if vocabulary.name not in _ENCODERS:
+        _ENCODERS.clear()
+        _ENCODERS[vocabulary.name] = Encoder(vocabulary), vocabulary.surfaces()
+    return _ENCODERS[vocabulary.name]
+
+
 def combine(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """The (max, +) product: the best scores over two neighbouring stretches of text."""
     return np.maximum((a[:, :, None] + b[None, :, :]).max(axis=1), NEVER)
@@ -210,7 +236,7 @@ def _id_lists(values: list[bytes]) -> pa.Array:
 
 def _encode_whole(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, surfaces = Encoder(vocabulary), vocabulary.surfaces()
+        encoder, surfaces = encoder_for(vocabulary)
         for batch in batches:
             texts = batch.column("text").to_pylist()
             found = [encoder.encode(" " + t.replace(MARK, LITERAL_MARK)) if t else (b"", 0) for t in texts]
@@ -252,7 +278,7 @@ def _encode_in_chunks(docs: DataFrame, vocabulary: Vocabulary, chunk: int) -> Da
     parts = materialized(_split(docs, chunk, width - 1).repartition("row", "chunk"))
 
     def matrices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = Encoder(vocabulary)
+        encoder, _ = encoder_for(vocabulary)
         for batch in batches:
             rows = zip(batch["before"], batch["text"], batch["size"], strict=True)
             found = [encoder.transfer(b, t.replace(MARK, LITERAL_MARK), n).tobytes() for b, t, n in rows]
@@ -286,7 +312,7 @@ def _encode_in_chunks(docs: DataFrame, vocabulary: Vocabulary, chunk: int) -> Da
         in_block, "row long, chunk int, first int, past int")
 
     def trace(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, surfaces = Encoder(vocabulary), vocabulary.surfaces()
+        encoder, surfaces = encoder_for(vocabulary)
         for batch in batches:
             rows = zip(batch["text"], batch["size"], batch["first"], batch["past"], strict=True)
             own = [text[first: size + past] for text, size, first, past in rows]

@@ -30,6 +30,7 @@ from .components import components
 
 BANDS, ROWS = 24, 5
 BINS = BANDS * ROWS
+MAPS = [f"map{i}" for i in range(8)]
 M1, M2, M3 = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 WORDS_KEPT = 1_000_000
 
@@ -187,8 +188,15 @@ def _compared_with_centres(stars: DataFrame, sets: DataFrame, percent: int) -> D
     found = _with_sets(stars, sets).withColumn("n", n).withColumn("linked", _linked(percent))
     differs = F.concat(F.array_sort(F.array_except("a", "b")), F.array_sort(F.array_except("b", "a")))
     reach = F.floor(F.col("n") * (100 - percent) / percent).cast("int") + 1
+
+    def bit_map(i: int) -> Column:
+        bits = F.filter("differs", lambda x: F.pmod(x, F.lit(len(MAPS))) == i)
+        one = lambda x: F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(x, 8).bitwiseAND(63).cast("int"))
+        return F.aggregate(bits, F.lit(0).cast("long"), lambda found, x: found.bitwiseOR(one(x))).alias(MAPS[i])
+
     return found.withColumn("differs", differs).select(
-        "u", "v", "n", "linked", F.size("differs").alias("odd"), F.slice("differs", 1, reach).alias("differs"))
+        "u", "v", "n", "linked", F.size("differs").alias("odd"), F.slice("differs", 1, reach).alias("differs"),
+        *map(bit_map, range(len(MAPS))))
 
 
 def _still_open(compared: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
@@ -197,16 +205,23 @@ def _still_open(compared: DataFrame, roots: DataFrame, percent: int) -> DataFram
     Sets x and y that differ from their centre in dx and dy shingles, c of
     them shared, differ from each other in dx + dy - 2c.  For a link that may
     be at most (100 - percent) / (100 + percent) of their summed sizes, which
-    bounds c from below.  The first shared difference, at places i and j,
-    leaves room for no more than the shorter rest.
+    bounds c from below.  Two bounds from above rule out most pairs at once:
+    the first shared difference, at places i and j, leaves room for no more
+    than the shorter rest; and c is at most the number of bits that the two
+    sets' bit maps share, plus the shingles that fell on a bit already set.
     """
     placed = compared.join(roots, compared["u"] == roots["node"], "left").withColumn("root", F.coalesce("root", "u"))
     mixed = placed.groupBy("v").agg(F.min("root").alias("least"), F.max("root").alias("most"))
     placed = placed.join(mixed.where("least <> most").select("v"), "v")
-    own = placed.select("v", "u", "n", "odd", "root", F.posexplode("differs").alias("at", "item"))
-    x = own.select("v", "item", *[F.col(c).alias(f"x_{c}") for c in ("u", "n", "odd", "root", "at")])
-    y = own.select("v", "item", *[F.col(c).alias(f"y_{c}") for c in ("u", "n", "odd", "root", "at")])
-    room = F.least(F.col("x_odd") - F.col("x_at"), F.col("y_odd") - F.col("y_at"))
+    set_bits = sum((F.bit_count(m) for m in MAPS), F.lit(0))
+    kept = ["u", "n", "odd", "root", "over", *MAPS]
+    own = placed.withColumn("over", F.col("odd") - set_bits).select(
+        "v", *kept, F.posexplode("differs").alias("at", "item"))
+    x = own.select("v", "item", *[F.col(c).alias(f"x_{c}") for c in [*kept, "at"]])
+    y = own.select("v", "item", *[F.col(c).alias(f"y_{c}") for c in [*kept, "at"]])
+    both_bits = sum((F.bit_count(F.col(f"x_{m}").bitwiseAND(F.col(f"y_{m}"))) for m in MAPS), F.lit(0))
+    room = F.least(F.col("x_odd") - F.col("x_at"), F.col("y_odd") - F.col("y_at"),
+                   both_bits + F.least("x_over", "y_over"))
     apart = (F.col("x_n") + F.col("y_n")) * (100 - percent)
     fits = (F.col("x_odd") + F.col("y_odd") - 2 * room) * (100 + percent) <= apart
     return x.join(y, ["v", "item"]).where(
