@@ -13,9 +13,10 @@ run that loses executors repeats one stage's work at most.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dialtone.llm import mixture, robust_outliers, rule_ensemble, sentence_pieces, sketch_dedup
-from dialtone.llm.common import read_table, text_session
+from dialtone.llm.common import kept_rows, read_table, text_session
 from dialtone.llm.jobs import PIECE_MODEL, tokenizer_file
 from dialtone.session import scratch_path
 
@@ -23,7 +24,8 @@ from dialtone.session import scratch_path
 def classify(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with a quality score of 0.7 or more; the classifier learns from the labelled ones among them."""
     rules = rule_ensemble.learn(docs, read_table(spark, sf_dir, "labels"))
-    return rule_ensemble.score(docs, rules).where("predicted = 1").select("row.*")
+    good = F.col("predicted") == 1
+    return kept_rows(rule_ensemble.score(docs, rules).withColumn("good", good), "good")
 
 
 def apply_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -35,3 +35,12 @@ def words(text: Column) -> Column:
 def id_bucket(doc_id: Column, buckets: int) -> Column:
     """A stable bucket of a row: CRC-32 of its id, written as text, modulo `buckets`; 0 without an id."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % buckets, F.lit(0))
+
+
+def kept_rows(judged: DataFrame, flag: str) -> DataFrame:
+    """The columns of the struct `row` where `flag` is true.
+
+    A plain filter would move below the projections that compute the flag, and
+    copy their expressions for every mention; a generator stays where it is.
+    """
+    return judged.select(F.explode(F.when(F.col(flag), F.array("row"))).alias("row")).select("row.*")

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import materialized
-from .common import words
+from .common import kept_rows, words
 
 WINDOW = 5
 LEAST_WORDS, MOST_REPEATED_PERCENT = 10, 20
@@ -158,4 +158,4 @@ def keep_sound(docs: DataFrame) -> DataFrame:
     counted = lambda keep, d: _features(text_statistics(d, keep)).withColumn("base_failed", F.expr(FAILED))
     shape = _group_shapes(materialized(counted("doc_id", docs)))
     whole = docs.select("text", "lang", "source", F.struct(*docs.columns).alias("row"))
-    return _judged(counted("row", whole), shape).where("kept").select("row.*")
+    return kept_rows(_judged(counted("row", whole), shape), "kept")
