@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..session import materialized
+
 LEAST_GOOD = 0.5
 DEVIATIONS = 2.0  # between a posterior's mean and its upper bound
 SECOND_LEVELS = ("ac", "co", "com", "edu", "gov", "net", "org")  # as in co.uk, below a country's two letters
@@ -70,11 +72,13 @@ def _shrunk(level: DataFrame, name: str, above: DataFrame, by: list[str]) -> Dat
 
 def reputations(outcomes: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
     """From (host, good 0/1): upper bounds by host, domain and suffix, and over all, each as one row per member."""
-    hosts = _with_levels(outcomes.groupBy("host").agg(F.sum("good").alias("good"), F.count("good").alias("n")).where("n > 0"))
+    hosts = materialized(_with_levels(outcomes.groupBy("host").agg(
+        F.sum("good").alias("good"), F.count("good").alias("n")).where("n > 0")))
     total = lambda by: hosts.groupBy(*by).agg(F.sum("good").alias("good"), F.sum("n").alias("n"))
     top = total([]).select(((F.coalesce("good", F.lit(0)) + 1) / (F.coalesce("n", F.lit(0)) + 2)).alias("prior"))
-    suffixes = _shrunk(total(["suffix"]), "mean", F.broadcast(top), [])
-    domains = _shrunk(total(["suffix", "domain"]), "mean", suffixes.select("suffix", F.col("mean").alias("prior")), ["suffix"])
+    suffixes = materialized(_shrunk(total(["suffix"]), "mean", F.broadcast(top), []))
+    domains = materialized(_shrunk(
+        total(["suffix", "domain"]), "mean", suffixes.select("suffix", F.col("mean").alias("prior")), ["suffix"]))
     own = _shrunk(hosts, "mean", domains.select("suffix", "domain", F.col("mean").alias("prior")), ["suffix", "domain"])
     n = F.col("a") + F.col("b")
     bound = (F.col("mean") + DEVIATIONS * F.sqrt(F.col("mean") * (1 - F.col("mean")) / (n + 1)))

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import materialized
-from .common import words
+from .common import broadcast_if_small, words
 
 WEIGHTS = (3, 1, 2)
 SHARE_PERCENT = 150  # words of the mix, of all words
@@ -107,7 +107,7 @@ def plan(docs: DataFrame, levels: int = SHARD_LEVELS) -> DataFrame:
     keyed = lambda d: d.withColumn("g_source", F.xxhash64(F.coalesce("source", F.lit("\n")))).withColumn(
         "g_doc", F.xxhash64("doc_id", "size", "g_source"))
     sizes = materialized(keyed(rows))
-    sources = materialized(source_targets(sizes))
+    sources = broadcast_if_small(materialized(source_targets(sizes)))
     per_block = F.greatest(F.lit(BLOCK_DOCS), F.sqrt("docs"))
     sources = sources.withColumn("n_blocks", F.ceil(F.col("docs") / per_block)).withColumn(
         "passes", F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0).cast("long"))
@@ -146,7 +146,7 @@ def plan(docs: DataFrame, levels: int = SHARD_LEVELS) -> DataFrame:
         partly, ["g_source", "block"], "left")
 
     every = keyed(docs.withColumn("size", F.size(words(F.col("text"))).cast("long")))
-    every = every.join(F.broadcast(sources.select("g_source", "source_size", "target", "n_blocks")), "g_source")
+    every = every.join(sources.select("g_source", "source_size", "target", "n_blocks"), "g_source")
     every = every.withColumn("block", block).join(materialized(chosen), ["g_source", "block"], "left")
     # in a block that is taken partly, the last copy holds the chosen documents alone
     left_out = F.col("taken").isNotNull() & ~F.array_contains("taken", F.col("g_doc"))
