@@ -81,7 +81,8 @@ def _with_next(docs: DataFrame) -> DataFrame:
     above = F.lead("bucket").over(Window.orderBy("bucket"))
     lowest = F.min("bucket").over(Window.partitionBy())
     first = first.select(F.coalesce(above, lowest).alias("goes_to"), "bucket", "place")
-    guests = rows.join(first, ["bucket", "place"]).select("doc_id", "text", "place", F.col("goes_to").alias("bucket"))
+    # as many rows as there are buckets, the square root of the number of documents
+    guests = rows.join(F.broadcast(first), ["bucket", "place"]).select("doc_id", "text", "place", F.col("goes_to").alias("bucket"))
     every = rows.withColumn("guest", F.lit(False)).unionByName(guests.withColumn("guest", F.lit(True)))
     order = Window.partitionBy("bucket").orderBy("guest", F.desc("place"), F.xxhash64("text"))
     return every.select(
