@@ -165,7 +165,16 @@ def word_counts(texts: DataFrame) -> DataFrame:
 
 def _known_words(counts: DataFrame) -> tuple[Words, np.ndarray]:
     """The frequent words, and every class's training count."""
-    top = [(bytes(r.word), r.n) for r in counts.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()]
+    # a histogram of counts tells from which count on the words are few enough
+    steps = counts.groupBy(F.floor(F.log2("n") * 8).alias("step")).agg(F.count(F.lit(1)).alias("words"), F.min("n").alias("n"))
+    least, held_words = None, 0
+    for r in sorted(steps.collect(), key=lambda r: -r.step):
+        held_words += r.words
+        if held_words > FREQUENT:
+            break
+        least = r.n
+    found = counts.where(F.col("n") >= (least or 0)).collect() if least else []
+    top = sorted(((bytes(r.word), r.n) for r in found), key=lambda x: (-x[1], x[0]))
     own = {w: 1 + i for i, (w, _) in enumerate([x for x in top if x[0] != END][:OWN_CLASS])} | {END: 0}
     by_ending = F.crc32(F.substring("word", -3, 3)) % ENDINGS
     class_of = F.when(F.col("word").isin([bytearray(w) for w in own]), -1).otherwise(by_ending)

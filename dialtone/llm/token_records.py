@@ -21,9 +21,11 @@ runs again after a lost executor leaves no broken or double records.
 
 from __future__ import annotations
 
+import os
 import struct
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,7 +37,7 @@ from pyspark.sql import functions as F
 
 LENGTH, CHECK, HEAD = struct.Struct("<Q"), struct.Struct("<I"), struct.Struct("<BqB")
 INDEX = "doc_id long, shard int, file string, at long, size long, n_tokens long"
-WORDS_KEPT = 600_000
+WORDS_KEPT = 1_500_000
 
 
 def masked_checksum(data: bytes) -> int:
@@ -79,6 +81,7 @@ class WordIds(dict):
     """
 
     def __init__(self, tokenizer_json: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already keeps every core busy
         from tokenizers import Tokenizer
 
         super().__init__()
@@ -93,8 +96,8 @@ class WordIds(dict):
                 self.clear()
                 new = list({w for ws in split for w in ws})
             found = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-            kind = f"<u{self.width}"
-            self.update((w, np.array(e.ids, kind).tobytes()) for w, e in zip(new, found, strict=True))
+            kind = "H" if self.width == 2 else "I"
+            self.update(zip(new, [array(kind, e.ids).tobytes() for e in found], strict=True))
         return [b"".join(map(self.__getitem__, ws)) for ws in split]
 
 
