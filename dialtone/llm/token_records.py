@@ -21,6 +21,7 @@ runs again after a lost executor leaves no broken or double records.
 
 from __future__ import annotations
 
+import json
 import os
 import struct
 import uuid
@@ -86,10 +87,12 @@ class WordIds(dict):
 
         super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        # where A and a have the same ids anyway, they share an entry; special tokens in a text keep their case
+        self.fold = '"Lowercase"' in json.dumps(json.loads(tokenizer_json).get("normalizer"))
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
-        split = [t.split() for t in texts]
+        split = [(t.lower() if self.fold and b"<" not in t else t).split() for t in texts]
         new = list({w for ws in split for w in ws if w not in self})
         if new:
             if len(self) + len(new) > WORDS_KEPT:
