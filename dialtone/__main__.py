@@ -1,6 +1,6 @@
 """Command line: run one job with its writes.
 
-    python -m dialtone sync --tables DIR --out DIR [--dry-run] [--all-feeds]
+    python -m dialtone sync --tables DIR --out DIR [--as-of TIME] [--days N] [--dry-run] [--all-feeds]
     python -m dialtone sync --tables DIR --out DIR --table DB.NAME     (bucketed catalog tables)
     python -m dialtone crawl --feed category|local|tollfree|global|legacy --tables DIR --out DIR
     python -m dialtone seeds|region-index|state-codes --tables DIR --out DIR
@@ -15,10 +15,12 @@ from __future__ import annotations
 import argparse
 import json
 import os
+from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
 from .plans import runs
+from .session import as_of_timestamp
 
 
 def main(argv: list[str] | None = None) -> dict:
@@ -30,7 +32,10 @@ def main(argv: list[str] | None = None) -> dict:
     parser.add_argument("--dry-run", action="store_true")
     parser.add_argument("--all-feeds", action="store_true")
     parser.add_argument("--table", help="keep catalog versions as bucketed tables with this name")
+    parser.add_argument("--as-of", help="time of the run, 'YYYY-MM-DD HH:MM:SS' in UTC; now if left out")
+    parser.add_argument("--days", type=int, default=5, help="how many days of listings a sync looks back")
     args = parser.parse_args(argv)
+    as_of = as_of_timestamp(args.as_of) if args.as_of else datetime.now(timezone.utc)
     spark = (
         SparkSession.builder.appName(f"dialtone-{args.command}")
         .config("spark.ui.enabled", "false")
@@ -38,17 +43,17 @@ def main(argv: list[str] | None = None) -> dict:
         .getOrCreate()
     )
     if args.command == "sync" and args.table:
-        result = runs.run_bucketed_catalog_sync(spark, args.tables, args.table, all_feeds=args.all_feeds)
+        result = runs.run_bucketed_catalog_sync(spark, args.tables, args.table, as_of=as_of, days=args.days, all_feeds=args.all_feeds)
     elif args.command == "sync":
         result = runs.run_catalog_sync(spark, args.tables, os.path.join(args.out, "catalog"),
-                                       dry_run=args.dry_run, all_feeds=args.all_feeds)
+                                       as_of=as_of, days=args.days, dry_run=args.dry_run, all_feeds=args.all_feeds)
     elif args.command == "crawl":
         if args.feed == "category":
-            result = runs.run_category_crawl(spark, args.tables, args.out)
+            result = runs.run_category_crawl(spark, args.tables, args.out, as_of)
         else:
-            result = runs.run_search_crawl(spark, args.tables, args.out, args.feed)
+            result = runs.run_search_crawl(spark, args.tables, args.out, args.feed, as_of)
     elif args.command == "seeds":
-        result = runs.run_seed_refresh(spark, args.tables, args.out)
+        result = runs.run_seed_refresh(spark, args.tables, args.out, as_of)
     elif args.command == "region-index":
         result = runs.run_region_index_refresh(spark, args.tables, args.out)
     elif args.command == "state-codes":

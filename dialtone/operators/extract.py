@@ -25,7 +25,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from ..functions.phones import format_ten, national_digits
+from ..functions.phones import canonical_phone, format_ten, national_digits
 from ..functions.prices import CATEGORY_PRICE, RESERVED_WORDS
 from ..functions.text import digits, strip
 from .pagescan import scan_page
@@ -103,14 +103,29 @@ def page_parts(pages: DataFrame, parts: list[str], carry: list[str] | None = Non
                     elif p == "search":
                         cols["results"].append(None if v is None else [{"number": a, "price": b} for a, b in v])
                     elif p == "links":
-                        cols["links"].append(
-                            None if v is None else [{"pos": a, "state": b, "code": c, "url": d} for a, b, c, d in v]
-                        )
+                        cols["links"].append(None if v is None else [{"pos": i, "url": u} for i, u in enumerate(v)])
                     else:
                         cols[p].append(v)
             yield pd.DataFrame(cols, columns=names)
 
-    return src.mapInPandas(run, schema)
+    parsed = src.mapInPandas(run, schema)
+    for c in [c for c in ("cards", "blocks", "generic", "tier_rows") if c in names]:
+        parsed = parsed.withColumn(c, F.array_distinct(F.transform(
+            c, lambda r: F.struct(canonical_phone(r["phone"]).alias("phone"), r["price"].alias("price")))))
+    return parsed.withColumn("links", category_targets(F.col("links"))) if "links" in names else parsed
+
+
+def category_targets(links: Column) -> Column:
+    """The links to /categories/<state>/<area code>, with state and code read from their paths."""
+    def parsed(link: Column) -> Column:
+        path = F.regexp_extract(link["url"], "^(?:[A-Za-z][A-Za-z0-9+.-]*:)?(?://[^/?#]*)?([^?#]*)", 1)
+        steps = F.filter(F.split(path, "/"), lambda x: x != "")
+        state = F.get(steps, F.lit(1))
+        decoded = F.coalesce(F.try_url_decode(F.replace(state, F.lit("+"), F.lit("%2B"))), state)
+        return F.struct(link["pos"].alias("pos"), F.when(F.get(steps, F.lit(0)) == "categories", decoded).alias("state"),
+                        F.get(steps, F.lit(2)).alias("code"), link["url"].alias("url"))
+
+    return F.filter(F.transform(links, parsed), lambda x: x["state"].isNotNull() & x["code"].rlike("^[0-9]+$"))
 
 
 def _explode(df: DataFrame, array_col: str, keep: list[str], fields: list[str]) -> DataFrame:

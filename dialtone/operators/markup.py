@@ -124,6 +124,11 @@ class _Builder(HTMLParser):
         kind = RAW if parent.tag in RAW_TEXT else TEXT
         parent.children.append(Text(data, kind, parent))
 
+    def parse_marked_section(self, i, report=1):
+        """A `<![...` section of an unknown kind is skipped like a comment, up to its first `>`."""
+        end = self.rawdata.find(">", i)
+        return end + 1 if end >= 0 else -1
+
     def handle_comment(self, data):
         parent = self.stack[-1]
         parent.children.append(Text(data, COMMENT, parent))
@@ -185,12 +190,8 @@ class Doc:
 
 def parse(html: str) -> Doc:
     b = _Builder()
-    try:
-        b.feed(html)
-        b.close()
-    except Exception:
-        # keep whatever was built before the markup became unreadable
-        pass
+    b.feed(html)
+    b.close()
     return Doc(b.root)
 
 

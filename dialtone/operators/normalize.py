@@ -171,7 +171,7 @@ def source_fields(df: DataFrame, decode_state: bool = False) -> DataFrame:
         state_url = form_decode(F.replace(state_url, F.lit("+"), F.lit("%2B")))
     return parts.select(
         "*",
-        F.when(search, F.lit(SEARCH_SOURCE)).otherwise(first_nonempty(F.col("source"), F.lit(CATEGORY_SOURCE))).alias("r_source"),
+        F.when(search, F.lit(SEARCH_SOURCE)).otherwise(F.coalesce("source", F.lit(CATEGORY_SOURCE))).alias("r_source"),
         F.when(search, s_type).otherwise(first_nonempty(F.col("type"), F.lit("local"))).alias("r_type"),
         F.when(search, F.coalesce(F.col("_u_country"), blank_to_null(F.col("country")), F.lit("USA")))
         .otherwise(first_nonempty(F.col("country"), F.lit("USA"))).alias("r_country"),

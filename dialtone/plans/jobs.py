@@ -18,7 +18,7 @@ from ..operators import merge as M
 from ..operators import normalize as N
 from ..operators import reports as R
 from ..operators import sequences as SQ
-from ..session import as_of_timestamp, configure, materialized, spread_small
+from ..session import as_of_timestamp, configure, materialized
 from ..sources import scans as S
 from ..sources import sinks as SK
 from ..sources import snapshots as SN
@@ -29,17 +29,9 @@ from . import sync as Y
 AS_OF = as_of_timestamp(AS_OF_DEFAULT)
 
 
-def _t(spark: SparkSession, base: str, name: str, spread: bool | None = None) -> DataFrame:
-    """Read a stored table; `spread` small inputs over all cores before heavy per-row work.
-
-    Pages are spread by default (most page jobs start by parsing HTML);
-    listing rows only where a job parses every row before any reduction.
-    """
+def _t(spark: SparkSession, base: str, name: str) -> DataFrame:
     configure(spark)
-    df = read_table(spark, base, name)
-    if spread if spread is not None else name == "page_snapshots":
-        return spread_small(df)
-    return df
+    return read_table(spark, base, name)
 
 
 # ---- scans -----------------------------------------------------------------
@@ -78,7 +70,7 @@ def canonicalize_phones(spark: SparkSession, base: str) -> DataFrame:
 
 def filter_available(spark: SparkSession, base: str) -> DataFrame:
     """Listing rows really for sale: ten digits and a dollar price not reserved or sold."""
-    return N.filter_available(_t(spark, base, "number_listings", spread=True))
+    return N.filter_available(_t(spark, base, "number_listings"))
 
 
 def parse_prices(spark: SparkSession, base: str) -> DataFrame:
@@ -98,7 +90,7 @@ def split_global_phones(spark: SparkSession, base: str) -> DataFrame:
 
 def resolve_source_fields(spark: SparkSession, base: str) -> DataFrame:
     """Per listing row: source, type, country, raw state and area-code hint."""
-    return N.resolve_source_fields(_t(spark, base, "number_listings", spread=True))
+    return N.resolve_source_fields(_t(spark, base, "number_listings"))
 
 
 def infer_state_from_url(spark: SparkSession, base: str) -> DataFrame:
@@ -113,7 +105,7 @@ def resolve_event_time(spark: SparkSession, base: str) -> DataFrame:
 
 def normalize_listings(spark: SparkSession, base: str) -> DataFrame:
     """Raw listing rows as catalog rows (rows without a full key are dropped)."""
-    listings = _t(spark, base, "number_listings", spread=True)
+    listings = _t(spark, base, "number_listings")
     return N.normalize_listings(listings, _t(spark, base, "state_dim"), AS_OF)
 
 

@@ -21,7 +21,7 @@ from ..operators import frontier as FR
 from ..operators import merge as M
 from ..operators import normalize as N
 from ..operators import reports as R
-from ..session import as_of_timestamp, configure, materialized, spread_small
+from ..session import as_of_timestamp, configure, materialized
 from ..sources import sinks as SK
 from ..sources import snapshots as SN
 from ..sources.tables import CATALOG, read_table
@@ -32,8 +32,7 @@ AS_OF = as_of_timestamp(AS_OF_DEFAULT)
 
 
 def _read(spark: SparkSession, tables: str, name: str) -> DataFrame:
-    df = read_table(spark, tables, name)
-    return spread_small(df) if name in ("page_snapshots", "number_listings") else df
+    return read_table(spark, tables, name)
 
 
 def _write(outputs: dict[str, DataFrame], root: str) -> dict[str, str]:

@@ -73,22 +73,6 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex}")
 
 
-def spread_small(df: DataFrame) -> DataFrame:
-    """Give CPU-heavy per-row work at least one task per core.
-
-    Meant for a table as read (a file scan, whose partition count is known
-    without running anything).  A large input already arrives in many splits
-    and is returned unchanged; a small one (a single Parquet file of one or
-    two row groups) would leave the work to one or two tasks, so it is spread
-    round-robin over the cores.  Filters and column selection still reach the
-    scan below the repartition.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def materialized(df: DataFrame) -> DataFrame:
     """`df` written once to the shared checkpoint folder and read back.
 

@@ -18,7 +18,7 @@ p AS (
 ),
 fields AS (
   SELECT *,
-         CASE WHEN is_search THEN 'tn_search' ELSE coalesce(nullif(source, ''), 'cat_market') END AS r_source,
+         CASE WHEN is_search THEN 'tn_search' ELSE coalesce(source, 'cat_market') END AS r_source,
          CASE WHEN is_search THEN lower(coalesce(url_type, nullif(type, ''), 'local'))
               ELSE coalesce(nullif(type, ''), 'local') END AS r_type,
          CASE WHEN is_search THEN coalesce(url_country, nullif(country, ''), 'USA')

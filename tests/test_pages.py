@@ -6,7 +6,8 @@ import pytest
 
 from dialtone.operators import extract as X
 from dialtone.operators.markup import parse
-from dialtone.operators.pagescan import category_links, has_next, next_url, search_rows
+from dialtone.operators.extract import extract_category_links
+from dialtone.operators.pagescan import has_next, next_url, search_rows
 from dialtone.sources.tables import PAGES
 
 CARDS = """<html><body>
@@ -88,11 +89,12 @@ def test_next_url(html, url, want):
     assert next_url(parse(html), url) == want
 
 
-def test_category_links():
+def test_category_links(spark):
     html = """<aside><a href="/categories/New%20York/212">NY</a><a href="/categories/Texas/abc">x</a></aside>
     <div class="sidebar"><aside><a href="https://c.example/categories/Ohio/216?x=1">OH</a></aside></div>
     <a href="/categories/Utah/801">ignored when the sidebar gives links</a>"""
-    got = category_links(parse(html), "https://c.example/")
+    page = spark.createDataFrame([(1, "cat_market", "https://c.example/", html)], "snap_id long, source string, url string, html string")
+    got = sorted(tuple(r)[1:] for r in extract_category_links(page).collect())
     assert got == [
         (0, "New York", "212", "https://c.example/categories/New%20York/212"),
         (2, "Ohio", "216", "https://c.example/categories/Ohio/216?x=1"),
@@ -120,3 +122,11 @@ def test_strip_promo_sections(spark):
     assert "305-200-0001 $40" in row.remaining_text
     (listing,) = X.extract_listings(df).collect()
     assert (listing.phone, listing.price, listing.tier) == ("(305) 200-0001", "$40", 2)
+
+
+def test_unusual_markup_never_ends_a_page():
+    rows = "<div>305-555-0101 $1</div>{}<div>305-555-0102 $2</div>"
+    for odd in ("<![x[ y ]]>", "<![CDATA[ x ]]>", "<!x>", "<!>", "<!-->", "<?php x ?>", "<", "< 5", "</>", "<![if IE]>x<![endif]>", "<!DOCTYPE [<!x>]>"):
+        doc = parse(rows.format(odd))
+        text = doc.text(doc.root)
+        assert "305-555-0101" in text and "305-555-0102" in text, odd

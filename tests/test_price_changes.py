@@ -1,10 +1,12 @@
 """Price-change events against a brute-force walk, with tiny seq buckets and split batches."""
 
+import tempfile
+
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from dialtone.operators.sequences import price_change_rows, price_runs
-from dialtone.streaming.ingest import LAST_PRICE, next_last_price
+from dialtone.operators.sequences import price_runs, price_steps
+from dialtone.streaming.ingest import PriceChanges, price_change_events
 
 PRICES = st.sampled_from(["$1", "$2", None, ""])
 OBS = st.lists(st.tuples(st.sampled_from(["a", "b", "hot"]), PRICES), min_size=1, max_size=30)
@@ -19,20 +21,26 @@ def brute_force(rows):
     return out
 
 
-@settings(max_examples=20, deadline=None)
-@given(OBS, st.integers(min_value=1, max_value=4), st.integers(min_value=0, max_value=30))
-def test_events_equal_brute_force(spark, rows, bucket, cut):
+@settings(max_examples=15, deadline=None)
+@given(OBS, st.integers(min_value=1, max_value=4))
+def test_changes_equal_brute_force(spark, rows, bucket):
+    data = [(i, p, pr, None, True) for i, (p, pr) in enumerate(rows)]
+    obs = spark.createDataFrame(data, "seq long, phone string, price string, crawled_at timestamp, fresh boolean")
+    assert {tuple(r)[:4] for r in price_steps(obs, bucket).where("changed").collect()} == brute_force(rows)
+
+
+@settings(max_examples=6, deadline=None)
+@given(OBS, st.randoms(use_true_random=False))
+def test_any_order_of_arrival_gives_the_same_events(spark, rows, rng):
     data = [(i, p, pr, None) for i, (p, pr) in enumerate(rows)]
-    schema = "seq long, phone string, price string, crawled_at timestamp"
-    first = spark.createDataFrame(data[:cut], schema)
-    second = spark.createDataFrame(data[cut:], schema)
-    last = spark.createDataFrame([], LAST_PRICE)
-    got = {tuple(r)[:4] for r in price_change_rows(first, last, bucket).collect()}
-    last = next_last_price(first, last)
-    # the second batch repeats an earlier row, which must change nothing
-    second = second.unionByName(first.limit(1))
-    got |= {tuple(r)[:4] for r in price_change_rows(second, last, bucket).collect()}
-    assert got == brute_force(rows)
+    data.append(data[0])  # delivered twice
+    rng.shuffle(data)
+    root = tempfile.mkdtemp(prefix="dialtone-changes-")
+    for batch in range(3):
+        part = spark.createDataFrame(data[batch::3], "seq long, phone string, price string, crawled_at timestamp")
+        PriceChanges(root)(part, batch)
+    PriceChanges(root)(part, 2)  # a batch that is repeated changes nothing
+    assert sorted(map(repr, (tuple(r)[:4] for r in price_change_events(spark, root).collect()))) == sorted(map(repr, brute_force(rows)))
 
 
 def brute_force_runs(rows):
