@@ -189,10 +189,14 @@ def run_seed_refresh(spark: SparkSession, tables: str, out_root: str, as_of: dat
 
     The new snapshot's body is `{"combinations": [...], "timestamp", "total_count"}`,
     built by one aggregation over the chosen seeds (bounded by the area codes
-    of the numbering plan).
+    of the numbering plan).  Snapshots that earlier runs stored under
+    `out_root` count as well, so seeds are reused while they are fresh.
     """
     configure(spark)
-    seeds = SN.seed_refresh(read_table(spark, tables, "lookup_snapshots"), as_of)
+    snaps, stored = read_table(spark, tables, "lookup_snapshots"), f"{out_root.rstrip('/')}/seed_snapshots"
+    if SK.latest_version(spark, stored):
+        snaps = snaps.unionByName(spark.read.parquet(stored).select(*snaps.columns))
+    seeds = SN.seed_refresh(snaps, as_of)
     from_payload = seeds.where(F.col("origin") == "payload")
     body = from_payload.agg(
         F.to_json(F.struct(
@@ -202,8 +206,9 @@ def run_seed_refresh(spark: SparkSession, tables: str, out_root: str, as_of: dat
         )).alias("body"),
         F.count(F.lit(1)).alias("n"),
     ).where(F.col("n") > 0)
-    snapshot = body.select(
-        F.lit(None).cast("bigint").alias("snapshot_id"), F.lit("npa_list").alias("dataset"),
+    last = snaps.agg(F.coalesce(F.max("snapshot_id"), F.lit(0)).alias("last"))
+    snapshot = body.join(F.broadcast(last)).select(
+        (F.col("last") + 1).alias("snapshot_id"), F.lit("npa_list").alias("dataset"),
         F.lit(as_of).alias("taken_at"), "body",
     )
     return _write({"seeds": seeds, "seed_snapshots": snapshot}, out_root)

@@ -105,3 +105,17 @@ def test_command_line_dry_run(spark, base):
     result = main(["sync", "--tables", base, "--out", out, "--dry-run"])
     assert result["path"] is None and result["rows_read"] >= result["rows_valid"] >= result["rows_deduplicated"]
     assert result["inserted"] + result["updated"] + result["skipped"] == result["rows_deduplicated"]
+
+
+def test_refreshed_seeds_are_reused(spark, base, tmp_path):
+    """Without a stored seed list the first run takes a payload; the second one finds what the first stored."""
+    tables, out = str(tmp_path / "tables"), str(tmp_path / "out")
+    snaps = spark.read.parquet(f"{base}/lookup_snapshots.parquet")
+    snaps.where("dataset <> 'npa_list'").write.parquet(f"{tables}/lookup_snapshots.parquet")
+    first = runs.run_seed_refresh(spark, tables, out)
+    second = runs.run_seed_refresh(spark, tables, out)
+    seeds = [spark.read.parquet(run["seeds"]) for run in (first, second)]
+    assert {r.origin for r in seeds[0].select("origin").distinct().collect()} == {"payload"}
+    assert "payload" not in {r.origin for r in seeds[1].select("origin").distinct().collect()}
+    assert sorted(map(tuple, seeds[0].select("state", "npa").collect())) == sorted(map(tuple, seeds[1].select("state", "npa").collect()))
+    assert spark.read.parquet(first["seed_snapshots"]).first().snapshot_id == snaps.where("dataset <> 'npa_list'").agg({"snapshot_id": "max"}).first()[0] + 1
