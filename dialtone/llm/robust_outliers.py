@@ -26,7 +26,7 @@ CORE_SCALE = 1.49  # makes the core's covariance that of a whole normal sample i
 CUT_OFF = 23.5  # chi-square with four degrees of freedom, 1 in 10,000
 STEPS = 3
 FEATURES = ["f_length", "f_symbols", "f_lines", "f_repeats"]
-FLOORS = [0.08, 0.1, 0.1, 0.1]  # differences up to this scale count as noise in any group
+FLOORS = [0.08, 0.1, 0.13, 0.1]  # differences up to this scale count as noise in any group
 PRIOR_WORDS = 50
 
 
