@@ -37,11 +37,6 @@ def id_bucket(doc_id: Column, buckets: int) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % buckets, F.lit(0))
 
 
-def broadcast_if_small(df: DataFrame, rows: int = 100_000) -> DataFrame:
-    """`df` marked for broadcast if it has no more than `rows` rows, else as it is; for tables that are cheap to count."""
-    return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
-
-
 def kept_rows(judged: DataFrame, flag: str) -> DataFrame:
     """The columns of the struct `row` where `flag` is true.
 
