@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.states import small_side
 from ..session import materialized
 from .common import words
 
@@ -146,7 +147,7 @@ def plan(docs: DataFrame, levels: int = SHARD_LEVELS) -> DataFrame:
         partly, ["g_source", "block"], "left")
 
     every = keyed(docs.withColumn("size", F.size(words(F.col("text"))).cast("long")))
-    every = every.join(F.broadcast(sources.select("g_source", "source_size", "target", "n_blocks")), "g_source")
+    every = every.join(small_side(sources.select("g_source", "source_size", "target", "n_blocks")), "g_source")
     every = every.withColumn("block", block).join(materialized(chosen), ["g_source", "block"], "left")
     # in a block that is taken partly, the last copy holds the chosen documents alone
     left_out = F.col("taken").isNotNull() & ~F.array_contains("taken", F.col("g_doc"))
