@@ -38,6 +38,7 @@ LINKS = ArrayType(
         StructField("state", StringType()),
         StructField("code", StringType()),
         StructField("url", StringType()),
+        StructField("beside", BooleanType()),
     ])
 )
 PART_FIELDS: dict[str, list[StructField]] = {
@@ -103,7 +104,7 @@ def page_parts(pages: DataFrame, parts: list[str], carry: list[str] | None = Non
                     elif p == "search":
                         cols["results"].append(None if v is None else [{"number": a, "price": b} for a, b in v])
                     elif p == "links":
-                        cols["links"].append(None if v is None else [{"pos": i, "url": u} for i, u in enumerate(v)])
+                        cols["links"].append(None if v is None else [{"pos": i, "url": u, "beside": v[0]} for i, u in enumerate(v[1])])
                     else:
                         cols[p].append(v)
             yield pd.DataFrame(cols, columns=names)
@@ -123,7 +124,7 @@ def category_targets(links: Column) -> Column:
         state = F.get(steps, F.lit(1))
         decoded = F.coalesce(F.try_url_decode(F.replace(state, F.lit("+"), F.lit("%2B"))), state)
         return F.struct(link["pos"].alias("pos"), F.when(F.get(steps, F.lit(0)) == "categories", decoded).alias("state"),
-                        F.get(steps, F.lit(2)).alias("code"), link["url"].alias("url"))
+                        F.get(steps, F.lit(2)).alias("code"), link["url"].alias("url"), link["beside"].alias("beside"))
 
     return F.filter(F.transform(links, parsed), lambda x: x["state"].isNotNull() & x["code"].rlike("^[0-9]+$"))
 

@@ -192,8 +192,9 @@ def resolve_source_fields(listings: DataFrame) -> DataFrame:
     )
 
 
-def normalize_listings(listings: DataFrame, states: DataFrame, as_of: datetime, decode_state: bool = False) -> DataFrame:
-    """Raw listing rows to the catalog's row shape (plus `seq`).
+def normalize_listings(listings: DataFrame, states: DataFrame, as_of: datetime, decode_state: bool = False,
+                       keep: list[str] | None = None) -> DataFrame:
+    """Raw listing rows to the catalog's row shape (plus `seq` and the raw columns named in `keep`).
 
     Rows without a phone, area code or local number are dropped.  For global
     search rows the international split replaces the North American one where
@@ -232,6 +233,7 @@ def normalize_listings(listings: DataFrame, states: DataFrame, as_of: datetime,
         F.col("r_source").alias("source"),
         first_nonempty(F.col("r_type"), F.lit("local")).alias("type"),
         event_time(as_of).alias("updated_at"),
+        *(keep or []),
     )
 
 

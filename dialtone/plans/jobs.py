@@ -299,31 +299,23 @@ def legacy_search_crawl(spark: SparkSession, base: str) -> DataFrame:
 
 # ---- page chains ---------------------------------------------------------------------
 
-def _archived_edges(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
-    """Next-page edges of the archived category pages, and those pages.
-
-    The archive keeps the newest fetch per page address; only the small
-    (url, fetched_at, snap_id) projection is aggregated, then the chosen
-    fetches are read back with their HTML and parsed.
-    """
-    snaps = C.archived_category_pages(_t(spark, base, "page_snapshots"))
-    edges = X.extract_next_links(snaps)
-    return edges, snaps
-
-
 def walk_page_chains(spark: SparkSession, base: str) -> DataFrame:
     """Each category start page's chain of next pages, numbered from 1."""
-    edges, _ = _archived_edges(spark, base)
+    edges = X.extract_next_links(C.archived_category_pages(_t(spark, base, "page_snapshots")))
     return FR.walk_page_chains(edges.select("url", "next_url"))
 
 
 def distinct_listings(spark: SparkSession, base: str) -> DataFrame:
-    """The distinct (phone, price) listings over each category chain."""
-    edges, snaps = _archived_edges(spark, base)
-    chains = FR.walk_page_chains(edges.select("url", "next_url"))
-    per_page = X.listings_per_page(snaps, carry=["url"]).select("url", F.explode("rows").alias("r"))
-    j = chains.join(per_page, "url")
-    return j.select("start_url", F.col("r.phone").alias("phone"), F.col("r.price").alias("price")).distinct()
+    """The distinct (phone, price) listings over each category chain.
+
+    One parse of each archived page gives both its next link and its listings.
+    """
+    snaps = C.archived_category_pages(_t(spark, base, "page_snapshots"))
+    parsed = X.page_parts(snaps, ["next_url", "listing"], carry=["url"])
+    pages = materialized(parsed.select("url", "next_url", X.available_rows(F.col("tier_rows")).alias("rows")))
+    chains = FR.walk_page_chains(pages.select("url", "next_url"))
+    listed = chains.join(pages.select("url", F.explode("rows").alias("r")), "url")
+    return listed.select("start_url", "r.phone", "r.price").distinct()
 
 
 # ---- frontier --------------------------------------------------------------------------
@@ -360,8 +352,7 @@ def frontier_coverage(spark: SparkSession, base: str) -> DataFrame:
     return C.frontier_coverage(frontier, _t(spark, base, "page_snapshots"), _t(spark, base, "crawl_log"))
 
 
-def _search_yield(spark: SparkSession, base: str) -> DataFrame:
-    pages = _t(spark, base, "page_snapshots")
+def _search_yield(pages: DataFrame) -> DataFrame:
     tn = pages.where((F.col("source") == "tn_search") & F.col("url").isNotNull() & (F.col("url") != ""))
     parsed = X.page_parts(tn, ["search"], carry=["url", "page_no", "fetched_at"])
     return parsed.select("snap_id", "url", "page_no", "fetched_at",
@@ -370,13 +361,12 @@ def _search_yield(spark: SparkSession, base: str) -> DataFrame:
 
 def apply_listing_budget(spark: SparkSession, base: str) -> DataFrame:
     """Local search pages kept per seed until the result budget is reached."""
-    per_page = _search_yield(spark, base).where(F.col("url").contains("type=local"))
-    return FR.apply_listing_budget(per_page, 30)
+    return FR.apply_listing_budget(_search_yield(C.local_pages(_t(spark, base, "page_snapshots"))), 30)
 
 
 def summarize_seed_yield(spark: SparkSession, base: str) -> DataFrame:
     """Per search seed: pages fetched, results and empty pages."""
-    return R.summarize_seed_yield(_search_yield(spark, base))
+    return R.summarize_seed_yield(_search_yield(_t(spark, base, "page_snapshots")))
 
 
 def cap_pages_per_seed(spark: SparkSession, base: str) -> DataFrame:
@@ -428,7 +418,7 @@ def _links(spark: SparkSession, base: str) -> DataFrame:
     parsed = X.category_links_per_page(_t(spark, base, "page_snapshots"), carry=["url", "fetched_at"])
     return parsed.select(
         "snap_id", F.col("url").alias("page_url"), "fetched_at", F.explode("links").alias("l")
-    ).select("snap_id", "page_url", "fetched_at", "l.pos", "l.state", "l.code", "l.url")
+    ).select("snap_id", "page_url", "fetched_at", "l.pos", "l.state", "l.code", "l.url", "l.beside")
 
 
 def build_region_index(spark: SparkSession, base: str) -> DataFrame:
@@ -447,9 +437,13 @@ def summarize_index(spark: SparkSession, base: str) -> DataFrame:
 
 
 def region_index_refresh(spark: SparkSession, base: str) -> DataFrame:
-    """The region index rebuilt from the newest page with category links."""
+    """The region index rebuilt from the newest index page.
+
+    Index pages link to categories from a side column; only when no page does
+    is every page with category links one.
+    """
     links = materialized(_links(spark, base))
-    newest = links.agg(F.max_by("snap_id", F.struct("fetched_at", "snap_id")).alias("snap_id")).where(
+    newest = links.agg(F.max_by("snap_id", F.struct("beside", "fetched_at", "snap_id")).alias("snap_id")).where(
         F.col("snap_id").isNotNull()
     )
     return R.build_region_index(links.join(F.broadcast(newest), "snap_id", "left_semi"))

@@ -227,8 +227,8 @@ def run_region_index_refresh(spark: SparkSession, tables: str, out_root: str) ->
     parsed = X.category_links_per_page(pages, carry=["url", "fetched_at"])
     links = materialized(parsed.select(
         "snap_id", F.col("url").alias("page_url"), "fetched_at", F.explode("links").alias("l")
-    ).select("snap_id", "page_url", "fetched_at", "l.pos", "l.state", "l.code", "l.url"))
-    newest = links.agg(F.max_by(F.struct("snap_id", "fetched_at"), F.struct("fetched_at", "snap_id")).alias("n"))
+    ).select("snap_id", "page_url", "fetched_at", "l.pos", "l.state", "l.code", "l.url", "l.beside"))
+    newest = links.agg(F.max_by(F.struct("snap_id", "fetched_at"), F.struct("beside", "fetched_at", "snap_id")).alias("n"))
     newest = newest.select("n.snap_id", "n.fetched_at").where(F.col("snap_id").isNotNull())
     page_links = links.join(F.broadcast(newest.select("snap_id")), "snap_id", "left_semi")
     index = R.build_region_index(page_links)

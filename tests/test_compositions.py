@@ -11,6 +11,8 @@ from datetime import timezone
 
 import pytest
 
+from dialtone.operators.markup import parse
+from dialtone.operators.pagescan import category_links
 from dialtone.plans import jobs
 from dialtone.sources.tables import read_table
 
@@ -164,7 +166,8 @@ def test_region_index_refresh(spark, ctx):
     if not with_links:
         assert got == {}
         return
-    top = max(with_links, key=page_key)["snap_id"]
+    beside = [p for p in with_links if category_links(parse(p["html"]), p["url"])[0]]
+    top = max(beside or with_links, key=page_key)["snap_id"]
     idx = _region_index(_first_links(ctx, only=top))
     assert got == {s: (v, len(v)) for s, v in idx.items()}
 
