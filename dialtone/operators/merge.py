@@ -43,9 +43,11 @@ def first_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataFr
 def latest_per_number(rows: DataFrame) -> DataFrame:
     """One row per (area_code, local_number): greatest updated_at, then lower seq.
 
-    A null `seq` (rows of the legacy feed) sorts after every number.
+    A null `seq` (rows of the legacy feed) sorts after every number; between
+    such rows the smaller URL and then the smaller price text win.
     """
-    return first_per_key(rows, CATALOG_KEY, [F.col("updated_at").desc(), F.col("seq").asc_nulls_last()])
+    order = [F.col("updated_at").desc(), F.col("seq").asc_nulls_last(), F.col("source_url").asc(), F.col("price_str").asc()]
+    return first_per_key(rows, CATALOG_KEY, order)
 
 
 def lookup_existing(catalog: DataFrame, batch: DataFrame) -> DataFrame:
