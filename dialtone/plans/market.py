@@ -18,10 +18,11 @@ from .. import AS_OF_DEFAULT
 from ..functions.phones import format_ten, national_digits
 from ..functions.prices import is_available_price, parse_price
 from ..functions.text import strip
+from ..operators import appraisal as A
 from ..operators import extract as X
 from ..operators import merge as M
 from ..operators import normalize as N
-from ..session import as_of_timestamp, configure
+from ..session import as_of_timestamp, configure, materialized
 from ..sources import scans as S
 from ..sources.sinks import CATALOG_EXPORT, width_check
 from ..sources.tables import read_table
@@ -207,3 +208,9 @@ def upsert_catalog_table(spark: SparkSession, folder: str) -> DataFrame:
     catalog = _table(spark, folder, "phone_catalog")
     batch = Y.sync_stages(_table(spark, folder, "number_listings"), catalog, _table(spark, folder, "state_dim"), AS_OF).deduplicated
     return upserted_table(catalog, batch, AS_OF)[0].select(*CATALOG_EXPORT, "created_at")
+
+
+def appraise_numbers(spark: SparkSession, folder: str) -> DataFrame:
+    """What each catalog number is worth by the prices of others, and its price relative to that."""
+    catalog = _table(spark, folder, "phone_catalog")
+    return A.appraise(catalog, materialized(A.learn(catalog)))

@@ -7,6 +7,7 @@ joins of the deduplicated batch with the catalog on that key.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -50,14 +51,15 @@ class SyncCounts:
         return {k: int(v or 0) for k, v in out.items()}
 
 
-def _stages_from(read: DataFrame, catalog: DataFrame, states: DataFrame, as_of: datetime,
-                 counts: SyncCounts | None) -> SyncStages:
+def stages_from(read: DataFrame, catalog: DataFrame, states: DataFrame, as_of: datetime, counts: SyncCounts | None,
+                pick: Callable[[DataFrame], DataFrame] = latest_per_number, keep: list[str] | None = None) -> SyncStages:
+    """The sync over the raw listings `read`; `pick` takes one row per key, and may use the raw columns in `keep`."""
     if counts is not None:
         read = read.observe(counts.read, F.count(F.lit(1)).alias("rows_read"))
-    valid = normalize_listings(read, states, as_of)
+    valid = normalize_listings(read, states, as_of, keep=keep)
     if counts is not None:
         valid = valid.observe(counts.valid, F.count(F.lit(1)).alias("rows_valid"))
-    dedup = latest_per_number(valid)
+    dedup = pick(valid)
     joined = join_with_catalog(dedup, catalog)
     if counts is not None:
         joined = joined.observe(
@@ -73,7 +75,7 @@ def _stages_from(read: DataFrame, catalog: DataFrame, states: DataFrame, as_of:
 def sync_stages(listings: DataFrame, catalog: DataFrame, states: DataFrame, as_of: datetime, days: int = 5,
                 counts: SyncCounts | None = None) -> SyncStages:
     """The sync over raw listings: rows crawled in the `days` before `as_of`."""
-    return _stages_from(scan_recent_listings(listings, as_of, days), catalog, states, as_of, counts)
+    return stages_from(scan_recent_listings(listings, as_of, days), catalog, states, as_of, counts)
 
 
 def all_feed_stages(listings: DataFrame, legacy: DataFrame, catalog: DataFrame, states: DataFrame,
@@ -87,7 +89,7 @@ def all_feed_stages(listings: DataFrame, legacy: DataFrame, catalog: DataFrame,
         ((F.col("feed") == "listing") & in_window("crawled_at", as_of, days))
         | ((F.col("feed") == "legacy") & in_window("created_at", as_of, days))
     )
-    return _stages_from(read, catalog, states, as_of, counts)
+    return stages_from(read, catalog, states, as_of, counts)
 
 
 def next_catalog(stages: SyncStages, as_of: datetime, apply_updates: bool = True) -> DataFrame:
