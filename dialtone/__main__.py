@@ -4,7 +4,8 @@
     python -m dialtone sync --tables DIR --out DIR --table DB.NAME     (bucketed catalog tables)
     python -m dialtone crawl --feed category|local|tollfree|global|legacy --tables DIR --out DIR
     python -m dialtone seeds|region-index|state-codes --tables DIR --out DIR
-    python -m dialtone export-json --tables DIR --out DIR
+    python -m dialtone cycle|appraise|export-json --tables DIR --out DIR
+    python -m dialtone stream --job pages|catalog|prices|attempts --tables DIR --out DIR [--follow]
 
 Uses the active Spark configuration (spark-submit settings, including
 `spark.checkpoint.dir`); prints the written paths and counts as JSON.
@@ -21,11 +22,13 @@ from pyspark.sql import SparkSession
 
 from .plans import runs
 from .session import as_of_timestamp
+from .streaming.jobs import run_stream
 
 
 def main(argv: list[str] | None = None) -> dict:
     parser = argparse.ArgumentParser(prog="dialtone")
-    parser.add_argument("command", choices=["sync", "crawl", "seeds", "region-index", "state-codes", "export-json"])
+    parser.add_argument("command", choices=["sync", "crawl", "seeds", "region-index", "state-codes", "export-json",
+                                            "cycle", "appraise", "stream"])
     parser.add_argument("--tables", required=True, help="folder holding <table>.parquet")
     parser.add_argument("--out", required=True, help="output root for new table versions")
     parser.add_argument("--feed", default="category")
@@ -34,6 +37,8 @@ def main(argv: list[str] | None = None) -> dict:
     parser.add_argument("--table", help="keep catalog versions as bucketed tables with this name")
     parser.add_argument("--as-of", help="time of the run, 'YYYY-MM-DD HH:MM:SS' in UTC; now if left out")
     parser.add_argument("--days", type=int, default=5, help="how many days of listings a sync looks back")
+    parser.add_argument("--job", default="pages", help="which stream to run: pages, catalog, prices or attempts")
+    parser.add_argument("--follow", action="store_true", help="let the stream wait for new files instead of stopping")
     args = parser.parse_args(argv)
     as_of = as_of_timestamp(args.as_of) if args.as_of else datetime.now(timezone.utc)
     spark = (
@@ -52,6 +57,12 @@ def main(argv: list[str] | None = None) -> dict:
             result = runs.run_category_crawl(spark, args.tables, args.out, as_of)
         else:
             result = runs.run_search_crawl(spark, args.tables, args.out, args.feed, as_of)
+    elif args.command == "cycle":
+        result = runs.run_crawl_and_sync(spark, args.tables, args.out, as_of, args.days)
+    elif args.command == "appraise":
+        result = runs.run_appraisal(spark, args.tables, args.out)
+    elif args.command == "stream":
+        result = {"folder": run_stream(spark, args.tables, args.out, args.job, as_of, once=not args.follow)}
     elif args.command == "seeds":
         result = runs.run_seed_refresh(spark, args.tables, args.out, as_of)
     elif args.command == "region-index":

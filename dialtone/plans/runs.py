@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import AS_OF_DEFAULT
+from ..operators import appraisal as A
 from ..operators import extract as X
 from ..operators import frontier as FR
 from ..operators import merge as M
@@ -26,6 +27,7 @@ from ..sources import sinks as SK
 from ..sources import snapshots as SN
 from ..sources.tables import CATALOG, read_table
 from . import crawls as C
+from . import cycles as CY
 from . import sync as Y
 
 AS_OF = as_of_timestamp(AS_OF_DEFAULT)
@@ -279,3 +281,31 @@ def run_publish_catalog(spark: SparkSession, tables: str, catalog_root: str, url
     """Publish the newest catalog to a relational table; rows wider than its columns go to rejects."""
     configure(spark)
     return SK.write_catalog_jdbc(current_catalog(spark, tables, catalog_root), url, table, rejects_root, properties)
+
+
+def run_crawl_and_sync(spark: SparkSession, tables: str, out_root: str, as_of: datetime = AS_OF, days: int = 5) -> dict:
+    """One cycle: write the archive, quarantine and store of all four crawls, then the catalog they lead to.
+
+    Returns the paths and the sync's counts.  The sync reads the stores as
+    written, so no page is parsed for it again.
+    """
+    configure(spark)
+    crawls = CY.all_crawls(_read(spark, tables, "number_listings"), _read(spark, tables, "page_snapshots"))
+    written = _write({f"{feed}_{part}": getattr(out, part) for feed, out in crawls.items()
+                      for part in ("archive", "quarantine", "store")}, out_root)
+    stores = {feed: spark.read.parquet(written[f"{feed}_store"]) for feed in crawls}
+    counts, catalog_root = Y.SyncCounts(), os.path.join(out_root, "catalog")
+    stages = CY.store_sync_stages(stores, current_catalog(spark, tables, catalog_root), read_table(spark, tables, "state_dim"),
+                                  as_of, days, counts)
+    written["catalog"] = SK.write_table_version(Y.next_catalog(stages, as_of), catalog_root)
+    return {**written, **counts.values()}
+
+
+def run_appraisal(spark: SparkSession, tables: str, out_root: str) -> dict:
+    """Learn what numbers cost, and write the model, the appraisals and the error on held-out numbers."""
+    configure(spark)
+    catalog = current_catalog(spark, tables, os.path.join(out_root, "catalog"))
+    model_path = SK.write_table_version(A.learn(catalog), os.path.join(out_root, "price_model"))
+    model = spark.read.parquet(model_path)
+    written = _write({"appraisals": A.appraise(catalog, model)}, out_root)
+    return {"price_model": model_path, **written, **A.held_out_error(catalog, model).first().asDict()}

@@ -1,12 +1,14 @@
 """Daily crawl plans, crawls with their sync, and appraisals, on small made-up tables."""
 
 import math
+import os
+from collections import Counter
 from datetime import datetime, timedelta, timezone
 from decimal import Decimal
 
 from dialtone.operators import appraisal
-from dialtone.plans import cycles
-from dialtone.sources.tables import SCHEMAS
+from dialtone.plans import cycles, runs
+from dialtone.sources.tables import SCHEMAS, read_table
 
 
 def at(month, day, hour=0):
@@ -57,6 +59,22 @@ def test_stores_feed_the_sync(spark):
     assert [(r.area_code, r.local_number, r.price_str, r.source) for r in rows] == [("305", "2000001", "$5", "cat_market")]
 
 
+def test_cycle_writes_the_catalog_that_the_job_returns(spark, data_root, tmp_path):
+    tables = os.path.join(data_root, "sf0.001")
+    written = runs.run_crawl_and_sync(spark, tables, str(tmp_path))
+    got, want = spark.read.parquet(written["catalog"]), cycles.crawl_and_sync(spark, tables)
+    assert got.columns == want.columns
+    assert Counter(map(tuple, got.collect())) == Counter(map(tuple, want.collect()))
+    assert written["rows_deduplicated"] == written["inserted"] + written["updated"] + written["skipped"] > 0
+
+
+def test_appraisals_beat_the_median(spark, data_root, tmp_path):
+    report = runs.run_appraisal(spark, os.path.join(data_root, "sf0.01"), str(tmp_path))
+    print(report)
+    assert report["numbers"] > 0 and report["error"] <= 1.05 * report["median_error"]
+    assert spark.read.parquet(report["appraisals"]).count() == read_table(spark, os.path.join(data_root, "sf0.01"), "phone_catalog").count()
+
+
 def test_appraisals_ignore_held_out_prices(spark):
     kinds = [("local", 100), ("tollfree", 10_000)]
     numbers = [{"catalog_id": i, "country_code": "1", "area_code": "305", "local_number": f"{2000000 + 7 * i}", "country": "USA",
