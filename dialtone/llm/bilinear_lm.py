@@ -37,7 +37,6 @@ CLASSES = 1 + OWN_CLASS + ENDINGS  # class 0 is the end of a text, which also st
 CONTEXT, WIDTH, NOISE = 3, 24, 64
 FREQUENT = 200_000
 FIRST_FIT_DOCS = 300
-STRIDE = 16  # in the distributed fit, one word in so many is a training target, from a place that differs by document
 BLOCK = 4096
 LARGEST = 4.0
 
@@ -57,6 +56,11 @@ def ending(word: bytes) -> int:
     return 1 + OWN_CLASS + zlib.crc32(word[-3:]) % ENDINGS
 
 
+def _add_rows(to: np.ndarray, at: np.ndarray, rows: np.ndarray) -> None:
+    """Add each of `rows` to the row of `to` that `at` names; numpy does this several times faster on flat arrays."""
+    np.add.at(to.reshape(-1), (at[:, None] * WIDTH + np.arange(WIDTH)).reshape(-1), rows.reshape(-1))
+
+
 @dataclass
 class Model:
     """`ahead[k]`: the vector that a class adds when it stands k + 1 words before; `out`, `bias`: the classes' outputs."""
@@ -106,17 +110,14 @@ class Model:
             true = 1 - sigmoid((h * self.out[target]).sum(axis=1) + self.bias[target] - log_noise[target])
             false = -sigmoid(h @ self.out[drawn].T + self.bias[drawn] - log_noise[drawn])
             to_h = true[:, None] * self.out[target] + false @ self.out[drawn]
-            step = rate / len(rows) ** 0.5
-            hot = np.zeros((CLASSES, len(rows)), np.float32)
-            hot[target, np.arange(len(rows))] = true
-            self.out += step * (hot @ h)
-            np.add.at(self.out, drawn, step * (false.T @ h))
-            self.bias += step * hot.sum(axis=1)
+            step = np.float32(rate / len(rows) ** 0.5)
+            _add_rows(self.out, target, step * true[:, None] * h)
+            _add_rows(self.out, drawn, step * (false.T @ h))
+            np.add.at(self.bias, target, step * true)
             np.add.at(self.bias, drawn, step * false.sum(axis=0))
+            to_h *= step
             for k in range(CONTEXT):
-                hot[:] = 0
-                hot[ctx[:, k], np.arange(len(rows))] = 1
-                self.ahead[k] += step * (hot @ to_h)
+                _add_rows(self.ahead[k], ctx[:, k], to_h)
             np.clip(self.out, -LARGEST, LARGEST, out=self.out)
             np.clip(self.ahead, -LARGEST, LARGEST, out=self.ahead)
 
@@ -195,7 +196,7 @@ def _known_words(counts: DataFrame) -> tuple[Words, np.ndarray]:
 
 
 def train(texts: DataFrame, words: Words, held: np.ndarray) -> Model:
-    """Fit the model on all rows of `texts` (doc_id, text)."""
+    """Fit the model on every word of `texts` (doc_id, text)."""
     noise = (held + 1) / (held + 1).sum()
     model = Model.start(held)
     few = texts.orderBy(F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")), "doc_id").limit(FIRST_FIT_DOCS)
@@ -211,10 +212,8 @@ def train(texts: DataFrame, words: Words, held: np.ndarray) -> Model:
         for batch in batches:
             _, classes, first = _class_rows(batch.column("text").to_pylist(), words)
             if len(classes):
-                chosen = slice(zlib.crc32(classes[:64].tobytes()) % STRIDE, None, STRIDE)
-                before = _contexts(classes, first)[chosen]
-                own.fit(before, classes[chosen], noise, 0.2, seed)
-                used += len(before)
+                own.fit(_contexts(classes, first), classes, noise, 0.2, seed)
+                used += len(classes)
             seed += 1
         if used:
             yield pa.record_batch([pa.array(range(len(common)), pa.int32()), pa.array(own.flat().astype(float) * used),

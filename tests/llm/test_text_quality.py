@@ -1,5 +1,6 @@
 import hashlib
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -154,3 +155,17 @@ def test_minimum_cut_equals_brute_force():
 
         best = min(cost([k >> i & 1 for i in range(n)]) for k in range(1 << n))
         assert abs(cost(main_text.minimum_cut(terminal, edges)) - best) < 1e-6
+
+
+def test_language_model_learns_from_every_word(spark):
+    # made-up texts of 15 words, 16 with the end; each place has 12 words of its own, and each word tells the next
+    ids = sorted(range(6000), key=lambda i: (zlib.crc32(str(i).encode()), i))
+    line = lambda i: " ".join(f"w{place}x{(i + place) % 12}" for place in range(15)).encode()
+    # the first fit sees only texts without any of these words
+    texts = [(i, bytearray(b"other text" if n < bilinear_lm.FIRST_FIT_DOCS else line(i))) for n, i in enumerate(ids)]
+    texts = spark.createDataFrame(texts, "doc_id long, text binary").coalesce(1)
+    known, held = bilinear_lm._known_words(bilinear_lm.word_counts(texts))
+    model = bilinear_lm.train(texts, known, held)
+    _, classes, first = bilinear_lm._class_rows([line(i) for i in range(12)], known)
+    p = model.log_probabilities(bilinear_lm._contexts(classes, first), classes).reshape(12, 16).mean(axis=0)
+    assert p[1:-1].min() > -3  # of words after the first
