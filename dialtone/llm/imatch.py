@@ -8,6 +8,10 @@ subsets tell whether texts are all but equal; small ones, which hold only a few
 of a text's terms, still agree when half of it has changed.  So the share of
 subsets in which two texts agree says how alike they are.
 
+Where near copies of one text are a large part of the corpus, their terms are
+too common for the lexicon.  A text with few terms in the lexicon therefore has
+its hashes over all its terms, and is compared with others by all terms.
+
 Term hashes are joined by exclusive or, which gives the same result as hashing
 the sorted terms would: it does not depend on their order.
 """
@@ -25,6 +29,7 @@ LEAST_SHARE, MOST_SHARE = 0.001, 0.1  # of all documents that hold a lexicon ter
 # A subset of level k holds 1 in 2^k lexicon terms.  Most are small, as those tell degrees of likeness apart.
 LEVELS = [1, 2, 3, 4] + 4 * [5] + 6 * [6] + 8 * [7] + 10 * [8]
 ALWAYS = 0  # a term that every text has, so that each keeps a row
+FEW = 0.25  # a text with a smaller share of its terms in the lexicon is hashed over all of them
 
 
 def _terms(text: Column) -> Column:
@@ -41,8 +46,7 @@ def lexicon(docs: DataFrame) -> DataFrame:
     n = docs.count()
     terms = docs.select(F.explode(_terms(F.coalesce("text", F.lit("")))).alias("t")).select(F.xxhash64("t").alias("term"))
     held = terms.groupBy("term").agg(F.count(F.lit(1)).alias("docs"))
-    band = held.where((F.col("docs") >= max(2, LEAST_SHARE * n)) & (F.col("docs") <= max(2, MOST_SHARE * n)))
-    return band.select("term").union(docs.sparkSession.range(1).select(F.lit(ALWAYS).cast("long").alias("term")))
+    return held.where((F.col("docs") >= max(2, LEAST_SHARE * n)) & (F.col("docs") <= max(2, MOST_SHARE * n))).select("term")
 
 
 def _subset_hashes() -> list[Column]:
@@ -55,6 +59,32 @@ def _subset_hashes() -> list[Column]:
     return out
 
 
+def _sides(found: DataFrame, key: list[str]) -> DataFrame:
+    """`own` and `changed`: for either text its hashes over lexicon terms, `some`, over all terms, `every`, and whether it has `few` of the former."""
+    part = lambda side, known, c: F.max(F.when((F.col("side") == side) & (F.col("known") == known), F.col(c)))
+    parts = found.groupBy(*key).agg(*[
+        part(side, known, c).alias(f"{c}{side}{int(known)}") for side in (0, 1) for known in (False, True) for c in ("hashes", "n")],
+        *[F.max(F.when(F.col("side") == side, F.col("whole"))).alias(f"whole{side}") for side in (0, 1)])
+    empty = lambda hashes: F.forall(hashes, lambda x: x == 0)
+    zeros = F.array_repeat(F.lit(0).cast("long"), len(LEVELS))
+
+    for side in (0, 1):
+        parts = parts.withColumn(f"some{side}", F.coalesce(f"hashes{side}1", zeros))
+        parts = parts.withColumn(f"every{side}", F.zip_with(f"some{side}", f"hashes{side}0", lambda a, b: a.bitwiseXOR(b)))
+        n = F.coalesce(f"n{side}1", F.lit(0))
+        parts = parts.withColumn(f"few{side}", (n < FEW * (n + F.col(f"n{side}0"))) | empty(F.col(f"some{side}")))
+        parts = parts.withColumn(f"every{side}", F.when(empty(F.col(f"every{side}")), F.array(f"whole{side}")).otherwise(F.col(f"every{side}")))
+    whole = lambda side: F.struct(*[F.col(f"{c}{side}").alias(c) for c in ("some", "every", "few")])
+    return parts.select(*key, whole(0).alias("own"), whole(1).alias("changed"))
+
+
+def _alike(a: str, b: str) -> Column:
+    """How alike two texts are, by their lexicon terms, or by all terms if either has few of them."""
+    few = F.col(f"{a}.few") | F.col(f"{b}.few")
+    side = lambda c: F.when(few, F.col(f"{c}.every")).otherwise(F.col(f"{c}.some"))
+    return likeness(side(a), side(b))
+
+
 def likeness(a: Column, b: Column) -> Column:
     """Of the subsets in which either text has terms, the share in which they agree; texts without terms must be equal."""
     both = F.arrays_zip(a.alias("a"), b.alias("b"))
@@ -96,8 +126,9 @@ def fingerprints(docs: DataFrame) -> DataFrame:
     ones of the next document, in descending order of doc_id.  Returns doc_id,
     n_chars, edited_sha256, fingerprint, edited_fingerprint, near_edited and
     near_next.  Equal texts have equal fingerprints.  Null texts count as
-    empty; a text without lexicon terms has a hash of the whole text instead,
-    and is like equal texts only.  Rows without doc_id come last in the order,
+    empty.  A text with few lexicon terms has its fingerprint over all its
+    terms, and is compared by all terms; one without terms in any subset has a
+    hash of the whole text instead, and is like equal texts only.  Rows without doc_id come last in the order,
     rows that share one are ordered by their text.
     """
     half = F.expr("length(text) div 2").cast("int")
@@ -112,15 +143,16 @@ def fingerprints(docs: DataFrame) -> DataFrame:
     terms = F.explode(F.array_append(_terms(F.col("s.body")), F.lit("\n"))).alias("t")
     terms = texts.select(*key, "s.side", F.xxhash64("s.body").alias("whole"), terms)
     terms = terms.select(*key, "side", "whole", F.when(F.col("t") == "\n", ALWAYS).otherwise(F.xxhash64("t")).alias("term"))
-    found = terms.join(F.broadcast(lexicon(docs)), "term").groupBy(*key, "side", "whole").agg(
-        *[h.alias(f"h{i}") for i, h in enumerate(_subset_hashes())])
-    found = found.select(*key, "side", "whole", F.array(*[f"h{i}" for i in range(len(LEVELS))]).alias("hashes"))
-    none = F.aggregate("hashes", F.lit(0).cast("long"), lambda a, x: a.bitwiseOR(x)) == 0
-    found = found.withColumn("hashes", F.when(none, F.array("whole")).otherwise(F.col("hashes")))
-    pairs = found.groupBy(*key).agg(F.min_by("hashes", "side").alias("own"), F.max_by("hashes", "side").alias("changed"))
+    known = lexicon(docs).withColumn("in_lexicon", F.lit(True))
+    found = terms.join(F.broadcast(known), "term", "left").withColumn("known", F.col("in_lexicon").isNotNull())
+    found = found.groupBy(*key, "side", "whole", "known").agg(
+        F.count_if(F.col("term") != ALWAYS).alias("n"), *[h.alias(f"h{i}") for i, h in enumerate(_subset_hashes())])
+    found = found.select(*key, "side", "whole", "known", "n", F.array(*[f"h{i}" for i in range(len(LEVELS))]).alias("hashes"))
+    pairs = _sides(found, key)
     following = F.lead("own").over(Window.partitionBy("bucket").orderBy("at"))
-    written = lambda c: F.array_join(F.transform(c, lambda x: F.lpad(F.hex(x.bitwiseAND(0xFFFFFFFF)), 8, "0")), "")
+    shown = lambda c: F.when(F.col(f"{c}.few"), F.col(f"{c}.every")).otherwise(F.col(f"{c}.some"))
+    written = lambda c: F.array_join(F.transform(shown(c), lambda x: F.lpad(F.hex(x.bitwiseAND(0xFFFFFFFF)), 8, "0")), "")
     return pairs.withColumn("following", following).where("not guest").select(
         "doc_id", "n_chars", "edited_sha256", written("own").alias("fingerprint"), written("changed").alias("edited_fingerprint"),
-        likeness(F.col("own"), F.col("changed")).alias("near_edited"),
-        likeness(F.col("own"), F.col("following")).alias("near_next"))
+        _alike("own", "changed").alias("near_edited"),
+        _alike("own", "following").alias("near_next"))

@@ -61,6 +61,23 @@ def test_fingerprints_follow_the_edit_rule(docs):
     assert imatch.fingerprints(docs.limit(0)).count() == 0
 
 
+def test_fingerprints_of_a_large_group_of_near_copies(spark):
+    # made-up texts: a third of all are one text with four words changed
+    rng = np.random.default_rng(5)
+    text = lambda: [f"v{k}" for k in rng.integers(0, 3000, 200)]
+    one, rows = text(), []
+    for i in range(600):
+        own = list(one) if i < 200 else text()
+        for k in rng.integers(0, 200, 4):
+            own[k] = f"v{rng.integers(0, 3000)}"
+        rows.append((i, " ".join(own)))
+    got = {r.doc_id: r for r in imatch.fingerprints(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    near = lambda ids, c: np.mean([got[i][c] for i in ids])
+    assert near(range(1, 200), "near_next") > 0.6 and near(range(201, 600), "near_next") < 0.05
+    # an edited copy has lost half of its text's terms
+    assert near(range(1, 200), "near_edited") > 0.1 and near(range(201, 600), "near_edited") > 0.1
+
+
 def test_mixture_meets_targets(spark):
     rows = [(i, " ".join("w" * (1 + i % 9)), ["a", "b", None, "c"][i % 17 % 4]) for i in range(600)] + [(900, None, "a"), (901, "x y", "d")]
     planned = mixture.mixed_words(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
