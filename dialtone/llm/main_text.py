@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -31,7 +31,7 @@ RAW_TAGS = frozenset("iframe noscript script style template textarea title".spli
 PARAGRAPH_ENDS = BLOCK_TAGS - {"body", "html", "button", "option", "select"}
 
 # What surrounding tags, roles, and words in class and id names say about a block, in log odds of being content.
-TAG_COSTS = {"article": 6, "main": 4, "nav": -9, "footer": -9, "aside": -9, "form": -9, "menu": -9, "header": -5,
+TAG_COSTS = {"article": 6, "main": 4, "nav": -9, "footer": -9, "aside": -9, "menu": -9, "header": -5,
              "dialog": -9, "button": -9, "select": -9}
 NAME_COSTS = {
     "article": 4, "content": 2, "entry": 2, "main": 2, "post": 2, "story": 2,
@@ -43,6 +43,7 @@ NAME_COSTS = {
 }
 ROLE_NAMES = {"navigation": "nav", "contentinfo": "footer", "complementary": "sidebar", "search": "search", "banner": "banner",
               "main": "main", "dialog": "modal", "alert": "notice"}
+FORM = -9  # for a form, unless it encloses the article
 START, LINKED, LONG, SENTENCE = -1.0, -4.0, 1.5, 1.0
 BESIDE, TOGETHER = 1.5, 0.5  # costs of different labels for neighbours, and for blocks of one container
 
@@ -59,6 +60,7 @@ class Node:
     depth: int
     cost: float
     linked: bool
+    form: "Node | None" = None  # the innermost form around the node, or the node itself
 
 
 @dataclass(slots=True)
@@ -71,7 +73,8 @@ class Block:
 
 def _node(tag: str, attributes: str, parent: Node) -> Node:
     cost = TAG_COSTS.get(tag, 0)
-    if "=" in attributes or "hidden" in attributes:
+    # what html and body say holds for the whole page, so it does not tell its blocks apart
+    if tag not in ("html", "body") and ("=" in attributes or "hidden" in attributes):
         names = set()
         for key, value in NAMES.findall(attributes):
             value = value.strip("\"'").lower()
@@ -81,7 +84,10 @@ def _node(tag: str, attributes: str, parent: Node) -> Node:
             cost += min(costs) if min(costs) < 0 else max(costs)
         if HIDDEN.search(attributes):
             cost -= 14
-    return Node(tag, parent, parent.depth + 1, parent.cost + cost, parent.linked or tag == "a")
+    node = Node(tag, parent, parent.depth + 1, parent.cost + cost, parent.linked or tag == "a", parent.form)
+    if tag == "form":
+        node.form = node
+    return node
 
 
 def blocks(page: str) -> list[Block]:
@@ -148,12 +154,32 @@ def _unseen(node: Node | None) -> bool:
 
 
 def content_cost(block: Block) -> float:
-    """Log odds that a block is content."""
+    """Log odds that a block is content, forms around it left aside."""
     n = len(block.text)
     return (START + block.node.cost + LINKED * min(1.0, block.linked / n) + LONG * min(1.0, n / 200)
             + SENTENCE * (block.text[-1] in ".!?\"'”’…"))
 
 
+def _forms(node: Node) -> Iterator[Node]:
+    while form := node.form:
+        yield form
+        node = form.parent
+
+
+def content_costs(found: list[Block]) -> list[float]:
+    """Log odds that each block is content.
+
+    A form counts against its blocks, unless it holds most of what else reads
+    as content: then it encloses the article, as one around a whole page does.
+    """
+    costs, held, every = [content_cost(b) for b in found], Counter(), 0
+    for block, cost in zip(found, costs, strict=True):
+        if cost > 0:
+            every += len(block.text)
+            held.update({id(f): len(block.text) for f in _forms(block.node)})
+    return [c + FORM * sum(2 * held[id(f)] <= every for f in _forms(b.node)) for b, c in zip(found, costs, strict=True)]
+
+
 def _distance(a: Node, b: Node) -> int:
     steps = 0
     while a is not b:
@@ -230,7 +256,7 @@ def extract(page: str) -> str:
         if last.get(container, i - 1) < i - 1:
             edges[last[container], i] = TOGETHER
         last[container] = i
-    kept = minimum_cut([content_cost(b) for b in found], edges)
+    kept = minimum_cut(content_costs(found), edges)
     return "\n".join(b.text for b, k in zip(found, kept, strict=True) if k)
 
 

@@ -159,6 +159,14 @@ def test_main_text_leaves_out_the_rest():
         assert isinstance(main_text.extract(odd), str)
 
 
+def test_main_text_inside_a_marked_body_or_a_form_around_the_page():
+    article = "A & B\nFirst line goes on.\nYes."
+    assert main_text.extract(f'<html class="no-sidebar"><body class="no-sidebar" id="menu">{PAGE}</body></html>') == article
+    assert main_text.extract(f'<body><form id="page" method="post">{PAGE.replace("<form>Name <input></form>", "")}</form></body>') == article
+    plain = "<p>" + "This page has no article tag, but whole sentences. " * 6 + "</p>"
+    assert main_text.extract(f"<body><form>{plain}</form></body>") == main_text.extract(f"<body>{plain}</body>") != ""
+
+
 def test_minimum_cut_equals_brute_force():
     rng = np.random.default_rng(3)
     for _ in range(60):
