@@ -3,7 +3,8 @@
 Each source's documents are dealt to blocks by hash and the blocks put in a
 random order.  A source is taken as many whole times as its target allows, then
 its blocks in order, and of the block where the target is reached as many
-documents as fit.  How many blocks of each source go to which output shard is
+documents as fit.  Room that is left then goes on to the next blocks; documents
+larger than the room are passed over.  How many blocks of each source go to which output shard is
 drawn by a splitting tree: a node holds exact quotas of blocks by source, and its
 left half gets a multivariate hypergeometric draw of them, as if all blocks had
 been shuffled and cut in the middle.  So quotas are never missed, and every
@@ -96,6 +97,49 @@ def split_quotas(quotas: DataFrame, levels: int = SHARD_LEVELS) -> DataFrame:
         "shard", "g_source", F.col("q").alias("blocks"))
 
 
+def _last_pass(placed: DataFrame) -> DataFrame:
+    """What the last, partial pass takes: g_source, block, most, taken.
+
+    Of a block with null `taken` it takes the rows of up to `most` words, of
+    the others the documents in `taken`.  `placed` has g_source, block, g_doc,
+    size and, by source, rest: the words to take.
+
+    A walk over a source's blocks passes over documents that are larger than
+    the room, and stops at the block where the others do not all fit.  As many
+    as fit are taken there, the largest first, and the next walk starts after it
+    with the room left.  Every document passed over is larger than what is left
+    in the end, so no source stays short while one of its documents would fit.
+    """
+    turn = F.xxhash64("g_source", "block", F.lit(SEED))
+    rows = placed.where("size > 0").select("g_source", "block", "g_doc", "size", turn.alias("turn"))
+    open_ = materialized(placed.groupBy("g_source").agg(F.floor(F.first("rest")).alias("room")).where("room > 0").withColumn(
+        "after", F.lit(None).cast("long")))
+    before = Window.partitionBy("g_source").orderBy("turn", "block").rowsBetween(Window.unboundedPreceding, -1)
+    found = None
+    while not open_.isEmpty():
+        fits = rows.join(small_side(open_), "g_source").where("size <= room and (after is null or turn > after)")
+        walk = fits.groupBy("g_source", "block", "turn", "room").agg(F.sum("size").alias("words"))
+        walk = walk.withColumn("left", F.col("room") - F.coalesce(F.sum("words").over(before), F.lit(0)))
+        walk = materialized(walk.where("left > 0"))
+        edge = walk.where("words > left").select("g_source", "block", "turn", "left")
+
+        units = fits.select("g_source", "block", "g_doc", "size").join(small_side(edge), ["g_source", "block"]).groupBy(
+            "g_source", "block", "turn", "left", "g_doc").agg(F.sum("size").alias("size"))
+        listed = units.groupBy("g_source", "block", "turn", "left").agg(
+            F.sort_array(F.collect_list(F.struct("size", "g_doc")), asc=False).alias("units"))
+        start = F.struct(F.col("left").alias("room"), F.array().cast("array<bigint>").alias("taken"))
+        fitted = F.aggregate("units", start, lambda s, x: F.when(x["size"] <= s["room"], F.struct(
+            (s["room"] - x["size"]).alias("room"), F.array_append(s["taken"], x["g_doc"]).alias("taken"))).otherwise(s))
+        partly = materialized(listed.select("g_source", "block", "turn", fitted.alias("f")).select("g_source", "block", "turn", "f.*"))
+
+        whole = walk.where("words <= left").select("g_source", "block", F.col("room").alias("most"), F.lit(None).cast("array<bigint>").alias("taken"))
+        step = whole.unionByName(partly.where(F.size("taken") > 0).select("g_source", "block", F.lit(0).cast("long").alias("most"), "taken"))
+        found = step if found is None else found.unionByName(step)
+        open_ = partly.where("room > 0").select("g_source", "room", F.col("turn").alias("after"))
+    none = placed.sparkSession.createDataFrame([], "g_source long, block long, most long, taken array<long>")
+    return none if found is None else found
+
+
 def plan(docs: DataFrame, levels: int = SHARD_LEVELS) -> DataFrame:
     """Per row of `docs` (doc_id, text, source): its columns with size, source_size, target and shards.
 
@@ -116,24 +160,10 @@ def plan(docs: DataFrame, levels: int = SHARD_LEVELS) -> DataFrame:
 
     block = F.pmod(F.xxhash64("g_doc", F.lit(SEED)), F.col("n_blocks"))
     placed = sizes.join(sources, "g_source").withColumn("block", block)
-    order = Window.partitionBy("g_source").orderBy(F.xxhash64("g_source", "block", F.lit(SEED)), "block")
-    blocks = placed.groupBy("g_source", "block").agg(
-        F.sum("size").alias("words"), F.first("passes").alias("passes"), F.first("rest").alias("rest"))
-    before = F.coalesce(F.sum("words").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    blocks = materialized(blocks.withColumn("at", F.row_number().over(order) - 1).withColumn("room", F.col("rest") - before))
-    whole = F.col("words") <= F.col("room")
-    edge = blocks.where((F.col("room") > 0) & ~whole)
-
-    # of the one block where a source's target is reached: the largest documents that still fit, then smaller ones
-    units = placed.join(edge.select("g_source", "block", "room"), ["g_source", "block"]).groupBy("g_source", "block", "room", "g_doc").agg(
-        F.sum("size").alias("size"))
-    listed = units.groupBy("g_source", "block", "room").agg(F.sort_array(F.collect_list(F.struct("size", "g_doc")), asc=False).alias("units"))
-    start = F.struct(F.col("room").alias("room"), F.array().cast("array<bigint>").alias("taken"))
-    fitted = F.aggregate("units", start, lambda s, x: F.when(x["size"] <= s["room"], F.struct(
-        (s["room"] - x["size"]).alias("room"), F.array_append(s["taken"], x["g_doc"]).alias("taken"))).otherwise(s))
-    partly = listed.select("g_source", "block", fitted["taken"].alias("taken"))
-
-    copies = F.col("passes") + F.when((F.col("room") > 0) | (F.col("words") == 0) & (F.col("passes") == 0), 1).otherwise(0)
+    blocks = placed.groupBy("g_source", "block").agg(F.sum("size").alias("words"), F.first("passes").alias("passes"))
+    blocks = materialized(blocks.join(_last_pass(placed), ["g_source", "block"], "left"))
+
+    copies = F.col("passes") + F.when(F.col("most").isNotNull() | (F.col("words") == 0) & (F.col("passes") == 0), 1).otherwise(0)
     draws = blocks.select("g_source", "block", F.explode(F.when(copies > 0, F.sequence(F.lit(1).cast("long"), copies))).alias("copy"))
     nth = F.row_number().over(Window.partitionBy("g_source").orderBy(F.xxhash64("g_source", "block", "copy"), "block", "copy")) - 1
     draws = materialized(draws.withColumn("nth", nth.cast("long")))
@@ -143,17 +173,18 @@ def plan(docs: DataFrame, levels: int = SHARD_LEVELS) -> DataFrame:
         "g_source", "shard", F.explode(F.sequence(F.col("upto") - F.col("blocks"), F.col("upto") - 1)).alias("nth"))
     where = draws.join(dealt, ["g_source", "nth"]).groupBy("g_source", "block").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("copy", "shard"))), lambda x: x["shard"]).alias("all_shards"))
-    chosen = blocks.select("g_source", "block", "passes").join(where, ["g_source", "block"], "left").join(
-        partly, ["g_source", "block"], "left")
+    chosen = blocks.select("g_source", "block", "passes", "most", "taken").join(where, ["g_source", "block"], "left")
 
     every = keyed(docs.withColumn("size", F.size(words(F.col("text"))).cast("long")))
     every = every.join(small_side(sources.select("g_source", "source_size", "target", "n_blocks")), "g_source")
     every = every.withColumn("block", block).join(materialized(chosen), ["g_source", "block"], "left")
-    # in a block that is taken partly, the last copy holds the chosen documents alone
-    left_out = F.col("taken").isNotNull() & ~F.array_contains("taken", F.col("g_doc"))
+    # where the last pass takes a part of a block, the last copy holds the chosen documents alone
+    chosen_here = F.when(F.col("taken").isNotNull(), F.array_contains("taken", F.col("g_doc")) | (F.col("size") == 0)).otherwise(
+        F.col("size") <= F.col("most"))
+    left_out = F.col("most").isNotNull() & ~chosen_here
     shards = F.coalesce(F.when(left_out, F.slice("all_shards", F.lit(1), F.col("passes").cast("int"))).otherwise(
         F.col("all_shards")), F.array().cast("array<int>"))
-    return every.withColumn("shards", shards).drop("g_source", "g_doc", "n_blocks", "block", "passes", "all_shards", "taken")
+    return every.withColumn("shards", shards).drop("g_source", "g_doc", "n_blocks", "block", "passes", "all_shards", "most", "taken")
 
 
 def mix(docs: DataFrame, levels: int = SHARD_LEVELS) -> DataFrame:

@@ -100,6 +100,17 @@ def test_mixture_meets_targets(spark):
     assert all(abs(taken[s] - target[s]) <= 2 for s in order)
 
 
+def test_mixture_passes_over_documents_larger_than_the_room(spark):
+    # made-up sources, each with one document larger than its target leaves room for
+    rows = [(s * 10_000 + i, "w " * (9000 if i == 0 else 3), f"s{s}") for s in range(6) for i in range(3000)]
+    got = mixture.mixed_words(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    taken, target = Counter(), {}
+    for r in got:
+        taken[r.doc_id // 10_000] += r.taken
+        target[r.doc_id // 10_000] = r.target
+    assert all(target[s] - 3 <= taken[s] <= target[s] for s in target), (taken, target)
+
+
 def test_quotas_are_split_exactly(spark):
     quotas = {1: 70, 2: 9, 3: 0, 4: 1}
     got = mixture.split_quotas(spark.createDataFrame(list(quotas.items()), "g_source long, blocks long"), levels=3).collect()
