@@ -4,9 +4,12 @@ The rules count what is plainly wrong with a text.  Beyond them, each text's
 statistics become a vector, and each language and source gets a minimum
 covariance determinant estimate: centre and covariance of the three quarters
 of its texts that lie closest together, found by concentration steps from
-medians and quartile ranges.  A text whose Mahalanobis distance from its own
-group is far beyond what such a group holds is rejected.  Everything is
-DataFrame operations; what a step needs to know of a group is one small row.
+medians and quartile ranges.  A group of few texts says little about itself, so
+its estimate is drawn towards that of its language, and this towards that of
+all texts, the more the fewer texts there are.  A text whose Mahalanobis
+distance from its own group is far beyond what such a group holds is rejected.
+Everything is DataFrame operations; what a step needs to know of a group is one
+small row.
 """
 
 from __future__ import annotations
@@ -16,6 +19,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.states import small_side
 from ..session import materialized
 from .common import kept_rows, words
 
@@ -28,6 +32,7 @@ STEPS = 3
 FEATURES = ["f_length", "f_symbols", "f_lines", "f_repeats"]
 FLOORS = [0.08, 0.1, 0.13, 0.1]  # differences up to this scale count as noise in any group
 PRIOR_WORDS = 50
+PRIOR_ROWS = 20  # the estimate of the wider group weighs as much as that of a group of so many texts
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -77,9 +82,10 @@ def _features(stats: DataFrame) -> DataFrame:
 
 
 GROUP = ["g_lang", "g_source"]
+LEVEL = ["level", *GROUP]  # 0: language and source, 1: language, 2: all texts; what a level leaves open is empty
 
 
-def _distance(rows: DataFrame, shapes: DataFrame) -> DataFrame:
+def _distance(rows: DataFrame, shapes: DataFrame, key: list[str]) -> DataFrame:
     """`rows` with the squared distance from their group's centre m0.. under the covariance c00, c10, c11, ..
 
     The covariance is factored into a lower triangle l, so the distance is the
@@ -91,7 +97,7 @@ def _distance(rows: DataFrame, shapes: DataFrame) -> DataFrame:
             rest = F.col(f"c{i}{j}") - sum((F.col(f"l{i}{a}") * F.col(f"l{j}{a}") for a in range(j)), F.lit(0.0))
             shapes = shapes.withColumn(f"l{i}{j}", F.sqrt(F.greatest(rest, F.lit(1e-6))) if i == j else rest / F.col(f"l{j}{j}"))
     kept = [f"m{i}" for i in range(k)] + [f"l{i}{j}" for i in range(k) for j in range(i + 1)]
-    out = rows.drop("distance").join(shapes.select(*GROUP, *kept), GROUP, "left")
+    out = rows.drop("distance").join(small_side(shapes.select(*key, *kept)), key, "left")
     for i in range(k):
         rest = F.col(FEATURES[i]) - F.col(f"m{i}") - sum((F.col(f"l{i}{a}") * F.col(f"z{a}") for a in range(i)), F.lit(0.0))
         out = out.withColumn(f"z{i}", rest / F.col(f"l{i}{i}"))
@@ -102,7 +108,7 @@ def _distance(rows: DataFrame, shapes: DataFrame) -> DataFrame:
 def _first_shape(rows: DataFrame) -> DataFrame:
     """Medians, and variances from the quartile ranges."""
     quartiles = [F.percentile_approx(f, [0.25, 0.5, 0.75]).alias(f) for f in FEATURES]
-    shape = rows.groupBy(*GROUP).agg(*quartiles)
+    shape = rows.groupBy(*LEVEL).agg(*quartiles)
     for i, f in enumerate(FEATURES):
         spread = (F.get(f, F.lit(2)) - F.get(f, F.lit(0))) / 1.349
         shape = shape.withColumn(f"m{i}", F.get(f, F.lit(1))).withColumn(f"c{i}{i}", spread * spread + FLOORS[i] ** 2)
@@ -113,30 +119,45 @@ def _first_shape(rows: DataFrame) -> DataFrame:
 
 def _core_shape(rows: DataFrame) -> DataFrame:
     """Centre and covariance of each group's closest rows."""
-    edge = rows.groupBy(*GROUP).agg(F.percentile_approx("distance", CORE).alias("edge"))
-    core = rows.join(edge, GROUP).where("distance <= edge")
+    edge = materialized(rows.groupBy(*LEVEL).agg(F.percentile_approx("distance", CORE).alias("edge")))
+    core = rows.join(small_side(edge), LEVEL).where("distance <= edge")
     pairs = [(i, j) for i in range(len(FEATURES)) for j in range(i + 1)]
-    shape = core.groupBy(*GROUP).agg(
+    shape = core.groupBy(*LEVEL).agg(
         *[F.avg(f).alias(f"m{i}") for i, f in enumerate(FEATURES)],
         *[F.covar_pop(FEATURES[i], FEATURES[j]).alias(f"c{i}{j}") for i, j in pairs])
-    return shape.select(*GROUP, *[f"m{i}" for i in range(len(FEATURES))], *[
+    return shape.select(*LEVEL, *[f"m{i}" for i in range(len(FEATURES))], *[
         (F.col(f"c{i}{j}") * CORE_SCALE + (FLOORS[i] ** 2 if i == j else 0.0)).alias(f"c{i}{j}") for i, j in pairs])
 
 
 FAILED = (f"n_words < {LEAST_WORDS} or n_repeat_words * 100 > n_words * {MOST_REPEATED_PERCENT}")
 
 
+def _drawn(shapes: DataFrame, wider: DataFrame, key: list[str]) -> DataFrame:
+    """`shapes` with centre and covariance drawn towards those of the `wider` group that shares their `key`."""
+    values = [c for c in wider.columns if c[0] in "mc" and c[1:].isdigit()]
+    wider = wider.select(*key, *[F.col(c).alias(f"wide_{c}") for c in values])
+    joined = shapes.join(wider, key) if key else shapes.crossJoin(F.broadcast(wider))
+    # by squares, as one odd text among a few widens their covariance enough to pass
+    own = F.col("n") * F.col("n") / (F.col("n") * F.col("n") + PRIOR_ROWS ** 2)
+    return joined.select(*GROUP, "n", *[(own * F.col(c) + (1 - own) * F.col(f"wide_{c}")).alias(c) for c in values])
+
+
 def _group_shapes(rows: DataFrame) -> DataFrame:
-    """The estimate of every group; texts that fail the base rules do not shape it."""
-    sound = rows.where("not base_failed").select(*GROUP, *FEATURES)
+    """The estimate of every language and source; texts that fail the base rules do not shape it."""
+    key = lambda level, lang, source: F.struct(F.lit(level).alias("level"), lang.alias("g_lang"), source.alias("g_source"))
+    lang, source, open_ = F.col("g_lang"), F.col("g_source"), F.lit("")
+    levels = F.inline(F.array(key(0, lang, source), key(1, lang, open_), key(2, open_, open_)))
+    sound = rows.where("not base_failed").select(levels, *FEATURES)
     shape = materialized(_first_shape(sound))
     for _ in range(STEPS):
-        shape = materialized(_core_shape(_distance(sound, shape)))
-    return shape
+        shape = materialized(_core_shape(_distance(sound, shape, LEVEL)))
+    shape = materialized(shape.join(sound.groupBy(*LEVEL).agg(F.count(F.lit(1)).alias("n")), LEVEL))
+    languages = _drawn(shape.where("level = 1"), shape.where("level = 2"), [])
+    return materialized(_drawn(shape.where("level = 0"), languages, ["g_lang"]))
 
 
 def _judged(rows: DataFrame, shape: DataFrame) -> DataFrame:
-    return _distance(rows, shape).withColumn("kept", ~F.col("base_failed") & (F.col("distance") <= CUT_OFF))
+    return _distance(rows, shape, GROUP).withColumn("kept", ~F.col("base_failed") & (F.col("distance") <= CUT_OFF))
 
 
 def judge(docs: DataFrame) -> DataFrame:

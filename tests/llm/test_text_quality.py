@@ -47,6 +47,17 @@ def test_an_outlier_is_rejected_and_its_group_kept(spark):
     assert not judged.pop(0) and all(judged.values())
 
 
+def test_junk_in_small_sources_is_an_outlier(spark):
+    # made-up texts; junk ones are full of symbols, and alone in their source or with one or two others
+    rng = np.random.default_rng(7)
+    text = lambda junk: " ".join(("#$%&" if junk and k % 2 else "") + "abcdefghij"[:rng.integers(2, 9)] + str(k) for k in range(60))
+    rows = [(i, text(False), "en", f"s{i % 4}") for i in range(400)]
+    rows += [(1000 + i, text(i % 3 == 0), "en", f"small{i // 3}") for i in range(30)] + [(2000 + i, text(True), "en", f"one{i}") for i in range(10)]
+    got = {r.doc_id: r.kept for r in robust_outliers.judge(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()}
+    assert not any(got[i] for i in got if i >= 2000 or i >= 1000 and (i - 1000) % 3 == 0)
+    assert np.mean([got[i] for i in got if i < 1000 or i < 2000 and (i - 1000) % 3]) > 0.98
+
+
 def test_fingerprints_follow_the_edit_rule(docs):
     first = docs.dropDuplicates(["doc_id"])
     got = {r.doc_id: r for r in imatch.fingerprints(first).collect()}
