@@ -22,8 +22,13 @@ from dialtone.session import scratch_path
 
 
 def classify(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents with a quality score of 0.7 or more; the classifier learns from the labelled ones among them."""
+    """Documents with a quality score of 0.7 or more; the classifier learns from the labelled ones among them.
+
+    Where none of them has a label there is nothing to learn from, and all are kept.
+    """
     rules = rule_ensemble.learn(docs, read_table(spark, sf_dir, "labels"))
+    if not rules.learned:
+        return docs
     good = F.col("predicted") == 1
     return kept_rows(rule_ensemble.score(docs, rules).withColumn("good", good), "good")
 

@@ -50,6 +50,7 @@ def statistics(text: Column) -> Column:
 class Rules:
     bias: float
     weighed: list[tuple[float, tuple[Test, ...]]]
+    learned: bool = True  # false without any labelled text
 
     def column(self, stats: str) -> Column:
         """The probability of good quality as an expression over the struct column `stats`."""
@@ -99,7 +100,7 @@ def fit(x: np.ndarray, y: np.ndarray) -> Rules:
     """Fit the ensemble on features `x` and labels `y` (0 or 1)."""
     if not len(y) or y.min() == y.max():
         share = (y.sum() + 1) / (len(y) + 2)
-        return Rules(float(np.log(share / (1 - share))), [])
+        return Rules(float(np.log(share / (1 - share))), [], learned=len(y) > 0)
     rng, found, score = np.random.default_rng(0), set(), np.zeros(len(y))
     for _ in range(TREES):
         rest, value = y - 1 / (1 + np.exp(-score)), np.zeros(len(y))

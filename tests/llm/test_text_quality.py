@@ -6,6 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from dialtone.llm import bilinear_lm, imatch, main_text, mixture, robust_outliers, rule_ensemble
 from dialtone.llm.host_reputation import judge_urls
 
@@ -156,6 +157,12 @@ def test_rules_learn_what_labels_mark(spark, data_root):
     assert rule_ensemble.fit(np.zeros((0, 8)), np.zeros(0)).weighed == []
 
 
+def test_all_documents_are_kept_without_labels(spark, docs, tmp_path):
+    for name, rows in (("none", []), ("others", [(10_000, 1), (10_001, 0), (1, None)])):
+        spark.createDataFrame(rows, "doc_id long, quality int").write.parquet(f"{tmp_path}/{name}/labels.parquet")
+        assert corpus_pipeline.classify(spark, docs, f"{tmp_path}/{name}").count() == docs.count()
+
+
 def test_url_rules_and_reputation(spark):
     rules = [("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "bad.org", "/x/")]
     urls = ["http://A.Example.NET/en/1?q", "https://example.net/fr/", "http://net", "x", None, "http://bad.org/x/1#f", "http://notbad.org/x/1", "http://spam.org/1"]
