@@ -8,6 +8,7 @@ import pytest
 
 import corpus_pipeline
 from dialtone.llm import bilinear_lm, imatch, main_text, mixture, robust_outliers, rule_ensemble
+from dialtone.llm.common import text_session
 from dialtone.llm.host_reputation import judge_urls
 
 SCHEMA = "doc_id long, text string, lang string, source string, size string, kept string"
@@ -218,8 +219,10 @@ def test_language_model_learns_from_every_word(spark):
     # the first fit sees only texts without any of these words
     texts = [(i, bytearray(b"other text" if n < bilinear_lm.FIRST_FIT_DOCS else line(i))) for n, i in enumerate(ids)]
     texts = spark.createDataFrame(texts, "doc_id long, text binary").coalesce(1)
+    text_session(spark)  # the size of batches matters to the fit
     known, held = bilinear_lm._known_words(bilinear_lm.word_counts(texts))
     model = bilinear_lm.train(texts, known, held)
     _, classes, first = bilinear_lm._class_rows([line(i) for i in range(12)], known)
     p = model.log_probabilities(bilinear_lm._contexts(classes, first), classes).reshape(12, 16).mean(axis=0)
-    assert p[1:-1].min() > -3  # of words after the first
+    # at every place after the first, words are likelier than by chance
+    assert p[1:-1].min() > -np.log(bilinear_lm.CLASSES)
