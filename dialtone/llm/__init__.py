@@ -13,6 +13,9 @@ Each module holds one operator over a table of documents (`doc_id`, `text`,
     robust_outliers   quality rules and robust multivariate outliers
     mixture           mix sources to target weights
     sketch_dedup      near-duplicate documents
+    periodic_runs     stretches of words that repeat over and over
+    token_alignment   which tokens of two tokenizers stand for the same text
+    byte_pairs        encode texts with a byte-pair vocabulary, and decode them
 
 `jobs` has the jobs that read tables from a folder.
 """

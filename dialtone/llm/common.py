@@ -10,6 +10,9 @@ from ..session import configure
 # A word is a run of characters other than the ASCII white space below.
 WHITE_SPACE = "[ \\t\\n\\x0B\\f\\r]+"
 
+# All characters that Unicode counts as white space, for use inside a character class.
+SPACES = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+
 
 def text_session(spark: SparkSession) -> SparkSession:
     """Session settings for jobs that hand whole texts to Python tasks.

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ..session import scratch_path
 from . import (
     bilinear_lm,
+    byte_pairs,
     host_reputation,
     imatch,
     main_text,
@@ -22,12 +23,14 @@ from . import (
     rule_ensemble,
     sentence_pieces,
     sketch_dedup,
+    token_alignment,
     token_records,
 )
 from .common import id_bucket, read_table
 
 PIECE_MODEL = "piece_bpe_32k.model"
 WORD_TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
 END_ID = 1
 
 
@@ -36,6 +39,12 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def tokenizer_text(name: str) -> str:
+    """The content of a vocabulary file in JSON."""
+    with open(tokenizer_file(name), encoding="utf-8") as f:
+        return f.read()
+
+
 def encode_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Every document as the ids of its best sentence pieces."""
     vocabulary = sentence_pieces.load_vocabulary(tokenizer_file(PIECE_MODEL))
@@ -54,10 +63,8 @@ def score_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def write_token_records(spark: SparkSession, folder: str) -> DataFrame:
     """Write every document's token ids to record files in the shared folder, and report what is read back."""
-    with open(tokenizer_file(WORD_TOKENIZER), encoding="utf-8") as f:
-        tokenizer = f.read()
     out = scratch_path(spark, "token-records")
-    token_records.write_records(read_table(spark, folder, "documents"), out, tokenizer, END_ID)
+    token_records.write_records(read_table(spark, folder, "documents"), out, tokenizer_text(WORD_TOKENIZER), END_ID)
     return token_records.read_records(spark, out)
 
 
@@ -103,3 +110,21 @@ def classify_documents(spark: SparkSession, folder: str) -> DataFrame:
 def extract_main_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The article of every page."""
     return main_text.main_texts(read_table(spark, folder, "pages"))
+
+
+def encode_byte_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's byte-pair ids and of what these decode to."""
+    tokenizer = tokenizer_text(BYTE_TOKENIZER)
+    decoded = byte_pairs.decode(byte_pairs.encode(read_table(spark, folder, "documents"), tokenizer), tokenizer)
+    written = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(written.cast("binary"), 256).alias("ids_sha256"),
+                          F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def align_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document, and how common their links are."""
+    with open(tokenizer_file(PIECE_MODEL), "rb") as f:
+        pieces = f.read()
+    found = token_alignment.link_counts(read_table(spark, folder, "documents"), tokenizer_text(BYTE_TOKENIZER), pieces)
+    digest = F.when(F.col("n_a") > 0, F.sha2(F.col("groups").cast("binary"), 256)).otherwise("")
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest.alias("groups_sha256"))
