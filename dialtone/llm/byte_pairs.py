@@ -1,7 +1,7 @@
 """Byte-pair encoding and decoding with a public byte-level vocabulary.
 
-A text is cut at white space into chunks, of which most in a corpus have been
-seen before.  New ones are split into words by the vocabulary's own rules and
+A text is cut at white space and after words into chunks, of which most in a
+corpus have been seen before.  New ones are split into words by the vocabulary's own rules and
 merged together: the symbols of many words lie in one flat array, and each
 round joins the lowest-ranked pair of every word at once.  Ranks are found by
 binary search over the sorted keys of all pairs.  Joining a pair only makes pairs
@@ -26,15 +26,15 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .common import SPACES
+from .common import LETTERS, MARKS, SPACES, Recent
 
-CHUNKS = re.compile(f"[{SPACES}]+(?![^{SPACES}])|[{SPACES}]?[^{SPACES}]+")
+CHUNKS = re.compile(f"[{SPACES}]+(?![^{SPACES}])|[{SPACES}]?[{LETTERS}]+(?![^{SPACES}{MARKS}])|[{SPACES}]?[^{SPACES}]+")
 WORD_END = re.compile(f"(?<=[^{SPACES}])(?=[{SPACES}])")
 # What byte-level vocabularies take as a word.  Below U+0530 all versions of Unicode agree about letters and digits.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 AGREED = "\u0530"
 SLICE = 1 << 20  # characters of a very long text that are handled at a time
-KEPT, LONGEST_KEPT = 1_200_000, 64
+KEPT, LONGEST_KEPT = 500_000, 64
 LONG = 1024
 NONE = np.iinfo(np.int64).max
 
@@ -132,13 +132,13 @@ def merge_long_word(symbols: np.ndarray, merges: Merges) -> np.ndarray:
     return symbols[symbols >= 0]
 
 
-class Encoder(dict):
+class Encoder(Recent):
     """Token ids of chunks of text, as 32-bit integers, remembered while they fit."""
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import pre_tokenizers
 
-        super().__init__()
+        super().__init__(KEPT)
         spec = json.loads(tokenizer_json)
         split, model = spec["pre_tokenizer"] or {}, spec["model"]
         if model["type"] != "BPE" or split.get("type") != "ByteLevel" or split.get("add_prefix_space") or not split.get("use_regex", True) or spec["normalizer"]:
@@ -185,12 +185,9 @@ class Encoder(dict):
     def encode_plain(self, texts: list[str]) -> list[bytes]:
         """Ids of texts in which nothing stands for an added token."""
         split = [CHUNKS.findall(t) for t in texts]
-        new = {c for cs in split for c in cs if c not in self}
+        new = self.missing(split)
         if new:
-            if len(self) + len(new) > KEPT:
-                self.clear()
-                new = {c for cs in split for c in cs}
-            self.learn(list(new))
+            self.learn(new)
         out = [b"".join(map(self.__getitem__, cs)) for cs in split]
         for c in new:
             if len(c) > LONGEST_KEPT:

@@ -12,6 +12,27 @@ WHITE_SPACE = "[ \\t\\n\\x0B\\f\\r]+"
 
 # All characters that Unicode counts as white space, for use inside a character class.
 SPACES = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+# Letters and punctuation of Latin-1, likewise; no tokenizer here has a token that goes from one of the former to the latter.
+LETTERS, MARKS = "A-Za-zÀ-ÖØ-öø-ÿ", r"!-/:-@\[-`{-~"
+
+
+class Recent(dict):
+    """Results of words, of which the latest are remembered: `most` of them, and as many that came before."""
+
+    def __init__(self, most: int):
+        super().__init__()
+        self.most, self.before = most, {}
+
+    def missing(self, texts: list[list[str]]) -> list[str]:
+        """Words of the texts without a result.  Those of all others are here after it."""
+        new = {w for ws in texts for w in ws if w not in self}
+        if len(self) + len(new) > self.most:
+            self.before = dict(self)
+            self.clear()
+            new = {w for ws in texts for w in ws}
+        again = {w: self.before[w] for w in new if w in self.before}
+        self.update(again)
+        return [w for w in new if w not in again] if again else list(new)
 
 
 def text_session(spark: SparkSession) -> SparkSession:

@@ -125,6 +125,7 @@ def align_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
     """How the tokens of two vocabularies line up in every document, and how common their links are."""
     with open(tokenizer_file(PIECE_MODEL), "rb") as f:
         pieces = f.read()
-    found = token_alignment.link_counts(read_table(spark, folder, "documents"), tokenizer_text(BYTE_TOKENIZER), pieces)
+    aligned = token_alignment.align_texts(read_table(spark, folder, "documents"), tokenizer_text(BYTE_TOKENIZER), pieces)
     digest = F.when(F.col("n_a") > 0, F.sha2(F.col("groups").cast("binary"), 256)).otherwise("")
-    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest.alias("groups_sha256"))
+    found = token_alignment.link_counts(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

@@ -7,7 +7,7 @@ characters of several bytes are cut again by the bytes that their tokens decode
 to, since a token may hold a part of a character.
 
 Neither tokenizer has tokens that begin inside a word and reach into the space
-after it, so texts are aligned word by word, and most words of a corpus
+or punctuation after it, so texts are aligned word by word, and most words of a corpus
 have been seen before.  Counts of token pairs over the corpus stay
 distributed.  The most common pairs travel with the tasks: a pair that makes up
 1 in 500,000 of all is one of 500,000 at most.  The others meet their counts in
@@ -30,13 +30,13 @@ from pyspark.sql import functions as F
 
 from ..session import scratch_path
 from .byte_pairs import byte_letters
-from .common import SPACES
+from .common import LETTERS, MARKS, SPACES, Recent
 
 # Words end before a space or line end.  Other white space may be in one token with what stands before it, as in ;\r
 STAYS = SPACES.replace(r"\t-\r ", r"\t\x0b-\r")
-WORDS = re.compile(f"[{SPACES}]*[^{SPACES}]+(?:[{STAYS}][{SPACES}]*[^{SPACES}]*)*|[{SPACES}]+")
-REACHES_ON = re.compile(f"[^{SPACES}][ \n]")
-KEPT, LONGEST_KEPT = 500_000, 64
+WORDS = re.compile(f" ?[{LETTERS}]+(?![^ \n{MARKS}])|[{SPACES}]*[^{SPACES}]+(?:[{STAYS}][{SPACES}]*[^{SPACES}]*)*|[{SPACES}]+")
+REACHES_ON = re.compile(f"[^{SPACES}][ \n]|[{LETTERS}][{MARKS}]")
+KEPT, LONGEST_KEPT = 350_000, 64
 WIDTH = 32  # a pair of ids is one number: the first times 2^32, plus the second
 COMMON = 500_000
 LARGE = 256  # links of a group that are listed one by one
@@ -47,7 +47,7 @@ Aligned = tuple[bool, int, int, int, str, bytes, bytes]
 BROKEN: Aligned = (False, 0, 0, 0, "", b"", b"")
 
 
-class Aligner(dict):
+class Aligner(Recent):
     """Alignments of words, remembered while they fit.
 
     `tokenizer_json` is the content of a tokenizers file with byte-level
@@ -59,7 +59,7 @@ class Aligner(dict):
         from sentencepiece import sentencepiece_model_pb2 as model_pb2
         from tokenizers import Tokenizer
 
-        super().__init__()
+        super().__init__(KEPT)
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are plain text
         self.tokenizer.no_truncation()
@@ -78,34 +78,34 @@ class Aligner(dict):
         self.second_bytes = {
             i: bytes([int(p.piece[1:-1], 16)]) if p.type == kinds.BYTE else p.piece.replace("▁", " ").encode()
             for i, p in enumerate(model.pieces)}
-        for known in (self.first_bytes, self.second_bytes):
-            if any(REACHES_ON.search(b.decode("utf-8", "ignore")) for b in known.values()):
-                raise ValueError("a token reaches from a word into the space after it")
+        self.first_sizes, self.second_sizes = (
+            np.array([len(known.get(i, b"")) for i in range(max(known) + 1)]) for known in (self.first_bytes, self.second_bytes))
+        control = {i for i, p in enumerate(model.pieces) if p.type in (kinds.CONTROL, kinds.UNKNOWN)}
+        for known, special in ((self.first_bytes, added), (self.second_bytes, control)):
+            if any(REACHES_ON.search(b.decode("utf-8", "ignore")) for i, b in known.items() if i not in special):
+                raise ValueError("a token reaches from a word into what stands after it")
 
     def learn(self, words: list[str]) -> None:
         """Align words that are not yet known, all of them together."""
+        if not words:
+            return
         firsts = self.tokenizer.encode_batch(words, add_special_tokens=False)
         seconds = self.pieces.encode(words, return_type="offset_mapping", num_threads=1)
-        first_ids, second_ids = [e.ids for e in firsts], [p["ids"] for p in seconds]
-        whole = [b"".join([self.first_bytes[i] for i in a]) == w.encode() == b"".join([self.second_bytes[i] for i in b])
-                 for w, a, b in zip(words, first_ids, second_ids, strict=True)]
-        if not all(whole):
-            self.update({w: BROKEN for w, good in zip(words, whole, strict=True) if not good})
-            words = [w for w, good in zip(words, whole, strict=True) if good]
-            if words:
-                self.learn(words)
-            return
-        first = Side(words, first_ids, [e.offsets for e in firsts], self.first_bytes, parts_end=False)
-        second = Side(words, second_ids, [p["offsets"] for p in seconds], self.second_bytes, parts_end=True)
+        sides = [(self.first_bytes, [e.ids for e in firsts]), (self.second_bytes, [p["ids"] for p in seconds])]
+        data = "".join(words).encode()
+        if any(b"".join(map(known.__getitem__, chain.from_iterable(ids))) != data for known, ids in sides):
+            whole = [all(b"".join([known[i] for i in ids[at]]) == w.encode() for known, ids in sides) for at, w in enumerate(words)]
+            if not all(whole):
+                self.update({w: BROKEN for w, good in zip(words, whole, strict=True) if not good})
+                return self.learn([w for w, good in zip(words, whole, strict=True) if good])
+        first = Side(words, sides[0][1], [e.offsets for e in firsts], self.first_sizes, parts_end=False)
+        second = Side(words, sides[1][1], [p["offsets"] for p in seconds], self.second_sizes, parts_end=True)
         self.update(zip(words, align(words, first, second), strict=True))
 
     def words(self, texts: list[str]) -> list[list[Aligned]]:
         """The alignment of each word of each text."""
         split = [WORDS.findall(t) for t in texts]
-        new = list({w for ws in split for w in ws if w not in self})
-        if len(self) + len(new) > KEPT:
-            self.clear()
-            new = list({w for ws in split for w in ws})
+        new = self.missing(split)
         for start in range(0, len(new), 8192):
             self.learn(new[start: start + 8192])
         out = [[self[w] for w in ws] for ws in split]
@@ -118,11 +118,11 @@ class Aligner(dict):
 class Side:
     """One tokenizer's tokens of many words in a row: `ids`, the byte at which each `ends`, and the ends of characters among these."""
 
-    def __init__(self, words: list[str], ids: list[list[int]], spans: list[list[tuple[int, int]]], surfaces: dict[int, bytes], parts_end: bool):
+    def __init__(self, words: list[str], ids: list[list[int]], spans: list[list[tuple[int, int]]], bytes_of: np.ndarray, parts_end: bool):
         """`parts_end`: of the tokens of one character only the last has a span; otherwise each spans the whole character."""
         self.sizes = np.array([len(i) for i in ids])
         self.ids = np.fromiter(chain.from_iterable(ids), np.int64, int(self.sizes.sum()))
-        self.ends = np.cumsum(np.fromiter(map(len, map(surfaces.__getitem__, self.ids.tolist())), np.int64, len(self.ids)))
+        self.ends = np.cumsum(bytes_of[self.ids])
         span = np.fromiter(chain.from_iterable(chain.from_iterable(spans)), np.int64, 2 * len(self.ids)).reshape(-1, 2)
         span += np.repeat(np.cumsum([0, *map(len, words[:-1])]), self.sizes)[:, None]
         begin, end = span.T
@@ -174,8 +174,9 @@ def align(words: list[str], first: Side, second: Side) -> list[Aligned]:
     pair_ends = (8 * np.searchsorted(group_of_pair, group_ends)).tolist()
     part_ends = (token_ends[0] + token_ends[1]).tolist()
     pair_data, time_data = pairs.tobytes(), times.tobytes()
+    same: dict[bytes, bytes] = {}  # most words count each pair once, and share the bytes that say so
     return [
-        (True, a, b, g2 - g, "".join(parts[p:p2]), pair_data[q:q2], time_data[q:q2])
+        (True, a, b, g2 - g, "".join(parts[p:p2]), pair_data[q:q2], same.setdefault(t := time_data[q:q2], t))
         for a, b, (g, g2), (p, p2), (q, q2) in zip(
             first.sizes.tolist(), second.sizes.tolist(), pairwise(group_ends), pairwise(part_ends), pairwise(pair_ends), strict=True)]
 
@@ -240,25 +241,24 @@ def _stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def link_counts(docs: DataFrame, tokenizer_json: str, piece_model: bytes) -> DataFrame:
-    """Align every text, and judge its links by how common they are in the corpus.
+def link_counts(aligned: DataFrame) -> DataFrame:
+    """Judge the links of aligned texts by how common they are among all of them.
 
-    Returns doc_id, n_a, n_b, n_groups, n_links, n_best, count_sum and groups.
-    A link's count is how many texts have it; `n_best` says how many links
-    no other partner of their first token beats, `count_sum` adds up the
-    counts.  Rows that share an id, or are equal, each get their result and
-    count as texts of their own.
+    `aligned` comes from `align_texts`, less or plus any columns but row,
+    pairs and times; the other columns are returned with n_best and count_sum.
+    A link's count is how many texts have it; `n_best` says how many links no
+    other partner of their first token beats, `count_sum` adds up the counts.
+    Rows that share an id, or are equal, each get their result and count as
+    texts of their own.
     """
-    aligned = _stored(align_texts(docs, tokenizer_json, piece_model), "alignments")
+    aligned = _stored(aligned, "alignments")
     counts = count_pairs(aligned)
     every = aligned.agg(F.coalesce(F.sum(F.size("pairs")), F.lit(0))).first()[0]
     common = F.broadcast(counts.where(F.col("docs") * COMMON >= every))
-    links = aligned.select("row", F.explode(F.arrays_zip("pairs", "times")).alias("l")).select("row", "l.pairs", "l.times")
-    links = links.withColumnRenamed("pairs", "pair")
+    links = aligned.select("row", F.explode(F.arrays_zip("pairs", "times")).alias("l")).select(
+        "row", F.col("l.pairs").alias("pair"), F.col("l.times").alias("times"))
     judged = [F.sum(F.when(F.col("top"), F.col("times")).otherwise(0)).alias("n_best"), F.sum(F.col("times") * F.col("docs")).alias("count_sum")]
     rare = links.join(common, "pair", "left_anti").join(counts, "pair").groupBy("row").agg(*judged)
     sums = links.join(common, "pair").groupBy("row").agg(*judged).unionByName(rare)
     sums = sums.groupBy("row").agg(F.sum("n_best").alias("n_best"), F.sum("count_sum").alias("count_sum"))
-    zero = lambda c: F.coalesce(c, F.lit(0)).alias(c)
-    return aligned.join(sums, "row", "left").select(
-        "doc_id", "n_a", "n_b", "n_groups", "n_links", zero("n_best"), zero("count_sum"), "groups")
+    return aligned.drop("pairs", "times").join(sums, "row", "left").drop("row").fillna(0, ["n_best", "count_sum"])

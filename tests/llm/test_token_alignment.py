@@ -72,7 +72,8 @@ def test_counts_equal_plain_ones(spark, files, plain, monkeypatch):
                          sum(n for p, n in own.items() if counts[p] == most[p[0]]), sum(n * counts[p] for p, n in own.items()), written))
     for common in (500_000, 50):  # with all pairs travelling with the tasks, and with few of them
         monkeypatch.setattr(ta, "COMMON", common)
-        assert sorted(map(tuple, ta.link_counts(docs, *files).collect()), key=repr) == sorted(expected, key=repr)
+        got = ta.link_counts(ta.align_texts(docs, *files)).select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups")
+        assert sorted(map(tuple, got.collect()), key=repr) == sorted(expected, key=repr)
 
 
 def test_large_groups_count_equal_pairs_together(files, monkeypatch):
@@ -92,4 +93,4 @@ def test_large_groups_count_equal_pairs_together(files, monkeypatch):
 
 
 def test_empty_table(spark, files):
-    assert ta.link_counts(spark.createDataFrame([], "doc_id long, text string"), *files).count() == 0
+    assert ta.link_counts(ta.align_texts(spark.createDataFrame([], "doc_id long, text string"), *files)).count() == 0
