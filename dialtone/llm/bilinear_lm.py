@@ -134,6 +134,8 @@ def _contexts(classes: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 def _class_rows(texts: list[bytes], words: Words) -> tuple[list[list[bytes]], np.ndarray, np.ndarray]:
     """Words of each text, the classes of all of them with their ends in one array, and marks of first words."""
+    if not texts:
+        return [], np.zeros(0, np.int64), np.zeros(0, bool)
     found, classes, sizes = [t.lower().split() for t in texts], [], []
     get = words.classes.get
     for ws in found:
@@ -237,6 +239,7 @@ def score(docs: DataFrame) -> DataFrame:
     `score` is the log-bilinear model's log10 probability.  Both treat all
     unseen words alike, the model by class.  Null texts count as empty; a
     row without doc_id is held out; repeated rows each get their score.
+    Without a training text, each class is as likely as any other and no word is known.
     """
     texts = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).cast("binary").alias("text"),

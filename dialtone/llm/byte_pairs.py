@@ -18,7 +18,7 @@ import heapq
 import json
 import re
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -132,6 +132,13 @@ def merge_long_word(symbols: np.ndarray, merges: Merges) -> np.ndarray:
     return symbols[symbols >= 0]
 
 
+class Surfaces(dict):
+    """What each id decodes to; ids without a token decode to nothing."""
+
+    def __missing__(self, _: int) -> bytes:
+        return b""
+
+
 class Encoder(Recent):
     """Token ids of chunks of text, as 32-bit integers, remembered while they fit."""
 
@@ -153,11 +160,10 @@ class Encoder(Recent):
         self.vocabulary, self.letters = model["vocab"], byte_letters()
         self.symbol = np.array([self.vocabulary[letter] for letter in self.letters])
 
-    def surfaces(self) -> dict[int, bytes]:
-        """What each id decodes to."""
+    def surfaces(self) -> Surfaces:
         byte = {letter: b for b, letter in enumerate(self.letters)}
-        return {i: bytes([byte[c] for c in t]) for t, i in self.vocabulary.items() if t not in self.added} | {
-            i: t.encode() for t, i in self.added.items()}
+        plain = {i: bytes([byte[c] for c in t]) for t, i in self.vocabulary.items() if t not in self.added}
+        return Surfaces(plain | {i: t.encode() for t, i in self.added.items()})
 
     def split_words(self, chunk: str) -> list[str]:
         if chunk.isascii() or max(chunk) < AGREED:
@@ -242,10 +248,10 @@ def slices(text: str) -> Iterator[str]:
     yield text[start:]
 
 
-_ENCODERS: dict[int, tuple[Encoder, dict[int, bytes]]] = {}
+_ENCODERS: dict[int, tuple[Encoder, Surfaces]] = {}
 
 
-def encoder_for(tokenizer_json: str) -> tuple[Encoder, dict[int, bytes]]:
+def encoder_for(tokenizer_json: str) -> tuple[Encoder, Surfaces]:
     """This worker's encoder and decoding table, which one task leaves to the next."""
     key = hash(tokenizer_json)
     if key not in _ENCODERS:
@@ -289,8 +295,10 @@ def decode(encoded: DataFrame, tokenizer_json: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         _, surfaces = encoder_for(tokenizer_json)
         for batch in batches:
-            lists = batch.column("ids").to_pylist()
-            texts = [b"".join([surfaces.get(i, b"") for i in ids or []]).decode("utf-8", "replace") for ids in lists]
+            ids = batch.column("ids")
+            ends, values = np.cumsum([0, *ids.value_lengths().fill_null(0).to_pylist()]).tolist(), ids.flatten().to_numpy()
+            found = [map(surfaces.__getitem__, values[a:b].tolist()) for a, b in pairwise(ends)]
+            texts = [b"".join(tokens).decode("utf-8", "replace") for tokens in found]
             yield pa.record_batch([batch.column("doc_id"), batch.column("ids"), pa.array(texts, pa.string())], names=["doc_id", "ids", "text"])
 
     return encoded.select(F.col("doc_id").cast("long").alias("doc_id"), "ids").mapInArrow(run, "doc_id long, ids array<int>, text string")

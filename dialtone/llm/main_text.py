@@ -16,6 +16,7 @@ import re
 from collections import Counter, deque
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import chain, pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -31,7 +32,8 @@ RAW_TAGS = frozenset("iframe noscript script style template textarea title".spli
 PARAGRAPH_ENDS = BLOCK_TAGS - {"body", "html", "button", "option", "select"}
 
 # What surrounding tags, roles, and words in class and id names say about a block, in log odds of being content.
-TAG_COSTS = {"article": 6, "main": 4, "nav": -9, "footer": -9, "aside": -9, "menu": -9, "header": -5,
+TAG_COSTS = {"article": 6, "main": 4, "h1": 3, "h2": 1, "h3": 1, "h4": 1, "h5": 1, "h6": 1, "p": 1,
+             "nav": -9, "footer": -9, "aside": -9, "menu": -9, "header": -5,
              "dialog": -9, "button": -9, "select": -9}
 NAME_COSTS = {
     "article": 4, "content": 2, "entry": 2, "main": 2, "post": 2, "story": 2,
@@ -43,23 +45,33 @@ NAME_COSTS = {
 }
 ROLE_NAMES = {"navigation": "nav", "contentinfo": "footer", "complementary": "sidebar", "search": "search", "banner": "banner",
               "main": "main", "dialog": "modal", "alert": "notice"}
+# Class names that tell how a page looks or what it is about, such as has-sidebar or comments-open, say nothing about the text inside.
+STATES = frozenset("category has is no tag tagged theme with without".split()), frozenset("active closed disabled enabled off on open visible".split())
 FORM = -9  # for a form, unless it encloses the article
+LEFT_OVER = 0.1  # less than this share of what reads as content outside all boilerplate: some of that encloses the article
 START, LINKED, LONG, SENTENCE = -1.0, -4.0, 1.5, 1.0
 BESIDE, TOGETHER = 1.5, 0.5  # costs of different labels for neighbours, and for blocks of one container
 
-TAG = re.compile(r"<(?:!--.*?(?:-->|\Z)|[!?][^>]*>|(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|/?[a-zA-Z][^>]*>)", re.S)
+TAG = re.compile(r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*>|(/?)([a-zA-Z][^\s/><]*)((?:"[^"]*"|'[^']*'|[^'"<>])*+)>|/?[a-zA-Z][^<>]*>)""", re.S)
 NAMES = re.compile(r"""\b(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
-HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none""", re.I)
+QUOTED = re.compile(r"""=\s*(?:"[^"]*"|'[^']*')""")
+HIDDEN = re.compile(r"(?:^|\s)hidden(?=[\s=/]|$)", re.I)
+UNDISPLAYED = re.compile(r"""\bstyle\s*=\s*(?:"[^"]*|'[^']*)display\s*:\s*none""", re.I)
 WORD = re.compile(r"[a-z]+")
 
 
-@dataclass(slots=True)
+@dataclass(slots=True, eq=False)
 class Node:
+    """`cost`: what speaks for the node and those around it; `against`: what its own tag and names say against it."""
+
     tag: str
     parent: "Node | None"
     depth: int
     cost: float
     linked: bool
+    unseen: bool = False
+    against: float = 0.0
+    doubtful: "Node | None" = None  # the innermost node, itself included, that something speaks against
     form: "Node | None" = None  # the innermost form around the node, or the node itself
 
 
@@ -71,20 +83,30 @@ class Block:
     text: str = ""
 
 
+def _said_by(name: str) -> set[str]:
+    """The words of a class or id name that tell what is inside."""
+    found = WORD.findall(name)
+    return set() if not found or found[0] in STATES[0] or found[-1] in STATES[1] else set(found)
+
+
 def _node(tag: str, attributes: str, parent: Node) -> Node:
-    cost = TAG_COSTS.get(tag, 0)
+    own = TAG_COSTS.get(tag, 0)
+    names, hidden = 0, 0
     # what html and body say holds for the whole page, so it does not tell its blocks apart
     if tag not in ("html", "body") and ("=" in attributes or "hidden" in attributes):
-        names = set()
+        said = set()
         for key, value in NAMES.findall(attributes):
             value = value.strip("\"'").lower()
-            names.update([ROLE_NAMES.get(value, "")] if key.lower() == "role" else WORD.findall(value))
-        costs = [NAME_COSTS[n] for n in names if n in NAME_COSTS]
+            said.update([ROLE_NAMES.get(value, "")] if key.lower() == "role" else chain.from_iterable(map(_said_by, value.split())))
+        costs = [NAME_COSTS[n] for n in said if n in NAME_COSTS]
         if costs:
-            cost += min(costs) if min(costs) < 0 else max(costs)
-        if HIDDEN.search(attributes):
-            cost -= 14
-    node = Node(tag, parent, parent.depth + 1, parent.cost + cost, parent.linked or tag == "a", parent.form)
+            names = min(costs) if min(costs) < 0 else max(costs)
+        if HIDDEN.search(QUOTED.sub("", attributes)) or UNDISPLAYED.search(attributes):
+            hidden = -14
+    node = Node(tag, parent, parent.depth + 1, parent.cost + max(0, own) + max(0, names) + hidden, parent.linked or tag == "a",
+                parent.unseen or tag in UNSEEN_TAGS, min(0, own) + min(0, names), parent.doubtful, parent.form)
+    if node.against:
+        node.doubtful = node
     if tag == "form":
         node.form = node
     return node
@@ -93,7 +115,7 @@ def _node(tag: str, attributes: str, parent: Node) -> Node:
 def blocks(page: str) -> list[Block]:
     """The page's visible blocks of text in order, each with its place in the document tree."""
     here = root = Node("", None, 0, 0.0, False)
-    block, out, at = Block(root), [], 0
+    block, out, at, opened = Block(root), [], 0, Counter()
 
     def add(text: str) -> None:
         if text and not text.isspace():
@@ -115,11 +137,12 @@ def blocks(page: str) -> list[Block]:
         if not tag:
             continue
         if found[1]:
-            node = here
-            while node.parent and node.tag != tag:
-                node = node.parent
-            if node.parent:
-                here = node.parent
+            if opened[tag]:
+                while here.tag != tag:
+                    opened[here.tag] -= 1
+                    here = here.parent
+                opened[tag] -= 1
+                here = here.parent
             if tag in BLOCK_TAGS:
                 close(here)
             continue
@@ -128,42 +151,59 @@ def blocks(page: str) -> list[Block]:
             at = end.end() if end else len(page)
             continue
         if tag in PARAGRAPH_ENDS:
-            node = here
+            node = here if opened["p"] else root
             while node.parent and (node.tag == "p" or node.tag not in BLOCK_TAGS):
                 if node.tag == "p":
-                    here = node.parent
+                    while here is not node.parent:
+                        opened[here.tag] -= 1
+                        here = here.parent
                     break
                 node = node.parent
         if tag == "br":
             block.parts.append(" ")
         if tag not in VOID_TAGS:
             here = _node(tag, found[3], here)
+            opened[tag] += 1
         if tag in BLOCK_TAGS:
             close(here)
     add(page[at:])
     close(root)
-    return [b for b in out if not _unseen(b.node)]
-
-
-def _unseen(node: Node | None) -> bool:
-    while node:
-        if node.tag in UNSEEN_TAGS:
-            return True
-        node = node.parent
-    return False
+    return [b for b in out if not b.node.unseen]
 
 
 def content_cost(block: Block) -> float:
-    """Log odds that a block is content, forms around it left aside."""
+    """Log odds that a block is content, forms and doubtful nodes around it left aside."""
     n = len(block.text)
     return (START + block.node.cost + LINKED * min(1.0, block.linked / n) + LONG * min(1.0, n / 200)
             + SENTENCE * (block.text[-1] in ".!?\"'”’…"))
 
 
-def _forms(node: Node) -> Iterator[Node]:
-    while form := node.form:
-        yield form
-        node = form.parent
+def _around(node: Node, kind: str) -> Iterator[Node]:
+    """The forms or the doubtful nodes around a node, from the innermost on."""
+    while found := getattr(node, kind):
+        yield found
+        node = found.parent
+
+
+def _enclosing(found: list[Block], costs: list[float]) -> set[Node]:
+    """Doubtful nodes that hold the article.
+
+    Where next to nothing outside all doubtful nodes reads as content, the
+    one with the most such text inside is not boilerplate after all, the outermost
+    one first.  What is doubtful further inside, a menu or the comments, stays so.
+    """
+    cleared: set[Node] = set()
+    readable = [(len(b.text), list(_around(b.node, "doubtful"))) for b, c in zip(found, costs, strict=True) if c > 0]
+    every = sum(n for n, _ in readable)
+    while True:
+        held, free = Counter(), 0
+        for n, nodes in readable:
+            left = [node for node in nodes if node not in cleared]
+            held.update(dict.fromkeys(left, n))
+            free += 0 if left else n
+        if free > LEFT_OVER * every or not held:
+            return cleared
+        cleared.add(max(held, key=lambda node: (held[node], -node.depth)))
 
 
 def content_costs(found: list[Block]) -> list[float]:
@@ -171,13 +211,16 @@ def content_costs(found: list[Block]) -> list[float]:
 
     A form counts against its blocks, unless it holds most of what else reads
     as content: then it encloses the article, as one around a whole page does.
+    Other doubtful nodes count unless they enclose the article.
     """
     costs, held, every = [content_cost(b) for b in found], Counter(), 0
+    cleared = _enclosing(found, costs)
+    costs = [c + sum(d.against for d in _around(b.node, "doubtful") if d not in cleared) for b, c in zip(found, costs, strict=True)]
     for block, cost in zip(found, costs, strict=True):
         if cost > 0:
             every += len(block.text)
-            held.update({id(f): len(block.text) for f in _forms(block.node)})
-    return [c + FORM * sum(2 * held[id(f)] <= every for f in _forms(b.node)) for b, c in zip(found, costs, strict=True)]
+            held.update({f: len(block.text) for f in _around(block.node, "form")})
+    return [c + FORM * sum(2 * held[f] <= every for f in _around(b.node, "form")) for b, c in zip(found, costs, strict=True)]
 
 
 def _distance(a: Node, b: Node) -> int:
@@ -198,7 +241,7 @@ def minimum_cut(terminal: list[float], edges: dict[tuple[int, int], float]) -> l
     the sink; `edges` are undirected.  Nodes tied more strongly than all their
     edges together keep that side in every minimum cut, so they are settled
     first and hand their edges on to their neighbours.  What remains is
-    solved by augmenting paths.
+    solved by augmenting paths, found level by level.
     """
     near: list[dict[int, float]] = [{} for _ in terminal]
     for (a, b), c in edges.items():
@@ -222,25 +265,38 @@ def minimum_cut(terminal: list[float], edges: dict[tuple[int, int], float]) -> l
     for i in rest:
         flow[i][source], flow[i][sink] = 0.0, max(0.0, -pull[i])
     while rest:
-        came, queue = {source: source}, deque([source])
-        while queue and sink not in came:
+        # levels by distance from the source, then as many augmenting paths along them as there are
+        level, queue = {source: 0}, deque([source])
+        while queue:
             i = queue.popleft()
             for j, c in flow[i].items():
-                if c > 1e-9 and j not in came:
-                    came[j] = i
+                if c > 1e-9 and j not in level:
+                    level[j] = level[i] + 1
                     queue.append(j)
-        if sink not in came:
+        if sink not in level:
             for i in rest:
-                side[i] = i in came
+                side[i] = i in level
             break
-        path, j = [], sink
-        while j != source:
-            path.append((came[j], j))
-            j = came[j]
-        least = min(flow[i][j] for i, j in path)
-        for i, j in path:
-            flow[i][j] -= least
-            flow[j][i] = flow[j].get(i, 0.0) + least
+        arcs, path = {i: list(flow[i]) for i in level}, [source]
+        while path:
+            i = path[-1]
+            if i == sink:
+                steps = list(pairwise(path))
+                least = min(flow[a][b] for a, b in steps)
+                for a, b in steps:
+                    flow[a][b] -= least
+                    flow[b][a] = flow[b].get(a, 0.0) + least
+                full = next(k for k, (a, b) in enumerate(steps) if flow[a][b] <= 1e-9)
+                del path[full + 1:]
+                continue
+            while arcs[i] and not (flow[i][arcs[i][-1]] > 1e-9 and level.get(arcs[i][-1]) == level[i] + 1):
+                arcs[i].pop()
+            if arcs[i]:
+                path.append(arcs[i][-1])
+            else:
+                path.pop()
+                if path:
+                    arcs[path[-1]].pop()
     return side
 
 

@@ -108,7 +108,7 @@ class Aligner(Recent):
         new = self.missing(split)
         for start in range(0, len(new), 8192):
             self.learn(new[start: start + 8192])
-        out = [[self[w] for w in ws] for ws in split]
+        out = [list(map(self.__getitem__, ws)) for ws in split]
         for w in new:
             if len(w) > LONGEST_KEPT:
                 del self[w]

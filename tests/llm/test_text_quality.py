@@ -1,5 +1,6 @@
 import hashlib
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -197,6 +198,27 @@ def test_main_text_inside_a_marked_body_or_a_form_around_the_page():
     assert main_text.extract(f"<body><form>{plain}</form></body>") == main_text.extract(f"<body>{plain}</body>") != ""
 
 
+SENTENCES = [f"Paragraph {i} of the article, which says something in a whole sentence." for i in range(5)]
+
+
+@pytest.mark.parametrize("around", [
+    '<div class="site has-sidebar">{}</div>', '<div class="menu-closed wrapper">{}</div>', '<article class="post comments-open">{}</article>',
+    '<article class="category-social-science">{}</article>', '<article title="the hidden truth">{}</article>',
+    '<main class="content no-sidebar">{}</main>', '<div class="sidebar-layout"><div class="widget">{}</div></div>'])
+def test_names_around_an_article_do_not_hide_it(around):
+    rest = '<nav><a href="/a">Home</a></nav><div class="comments"><p>A reader says that this is a long comment, in two parts. Here.</p></div>'
+    body = "<h1>The heading</h1>" + "".join(f"<p>{s}</p>" for s in SENTENCES)
+    assert main_text.extract(around.format(body + rest)) == "\n".join(["The heading", *SENTENCES])
+
+
+def test_long_and_broken_pages_take_time_in_proportion():
+    unsure = "".join(f"<div><div>{'some words here ' * (i % 7)}{'.' * (i % 2)}</div></div>" for i in range(8000))
+    for page in (unsure, "<a " * 8000, "<div>x" * 8000, "<b>x</i>" * 8000, "<p>x<span>" * 8000):
+        start = time.process_time()
+        main_text.extract(page)
+        assert time.process_time() - start < 3  # a second or less on an idle machine
+
+
 def test_minimum_cut_equals_brute_force():
     rng = np.random.default_rng(3)
     for _ in range(60):
@@ -212,6 +234,15 @@ def test_minimum_cut_equals_brute_force():
         assert abs(cost(main_text.minimum_cut(terminal, edges)) - best) < 1e-6
 
 
+def test_language_model_without_texts_to_learn_from(spark):
+    text_session(spark)
+    assert bilinear_lm.score(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+    held_out = [i for i in range(100) if zlib.crc32(str(i).encode()) % 10 == 0][:3]
+    rows = bilinear_lm.score(spark.createDataFrame([(i, "some words") for i in held_out], "doc_id long, text string")).collect()
+    assert [(r.held_out, r.n_tokens, r.n_known, r.train_tokens, r.base_score) for r in rows] == [(True, 3, 0, 0, 0.0)] * 3
+    assert all(r.score < 0 for r in rows)
+
+
 def test_language_model_learns_from_every_word(spark):
     # made-up texts of 15 words, 16 with the end; each place has 12 words of its own, and each word tells the next
     ids = sorted(range(6000), key=lambda i: (zlib.crc32(str(i).encode()), i))
