@@ -9,8 +9,9 @@ of a text's terms, still agree when half of it has changed.  So the share of
 subsets in which two texts agree says how alike they are.
 
 Where near copies of one text are a large part of the corpus, their terms are
-too common for the lexicon.  A text with few terms in the lexicon therefore has
-its hashes over all its terms, and is compared with others by all terms.
+too common for the lexicon.  A fingerprint therefore has a second row of hashes,
+over all the text's terms, and a mark if few of them are in the lexicon; texts are
+compared by all terms where either has the mark.
 
 Term hashes are joined by exclusive or, which gives the same result as hashing
 the sorted terms would: it does not depend on their order.
@@ -18,9 +19,7 @@ the sorted terms would: it does not depend on their order.
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .common import words
@@ -29,7 +28,7 @@ LEAST_SHARE, MOST_SHARE = 0.001, 0.1  # of all documents that hold a lexicon ter
 # A subset of level k holds 1 in 2^k lexicon terms.  Most are small, as those tell degrees of likeness apart.
 LEVELS = [1, 2, 3, 4] + 4 * [5] + 6 * [6] + 8 * [7] + 10 * [8]
 ALWAYS = 0  # a term that every text has, so that each keeps a row
-FEW = 0.25  # a text with a smaller share of its terms in the lexicon is hashed over all of them
+FEW = 0.25  # a text with a smaller share of its terms in the lexicon is compared by all of them
 
 
 def _terms(text: Column) -> Column:
@@ -59,26 +58,49 @@ def _subset_hashes() -> list[Column]:
     return out
 
 
-def _sides(found: DataFrame, key: list[str]) -> DataFrame:
-    """`own` and `changed`: for either text its hashes over lexicon terms, `some`, over all terms, `every`, and whether it has `few` of the former."""
-    part = lambda side, known, c: F.max(F.when((F.col("side") == side) & (F.col("known") == known), F.col(c)))
+def fingerprints(rows: DataFrame, texts: list[str], known: DataFrame) -> DataFrame:
+    """`rows` with each column named in `texts` replaced by its fingerprint; `known` is the lexicon.
+
+    A fingerprint has the hashes over lexicon terms, `some`, over all terms,
+    `every`, and whether the text has `few` of the former.  Equal texts have
+    equal fingerprints, and null texts count as empty.  A text without terms in any
+    subset has a hash of the whole text in `every`, and is like equal texts
+    only.  Repeated rows each keep their own.
+    """
+    key = ["_row", *(c for c in rows.columns if c not in texts)]
+    sides = F.explode(F.array(*[F.struct(F.lit(i).alias("side"), F.coalesce(c, F.lit("")).alias("body")) for i, c in enumerate(texts)]))
+    found = rows.withColumn("_row", F.monotonically_increasing_id()).select(*key, sides.alias("_s"))
+    term = F.explode(F.array_append(_terms(F.col("_s.body")), F.lit("\n"))).alias("_t")  # no term holds white space
+    found = found.select(*key, F.col("_s.side").alias("_side"), F.xxhash64("_s.body").alias("_whole"), term)
+    found = found.withColumn("term", F.when(F.col("_t") == "\n", ALWAYS).otherwise(F.xxhash64("_t"))).drop("_t")
+    found = found.join(F.broadcast(known.withColumn("_in", F.lit(True))), "term", "left").withColumn("_known", F.col("_in").isNotNull())
+    found = found.groupBy(*key, "_side", "_whole", "_known").agg(
+        F.count_if(F.col("term") != ALWAYS).alias("_n"), *[h.alias(f"_h{i}") for i, h in enumerate(_subset_hashes())])
+    found = found.select(*key, "_side", "_whole", "_known", "_n", F.array(*[f"_h{i}" for i in range(len(LEVELS))]).alias("_hashes"))
+    part = lambda side, known, c: F.max(F.when((F.col("_side") == side) & (F.col("_known") == known), F.col(c)))
     parts = found.groupBy(*key).agg(*[
-        part(side, known, c).alias(f"{c}{side}{int(known)}") for side in (0, 1) for known in (False, True) for c in ("hashes", "n")],
-        *[F.max(F.when(F.col("side") == side, F.col("whole"))).alias(f"whole{side}") for side in (0, 1)])
+        part(side, known, c).alias(f"{c}{side}{int(known)}") for side in range(len(texts)) for known in (False, True) for c in ("_hashes", "_n")],
+        *[F.max(F.when(F.col("_side") == side, F.col("_whole"))).alias(f"_whole{side}") for side in range(len(texts))])
+    return parts.select(*key[1:], *[_joined(side).alias(name) for side, name in enumerate(texts)])
+
+
+def _joined(side: int) -> Column:
+    """The fingerprint from its parts."""
     empty = lambda hashes: F.forall(hashes, lambda x: x == 0)
-    zeros = F.array_repeat(F.lit(0).cast("long"), len(LEVELS))
+    some = F.coalesce(f"_hashes{side}1", F.array_repeat(F.lit(0).cast("long"), len(LEVELS)))
+    every = F.zip_with(some, f"_hashes{side}0", lambda a, b: a.bitwiseXOR(b))
+    n = F.coalesce(f"_n{side}1", F.lit(0))
+    few = (n < FEW * (n + F.col(f"_n{side}0"))) | empty(some)
+    return F.struct(some.alias("some"), F.when(empty(every), F.array(f"_whole{side}")).otherwise(every).alias("every"), few.alias("few"))
+
 
-    for side in (0, 1):
-        parts = parts.withColumn(f"some{side}", F.coalesce(f"hashes{side}1", zeros))
-        parts = parts.withColumn(f"every{side}", F.zip_with(f"some{side}", f"hashes{side}0", lambda a, b: a.bitwiseXOR(b)))
-        n = F.coalesce(f"n{side}1", F.lit(0))
-        parts = parts.withColumn(f"few{side}", (n < FEW * (n + F.col(f"n{side}0"))) | empty(F.col(f"some{side}")))
-        parts = parts.withColumn(f"every{side}", F.when(empty(F.col(f"every{side}")), F.array(f"whole{side}")).otherwise(F.col(f"every{side}")))
-    whole = lambda side: F.struct(*[F.col(f"{c}{side}").alias(c) for c in ("some", "every", "few")])
-    return parts.select(*key, whole(0).alias("own"), whole(1).alias("changed"))
+def written(fingerprint: str) -> Column:
+    """A fingerprint as text: `f` if few terms are in the lexicon, else `m`, then both rows of hashes in hexadecimal."""
+    code = lambda hashes: F.array_join(F.transform(hashes, lambda x: F.lpad(F.hex(x.bitwiseAND(0xFFFFFFFF)), 8, "0")), "")
+    return F.concat(F.when(F.col(f"{fingerprint}.few"), "f").otherwise("m"), code(F.col(f"{fingerprint}.some")), F.lit("-"), code(F.col(f"{fingerprint}.every")))
 
 
-def _alike(a: str, b: str) -> Column:
+def alike(a: str, b: str) -> Column:
     """How alike two texts are, by their lexicon terms, or by all terms if either has few of them."""
     few = F.col(f"{a}.few") | F.col(f"{b}.few")
     side = lambda c: F.when(few, F.col(f"{c}.every")).otherwise(F.col(f"{c}.some"))
@@ -91,68 +113,3 @@ def likeness(a: Column, b: Column) -> Column:
     used = F.size(F.filter(both, lambda x: (x["a"] != 0) | (x["b"] != 0)))
     same = F.size(F.filter(both, lambda x: (x["a"] != 0) & (x["a"] == x["b"])))
     return F.when(used > 0, same / used).otherwise(F.lit(0.0))
-
-
-def _with_next(docs: DataFrame) -> DataFrame:
-    """Documents with the text that follows in descending order of doc_id, the first again after the last.
-
-    The id range is cut into about as many buckets as a bucket has documents,
-    and each bucket is ordered on its own.  The first document of a bucket
-    also appears at the end of the bucket before it, marked `guest`.
-    """
-    low, high, n = docs.agg(F.min("doc_id"), F.max("doc_id"), F.count(F.lit(1))).first()
-    low = (low if low is not None else 0) - 1
-    width = max(1, math.ceil(((high if high is not None else 0) - low + 1) / max(1, math.isqrt(n))))
-    place = F.coalesce(F.col("doc_id").cast("long"), F.lit(low))
-    rows = docs.select(
-        F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"), place.alias("place"),
-        F.floor((place - low) / width).alias("bucket"))
-    first = rows.groupBy("bucket").agg(F.max("place").alias("place"))
-    above = F.lead("bucket").over(Window.orderBy("bucket"))
-    lowest = F.min("bucket").over(Window.partitionBy())
-    first = first.select(F.coalesce(above, lowest).alias("goes_to"), "bucket", "place")
-    # as many rows as there are buckets, the square root of the number of documents
-    guests = rows.join(F.broadcast(first), ["bucket", "place"]).select("doc_id", "text", "place", F.col("goes_to").alias("bucket"))
-    every = rows.withColumn("guest", F.lit(False)).unionByName(guests.withColumn("guest", F.lit(True)))
-    order = Window.partitionBy("bucket").orderBy("guest", F.desc("place"), F.xxhash64("text"))
-    return every.select(
-        "bucket", "doc_id", "guest", "text", F.row_number().over(order).alias("at"), F.lead("text").over(order).alias("next_text"))
-
-
-def fingerprints(docs: DataFrame) -> DataFrame:
-    """Fingerprints of every text and of an edited copy of it, and how alike they are.
-
-    The edited copy has the last half of its characters replaced by the first
-    ones of the next document, in descending order of doc_id.  Returns doc_id,
-    n_chars, edited_sha256, fingerprint, edited_fingerprint, near_edited and
-    near_next.  Equal texts have equal fingerprints.  Null texts count as
-    empty.  A text with few lexicon terms has its fingerprint over all its
-    terms, and is compared by all terms; one without terms in any subset has a
-    hash of the whole text instead, and is like equal texts only.  Rows without doc_id come last in the order,
-    rows that share one are ordered by their text.
-    """
-    half = F.expr("length(text) div 2").cast("int")
-    edited = F.concat(F.expr("left(text, cast(length(text) - length(text) div 2 as int))"), F.left(F.coalesce("next_text", F.lit("")), half))
-    rows = _with_next(docs).withColumn("edited", edited)
-    sides = F.explode(F.array(F.struct(F.lit(0).alias("side"), F.col("text").alias("body")),
-                              F.struct(F.lit(1).alias("side"), F.col("edited").alias("body")))).alias("s")
-    key = ["bucket", "at", "guest", "doc_id", "n_chars", "edited_sha256"]
-    texts = rows.select(
-        "bucket", "at", "guest", "doc_id", F.length("text").cast("long").alias("n_chars"),
-        F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"), sides)
-    terms = F.explode(F.array_append(_terms(F.col("s.body")), F.lit("\n"))).alias("t")
-    terms = texts.select(*key, "s.side", F.xxhash64("s.body").alias("whole"), terms)
-    terms = terms.select(*key, "side", "whole", F.when(F.col("t") == "\n", ALWAYS).otherwise(F.xxhash64("t")).alias("term"))
-    known = lexicon(docs).withColumn("in_lexicon", F.lit(True))
-    found = terms.join(F.broadcast(known), "term", "left").withColumn("known", F.col("in_lexicon").isNotNull())
-    found = found.groupBy(*key, "side", "whole", "known").agg(
-        F.count_if(F.col("term") != ALWAYS).alias("n"), *[h.alias(f"h{i}") for i, h in enumerate(_subset_hashes())])
-    found = found.select(*key, "side", "whole", "known", "n", F.array(*[f"h{i}" for i in range(len(LEVELS))]).alias("hashes"))
-    pairs = _sides(found, key)
-    following = F.lead("own").over(Window.partitionBy("bucket").orderBy("at"))
-    shown = lambda c: F.when(F.col(f"{c}.few"), F.col(f"{c}.every")).otherwise(F.col(f"{c}.some"))
-    written = lambda c: F.array_join(F.transform(shown(c), lambda x: F.lpad(F.hex(x.bitwiseAND(0xFFFFFFFF)), 8, "0")), "")
-    return pairs.withColumn("following", following).where("not guest").select(
-        "doc_id", "n_chars", "edited_sha256", written("own").alias("fingerprint"), written("changed").alias("edited_fingerprint"),
-        _alike("own", "changed").alias("near_edited"),
-        _alike("own", "following").alias("near_next"))

@@ -69,8 +69,9 @@ def write_token_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fingerprint_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """I-Match fingerprints of every document, and how they follow an edit."""
-    return imatch.fingerprints(read_table(spark, folder, "documents"))
+    """The I-Match fingerprint of every document."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return imatch.fingerprints(docs, ["text"], imatch.lexicon(docs)).select("doc_id", imatch.written("text").alias("fingerprint"))
 
 
 def judge_documents(spark: SparkSession, folder: str) -> DataFrame:

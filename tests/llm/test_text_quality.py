@@ -1,4 +1,3 @@
-import hashlib
 import re
 import time
 import zlib
@@ -6,6 +5,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import xxhash
 
 import corpus_pipeline
 from dialtone.llm import bilinear_lm, imatch, main_text, mixture, robust_outliers, rule_ensemble
@@ -61,35 +61,35 @@ def test_junk_in_small_sources_is_an_outlier(spark):
     assert np.mean([got[i] for i in got if i < 1000 or i < 2000 and (i - 1000) % 3]) > 0.98
 
 
-def test_fingerprints_follow_the_edit_rule(docs):
-    first = docs.dropDuplicates(["doc_id"])
-    got = {r.doc_id: r for r in imatch.fingerprints(first).collect()}
-    assert len(got) == len(TEXTS)
-    for i, text in enumerate(TEXTS):
-        text, following = text or "", TEXTS[i - 1] or ""
-        half = len(text) // 2
-        edited = text[:len(text) - half] + following[:half]
-        assert got[i].n_chars == len(text) and got[i].edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
-        assert 0 <= got[i].near_edited <= 1 and 0 <= got[i].near_next <= 1
-    assert got[3].fingerprint == got[4].fingerprint != got[0].fingerprint
-    assert imatch.fingerprints(docs.limit(0)).count() == 0
-
-
-def test_fingerprints_of_a_large_group_of_near_copies(spark):
-    # made-up texts: a third of all are one text with four words changed
-    rng = np.random.default_rng(5)
-    text = lambda: [f"v{k}" for k in rng.integers(0, 3000, 200)]
-    one, rows = text(), []
-    for i in range(600):
-        own = list(one) if i < 200 else text()
-        for k in rng.integers(0, 200, 4):
-            own[k] = f"v{rng.integers(0, 3000)}"
-        rows.append((i, " ".join(own)))
-    got = {r.doc_id: r for r in imatch.fingerprints(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
-    near = lambda ids, c: np.mean([got[i][c] for i in ids])
-    assert near(range(1, 200), "near_next") > 0.6 and near(range(201, 600), "near_next") < 0.05
-    # an edited copy has lost half of its text's terms
-    assert near(range(1, 200), "near_edited") > 0.1 and near(range(201, 600), "near_edited") > 0.1
+def fingerprint_by_hand(text, known):
+    """The hashes of a text's lexicon terms and of all its terms, with the xxhash library."""
+    signed = lambda h: h - (h >> 63 << 64)
+    hashed = lambda value, size, seed=42: xxhash.xxh64_intdigest((value % (1 << 8 * size)).to_bytes(size, "little"), seed)
+    some, every = [0] * len(imatch.LEVELS), [0] * len(imatch.LEVELS)
+    for word in set(words((text or "").lower())):
+        term = xxhash.xxh64_intdigest(word.encode(), 42)
+        for i, level in enumerate(imatch.LEVELS):
+            bits = hashed(i // 6, 4, hashed(term, 8)) >> 10 * (i % 6)
+            if bits % (1 << level) == 0:
+                every[i] ^= hashed(term, 8)
+                some[i] ^= hashed(term, 8) if signed(term) in known else 0
+    return [signed(h) for h in some], [signed(h) for h in every]
+
+
+def test_fingerprints_equal_those_by_hand(docs):
+    held = Counter(w for r in docs.collect() for w in set(words((r.text or "").lower())))
+    known = {r.term for r in imatch.lexicon(docs).collect()}
+    n = docs.count()
+    in_band = [w for w, k in held.items() if max(2, imatch.LEAST_SHARE * n) <= k <= max(2, imatch.MOST_SHARE * n)]
+    assert known == {h - (h >> 63 << 64) for h in (xxhash.xxh64_intdigest(w.encode(), 42) for w in in_band)}
+    rows = imatch.fingerprints(docs, ["text"], imatch.lexicon(docs)).collect()
+    assert len(rows) == n and {r.size for r in rows} == {"extra"}
+    for r in rows:
+        some, every = fingerprint_by_hand(TEXTS[r.doc_id], known)
+        assert r.text.some == some and (r.text.every == every if any(every) else len(r.text.every) == 1)
+    by_id = {r.doc_id: r.text for r in rows}
+    assert by_id[3] == by_id[4] != by_id[0]  # null and empty texts are equal
+    assert imatch.fingerprints(docs.limit(0), ["text"], imatch.lexicon(docs.limit(0))).count() == 0
 
 
 def test_mixture_meets_targets(spark):
