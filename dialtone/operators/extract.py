@@ -241,27 +241,30 @@ def extract_category_links(pages: DataFrame) -> DataFrame:
                            F.col("l.code").alias("code"), F.col("l.url").alias("url"))
 
 
-def page_yield(pages: DataFrame, carry: list[str] | None = None) -> DataFrame:
-    """Per page with a URL and HTML: how many rows it yields (category listings or search results)."""
-    usable = pages.where(_nonempty("html") & _nonempty("url"))
-    parsed = page_parts(usable, ["listing", "search"], carry=carry)
-    n_listing = F.size(F.coalesce(available_rows(F.col("tier_rows")), F.array().cast(PAIR)))
-    n_search = F.size(F.coalesce(F.col("results"), F.array().cast(RESULT)))
-    return parsed.withColumn("n_rows", F.when(F.col("source") == "cat_market", n_listing)
-                             .when(F.col("source") == "tn_search", n_search)).drop("tier", "tier_rows", "results")
+def parsed_pages(pages: DataFrame, carry: list[str], links: bool = False) -> DataFrame:
+    """All that a crawl reads from its pages, in one parse of each, keyed by snap_id.
 
+    `rows` has a category page's available listings, `results` a search
+    page's results, and `next_url`, if `links` is asked for, the link to the
+    next page.  `empty` marks pages with a URL and HTML that yielded nothing.
+    `html` and the `carry` columns pass through.
+    """
+    parts = ["listing", "search", *(["next_url"] if links else [])]
+    parsed = page_parts(pages, parts, carry=["source", "url", "fetched_at", "html", *carry])
+    parsed = parsed.withColumn("rows", F.coalesce(available_rows(F.col("tier_rows")), F.array().cast(PAIR)))
+    parsed = parsed.withColumn("results", F.coalesce("results", F.array().cast(RESULT))).drop("tier_rows")
+    found = F.when(F.col("source") == "cat_market", F.size("rows")).when(F.col("source") == "tn_search", F.size("results"))
+    return parsed.withColumn("empty", F.coalesce(found == 0, F.lit(False)) & _nonempty("url") & _nonempty("html"))
 
-def quarantine_empty_pages(pages: DataFrame) -> DataFrame:
-    """Pages that yielded nothing, one entry per (source, url), newest page's HTML kept.
 
-    The body travels with the parse output and is filtered to empty pages
-    before the only shuffle, an aggregation by (source, url) that Spark
-    combines partially per task.
+def quarantine(parsed: DataFrame) -> DataFrame:
+    """Of parsed pages, those that yielded nothing, one entry per (source, url) with the newest page's HTML.
+
+    Only empty pages reach the shuffle, an aggregation that Spark combines
+    partially per task.
     """
-    counted = page_yield(pages, carry=["source", "url", "fetched_at", "html"])
-    empty = counted.where(F.col("n_rows") == 0)
     newest = F.struct("fetched_at", "snap_id")
-    g = empty.groupBy("source", "url").agg(
+    g = parsed.where("empty").groupBy("source", "url").agg(
         F.max_by(F.struct("html", "fetched_at"), newest).alias("n"),
         F.min("fetched_at").alias("created_at"),
     )
@@ -269,3 +272,8 @@ def quarantine_empty_pages(pages: DataFrame) -> DataFrame:
         "source", "url", "n.html", F.lit("no_numbers_extracted").alias("reason"), "created_at",
         F.col("n.fetched_at").alias("updated_at"),
     )
+
+
+def quarantine_empty_pages(pages: DataFrame) -> DataFrame:
+    """Pages that yielded nothing, one entry per (source, url)."""
+    return quarantine(parsed_pages(pages.where(_nonempty("html") & _nonempty("url")), []))

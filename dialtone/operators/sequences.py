@@ -26,23 +26,19 @@ def _price_struct(c: str = "price"):
 def price_steps(obs: DataFrame, bucket: int = SEQ_BUCKET) -> DataFrame:
     """Every observation with the price before it, and whether that makes it a change.
 
-    `obs` has seq, phone, price, crawled_at and `fresh` (no repeated seq).  A
-    row's predecessor is the previous row of its phone in seq order: within
-    its seq bucket by `lag`, else the last row of the phone's previous
-    non-empty bucket.  `affected` marks rows that are fresh or follow a fresh
-    one, the only ones whose outcome fresh rows can alter.
+    `obs` has seq, phone, price and crawled_at (no repeated seq).  A row's
+    predecessor is the previous row of its phone in seq order: within its
+    seq bucket by `lag`, else the last row of the phone's previous non-empty
+    bucket.
     """
-    own = F.struct(F.col("price").alias("p"), F.col("fresh").alias("f"))
     rows = obs.withColumn("bucket", F.floor(F.col("seq") / bucket))
-    ends = rows.groupBy("phone", "bucket").agg(F.max_by(own, F.col("seq")).alias("_end"))
+    ends = rows.groupBy("phone", "bucket").agg(F.max_by(_price_struct(), F.col("seq")).alias("_end"))
     ends = ends.withColumn("_before", F.lag("_end").over(Window.partitionBy("phone").orderBy("bucket")))
-    rows = rows.withColumn("_prev", F.lag(own).over(Window.partitionBy("phone", "bucket").orderBy("seq")))
+    rows = rows.withColumn("_prev", F.lag(_price_struct()).over(Window.partitionBy("phone", "bucket").orderBy("seq")))
     rows = rows.join(ends.select("phone", "bucket", "_before"), ["phone", "bucket"])
     prev = F.coalesce(F.col("_prev"), F.col("_before"))
-    return rows.select(
-        "seq", "phone", "price", prev["p"].alias("previous_price"), "crawled_at",
-        (prev.isNull() | ~F.col("price").eqNullSafe(prev["p"])).alias("changed"),
-        (F.col("fresh") | F.coalesce(prev["f"], F.lit(False))).alias("affected"))
+    return rows.select("seq", "phone", "price", prev["p"].alias("previous_price"), "crawled_at",
+                       (prev.isNull() | ~F.col("price").eqNullSafe(prev["p"])).alias("changed"))
 
 
 def price_runs(obs: DataFrame, bucket: int = SEQ_BUCKET) -> DataFrame:

@@ -72,11 +72,26 @@ def merge_last_write(listings: DataFrame) -> DataFrame:
 
 @dataclass
 class CrawlOutputs:
-    """Everything one crawl produces; each frame is written as its own table version."""
+    """Everything one crawl produces; each frame is written as its own table version.
+
+    `parsed` has what was read from the pages, in one parse, for further reports on them.
+    """
 
     store: DataFrame
     archive: DataFrame
     quarantine: DataFrame
+    parsed: DataFrame
+
+
+SEED_KEYS = ["state", "npa", "country"]
+
+
+def parse_once(pages: DataFrame, links: bool = False) -> DataFrame:
+    """The stored result of parsing each page once; only pages that yielded nothing keep their HTML in it."""
+    seeds = [F.col("meta").getItem(k).alias(f"meta_{k}") for k in SEED_KEYS]
+    found = X.parsed_pages(pages.select("snap_id", "source", "url", "html", "page_no", "fetched_at", *seeds),
+                           ["page_no", *(f"meta_{k}" for k in SEED_KEYS)], links)
+    return materialized(found.withColumn("html", F.when(F.col("empty"), F.col("html"))))
 
 
 def archived_category_pages(pages: DataFrame) -> DataFrame:
@@ -91,35 +106,37 @@ def archived_category_pages(pages: DataFrame) -> DataFrame:
     return cat.join(newest.select("snap_id"), "snap_id", "left_semi")
 
 
-def category_observations(pages: DataFrame) -> DataFrame:
-    per_page = X.listings_per_page(pages, carry=["url", "fetched_at"])
-    rows = per_page.select("snap_id", "url", "fetched_at", F.posexplode("rows").alias("pos", "r"))
+def category_observations(parsed: DataFrame) -> DataFrame:
+    """The listings of parsed category pages, in the layout of the category store."""
+    rows = parsed.where(F.col("source") == CATEGORY).select("snap_id", "url", "fetched_at", F.posexplode("rows").alias("pos", "r"))
     return rows.select(
         F.col("r.phone").alias("phone"), F.col("r.price").alias("price"), F.col("url").alias("source_url"),
         F.col("fetched_at").alias("crawled_at"), page_order().alias("ord"),
     )
 
 
-def category_crawl(listings: DataFrame, pages: DataFrame) -> CrawlOutputs:
+def category_crawl(listings: DataFrame, pages: DataFrame, links: bool = False) -> CrawlOutputs:
     """Fetched category pages update the category store by the replace-on-price-change rule."""
     start = merge_replace_on_price_change(listings).select(
         "phone", "price", "source_url", "crawled_at", stored_order(F.col("seq")).alias("ord")
     )
-    obs = start.unionByName(materialized(category_observations(pages.where(F.col("source") == CATEGORY))))
-    store = keep_last_price_change(obs, "phone", "ord").select("phone", "price", "source_url", "crawled_at")
     cat_pages = pages.where(F.col("source") == CATEGORY)
-    return CrawlOutputs(store, archive_pages(cat_pages), X.quarantine_empty_pages(cat_pages))
+    parsed = parse_once(cat_pages, links)
+    obs = start.unionByName(category_observations(parsed))
+    store = keep_last_price_change(obs, "phone", "ord").select("phone", "price", "source_url", "crawled_at")
+    return CrawlOutputs(store, archive_pages(cat_pages), X.quarantine(parsed), parsed)
 
 
-def search_observations(pages: DataFrame, meta_keys: tuple[str, ...] = ()) -> DataFrame:
-    """Non-empty search results of `pages` with their page's URL, time, page number and seed."""
-    with_meta = pages.select(
-        "snap_id", "source", "url", "html", "page_no", "fetched_at",
-        *[F.col("meta").getItem(k).alias(f"meta_{k}") for k in meta_keys],
-    )
-    carry = ["url", "page_no", "fetched_at", *[f"meta_{k}" for k in meta_keys]]
-    per_page = X.results_per_page(with_meta, carry=carry)
-    rows = per_page.select(*carry, "snap_id", F.posexplode("results").alias("pos", "r"))
+def next_links(parsed: DataFrame) -> DataFrame:
+    """Per category page address, the link to the next page in its newest fetch."""
+    usable = parsed.where((F.col("source") == CATEGORY) & _nonempty("url"))
+    return usable.groupBy("url").agg(F.max_by("next_url", F.struct("fetched_at", "snap_id")).alias("next_url"))
+
+
+def search_observations(parsed: DataFrame) -> DataFrame:
+    """Non-empty results of parsed search pages with their page's URL, time, page number and seed."""
+    carry = ["url", "page_no", "fetched_at", *(f"meta_{k}" for k in SEED_KEYS)]
+    rows = parsed.where(F.col("source") == SEARCH).select(*carry, "snap_id", F.posexplode("results").alias("pos", "r"))
     return rows.where(_nonempty("r.number")).select(
         *carry, "snap_id", "pos", F.col("r.number").alias("phone"), F.col("r.price").alias("price"),
         page_order().alias("ord"),
@@ -136,14 +153,20 @@ def local_search_crawl(listings: DataFrame, pages: DataFrame) -> CrawlOutputs:
         "phone", "price", "source_url", "source", "crawled_at", stored_order(F.col("seq")).alias("ord")
     )
     fetched = local_pages(pages)
-    obs = materialized(search_observations(fetched)).select(
-        "phone", "price", F.col("url").alias("source_url"), F.lit(SEARCH).alias("source"),
-        F.col("fetched_at").alias("crawled_at"), "ord",
-    )
+    parsed = parse_once(fetched)
+    obs = local_rows(parsed)
     store = keep_last_write(start.unionByName(obs), "phone", "ord").select(
         "phone", "price", "source_url", "source", "crawled_at"
     )
-    return CrawlOutputs(store, archive_pages(fetched), X.quarantine_empty_pages(fetched))
+    return CrawlOutputs(store, archive_pages(fetched), X.quarantine(parsed), parsed)
+
+
+def local_rows(parsed: DataFrame) -> DataFrame:
+    """Results of parsed local search pages, in the layout of the local store."""
+    return search_observations(parsed).select(
+        "phone", "price", F.col("url").alias("source_url"), F.lit(SEARCH).alias("source"),
+        F.col("fetched_at").alias("crawled_at"), "ord",
+    )
 
 
 def feed_pages(pages: DataFrame, feed: str) -> DataFrame:
@@ -156,14 +179,20 @@ def patched_feed_crawl(listings: DataFrame, pages: DataFrame, feed: str) -> Craw
         "phone", *PATCHED, stored_order(F.col("seq")).alias("ord")
     )
     fetched = feed_pages(pages, feed)
-    obs = materialized(search_observations(fetched, ("npa", "country"))).select(
+    parsed = parse_once(fetched)
+    obs = patch_rows(parsed, feed)
+    store = keep_last_price_change(start.unionByName(obs), "phone", "ord").select("phone", *PATCHED)
+    return CrawlOutputs(store, archive_pages(fetched), X.quarantine(parsed), parsed)
+
+
+def patch_rows(parsed: DataFrame, feed: str) -> DataFrame:
+    """Results of parsed toll-free or global pages, in the layout of their store."""
+    return search_observations(parsed).select(
         "phone", "price", F.col("url").alias("source_url"), F.lit(feed).alias("type"),
         (F.col("meta_npa") if feed == "tollfree" else F.lit(None).cast("string")).alias("npa"),
         (F.col("meta_country") if feed == "global" else F.lit(None).cast("string")).alias("country"),
         F.col("page_no").alias("page"), F.col("fetched_at").alias("crawled_at"), "ord",
     )
-    store = keep_last_price_change(start.unionByName(obs), "phone", "ord").select("phone", *PATCHED)
-    return CrawlOutputs(store, archive_pages(fetched), X.quarantine_empty_pages(fetched))
 
 
 LEGACY_PATCHED = ["price", "state", "npa", "page", "source_url", "updated_at"]
@@ -176,7 +205,8 @@ def legacy_search_crawl(legacy: DataFrame, pages: DataFrame) -> CrawlOutputs:
         stored_order(F.lit(0)).alias("ord"),
     )
     fetched = local_pages(pages)
-    obs = materialized(search_observations(fetched, ("state", "npa"))).select(
+    parsed = parse_once(fetched)
+    obs = search_observations(parsed).select(
         "phone", "price", F.col("meta_state").alias("state"), F.col("meta_npa").alias("npa"),
         F.col("page_no").alias("page"), F.col("url").alias("source_url"),
         F.col("fetched_at").alias("updated_at"), F.col("fetched_at").alias("created_at"), "ord",
@@ -187,7 +217,7 @@ def legacy_search_crawl(legacy: DataFrame, pages: DataFrame) -> CrawlOutputs:
     store = kept.join(first, "phone").select(
         F.col("phone").alias("number"), "price", "state", "npa", "page", "source_url", "created_at", "updated_at"
     )
-    return CrawlOutputs(store, archive_pages(fetched), X.quarantine_empty_pages(fetched))
+    return CrawlOutputs(store, archive_pages(fetched), X.quarantine(parsed), parsed)
 
 
 def frontier_coverage(frontier: DataFrame, pages: DataFrame, history: DataFrame) -> DataFrame:

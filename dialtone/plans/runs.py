@@ -127,15 +127,14 @@ def run_category_crawl(spark: SparkSession, tables: str, out_root: str, as_of: d
     """
     configure(spark)
     pages, snaps = _read(spark, tables, "page_snapshots"), read_table(spark, tables, "lookup_snapshots")
-    out = C.category_crawl(_read(spark, tables, "number_listings"), pages)
+    out = C.category_crawl(_read(spark, tables, "number_listings"), pages, links=True)
     frontier = FR.frontier_urls(snaps).where(F.col("task") == "category_crawl")
-    edges = X.extract_next_links(C.archived_category_pages(pages))
     runs = read_table(spark, tables, "fetch_runs").where(F.col("task") == "category_crawl")
     return _write({
         "category_frontier": FR.due_frontier(frontier, read_table(spark, tables, "crawl_log"), as_of),
         "category_archive": out.archive,
         "category_quarantine": out.quarantine,
-        "category_chains": FR.walk_page_chains(edges.select("url", "next_url")),
+        "category_chains": FR.walk_page_chains(C.next_links(out.parsed)),
         "crawl_history": _history(spark, tables, "category_crawl"),
         "category_runs": R.summarize_crawl_runs(runs),
         "category_store": out.store,
@@ -158,10 +157,8 @@ def run_search_crawl(spark: SparkSession, tables: str, out_root: str, feed: str,
     if feed == "local":
         out = C.local_search_crawl(listings, pages)
         frontier = FR.frontier_urls(snaps).where(F.col("task") == "local_search")
-        per_page = X.page_parts(C.local_pages(pages).where(F.col("url") != ""), ["search"],
-                                carry=["url", "page_no", "fetched_at"])
-        per_page = per_page.select("snap_id", "url", "page_no", "fetched_at",
-                                   F.coalesce(F.size("results"), F.lit(0)).cast("bigint").alias("n"))
+        per_page = out.parsed.where(F.col("url") != "").select(
+            "snap_id", "url", "page_no", "fetched_at", F.size("results").cast("bigint").alias("n"))
         outputs.update({
             "local_seeds": SN.seed_refresh(snaps, as_of),
             "local_frontier": FR.due_frontier(frontier, read_table(spark, tables, "crawl_log"), as_of),

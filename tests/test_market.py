@@ -1,14 +1,16 @@
 """Market jobs against expected rows over small made-up tables, and replayed syncs against a plain walk."""
 
 import os
-import tempfile
 from datetime import datetime, timedelta, timezone
 from decimal import Decimal
+from functools import reduce
+
+from pyspark.sql import DataFrame
 
 from dialtone.plans import jobs, market
 from dialtone.sources.scans import union_listing_feeds
 from dialtone.sources.tables import SCHEMAS, read_table
-from dialtone.streaming.ingest import PageIngest, failing_urls, store_view
+from dialtone.streaming.ingest import category_store, failing_urls, read_pages
 
 AS_OF = jobs.AS_OF
 
@@ -96,10 +98,8 @@ def test_a_late_page_counts_at_its_own_time(spark):
     pages = [page(1, 10, ONE), page(2, 15, ONE), page(3, 12, "<div>305-555-0101 $2</div>")]
     found = []
     for split in ([pages], [pages[:2], pages[2:]]):
-        root = tempfile.mkdtemp(prefix="dialtone-stream-")
-        for i, batch in enumerate(split):
-            PageIngest(root)(table(spark, "page_snapshots", batch), i)
-        found.append(rows(store_view(spark, root, "category_store").select("phone", "price", "crawled_at")))
+        read = [read_pages(table(spark, "page_snapshots", batch)) for batch in split]
+        found.append(rows(category_store(reduce(DataFrame.unionByName, read)).select("phone", "price", "crawled_at")))
     assert found[0] == found[1] and found[0][0][1] == "$1" and found[0][0][2].hour == 15
 
 

@@ -1,12 +1,10 @@
 """Price-change events against a brute-force walk, with tiny seq buckets and split batches."""
 
-import tempfile
-
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from dialtone.operators.sequences import price_runs, price_steps
-from dialtone.streaming.ingest import PriceChanges, price_change_events
+from dialtone.streaming.ingest import price_change_events
 
 PRICES = st.sampled_from(["$1", "$2", None, ""])
 OBS = st.lists(st.tuples(st.sampled_from(["a", "b", "hot"]), PRICES), min_size=1, max_size=30)
@@ -24,8 +22,8 @@ def brute_force(rows):
 @settings(max_examples=15, deadline=None)
 @given(OBS, st.integers(min_value=1, max_value=4))
 def test_changes_equal_brute_force(spark, rows, bucket):
-    data = [(i, p, pr, None, True) for i, (p, pr) in enumerate(rows)]
-    obs = spark.createDataFrame(data, "seq long, phone string, price string, crawled_at timestamp, fresh boolean")
+    data = [(i, p, pr, None) for i, (p, pr) in enumerate(rows)]
+    obs = spark.createDataFrame(data, "seq long, phone string, price string, crawled_at timestamp")
     assert {tuple(r)[:4] for r in price_steps(obs, bucket).where("changed").collect()} == brute_force(rows)
 
 
@@ -35,12 +33,8 @@ def test_any_order_of_arrival_gives_the_same_events(spark, rows, rng):
     data = [(i, p, pr, None) for i, (p, pr) in enumerate(rows)]
     data.append(data[0])  # delivered twice
     rng.shuffle(data)
-    root = tempfile.mkdtemp(prefix="dialtone-changes-")
-    for batch in range(3):
-        part = spark.createDataFrame(data[batch::3], "seq long, phone string, price string, crawled_at timestamp")
-        PriceChanges(root)(part, batch)
-    PriceChanges(root)(part, 2)  # a batch that is repeated changes nothing
-    assert sorted(map(repr, (tuple(r)[:4] for r in price_change_events(spark, root).collect()))) == sorted(map(repr, brute_force(rows)))
+    obs = spark.createDataFrame(data, "seq long, phone string, price string, crawled_at timestamp")
+    assert sorted(map(repr, (tuple(r)[:4] for r in price_change_events(obs).collect()))) == sorted(map(repr, brute_force(rows)))
 
 
 def brute_force_runs(rows):
