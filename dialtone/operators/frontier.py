@@ -77,40 +77,30 @@ def walk_page_chains(archive_edges: DataFrame, max_rounds: int = 40) -> DataFram
     without a next link, at a link back into the chain, or at a link to a URL
     that is not archived.
 
-    Pointer doubling: every page keeps the pages that follow it (`seg`, at
-    most 2^r after round r) and the page right after those (`end`).  A round
-    joins each page with the page at its `end` and appends that page's
-    segment, so chains of any length need about log2(length) rounds rather
-    than one round per page.  Because each page has one next link, the path
-    from a page, once it revisits a page, only revisits pages, so the chain
-    is the path with repeats removed (`array_distinct`) and a path that has
-    looped stops growing.  Each round's table is checkpointed to the shared
-    checkpoint folder; exceeding `max_rounds` (2^40 pages) fails loudly.
+    List ranking by pointer doubling: after round r, `jumps` leads from each
+    page to the one 2^r links ahead, and `found` holds the first 2^r pages of
+    every chain, a row each with its start and number.  A round adds the
+    pages that its jumps lead to, so chains of any length need about
+    log2(length) rounds, and no row grows with its chain.  A path that comes
+    back to a page of its own only revisits pages from there on; the least number of
+    a page counts, and a round that finds no new page is the last.  Each
+    round's tables are checkpointed to the shared checkpoint folder;
+    exceeding `max_rounds` (2^40 pages) fails loudly.
     """
-    spark = archive_edges.sparkSession
-    checkpoint_root(spark)
+    checkpoint_root(archive_edges.sparkSession)
     edges = archive_edges.select("url", "next_url").checkpoint()
-    targets = edges.select(F.col("url").alias("_t"))
-    nodes = edges.join(targets, F.col("next_url") == F.col("_t"), "left").select(
-        "url", F.array("url").alias("seg"), F.col("_t").alias("end")
-    ).checkpoint()
-    for _ in range(max_rounds):
-        if nodes.where(F.col("end").isNotNull()).limit(1).count() == 0:
-            break
-        ahead = nodes.select(F.col("url").alias("_u"), F.col("seg").alias("_seg"), F.col("end").alias("_end"))
-        j = nodes.join(ahead, F.col("end") == F.col("_u"), "left")
-        grown = F.when(F.col("end").isNull(), F.col("seg")).otherwise(F.concat("seg", "_seg"))
-        looped = F.size(F.array_distinct(grown)) < F.size(grown)
-        nodes = j.select(
-            "url",
-            F.array_distinct(grown).alias("seg"),
-            F.when(F.col("end").isNull() | looped, F.lit(None).cast("string")).otherwise(F.col("_end")).alias("end"),
-        ).checkpoint()
-    else:
-        raise RuntimeError(f"page chains longer than 2^{max_rounds} pages")
-    starts = nodes.where(~F.col("url").rlike(r"[?&]page="))
-    pages = starts.select(F.col("url").alias("start_url"), F.posexplode("seg").alias("pos", "page_url"))
-    return pages.select("start_url", (F.col("pos") + 1).cast("int").alias("page_number"), F.col("page_url").alias("url"))
+    jumps = edges.join(edges.select(F.col("url").alias("next_url")), "next_url", "left_semi").select("url", F.col("next_url").alias("to")).checkpoint()
+    found = edges.where(~F.col("url").rlike(r"[?&]page=")).select(
+        F.col("url").alias("start_url"), "url", F.lit(1).cast("long").alias("number")).checkpoint()
+    n = found.count()
+    for r in range(max_rounds):
+        ahead = found.join(jumps, "url").select("start_url", F.col("to").alias("url"), (F.col("number") + (1 << r)).alias("number"))
+        found = found.unionByName(ahead).groupBy("start_url", "url").agg(F.min("number").alias("number")).checkpoint()
+        before, n = n, found.count()
+        if n == before:
+            return found.select("start_url", F.col("number").cast("int").alias("page_number"), "url")
+        jumps = jumps.join(jumps.select(F.col("url").alias("to"), F.col("to").alias("_far")), "to").select("url", F.col("_far").alias("to")).checkpoint()
+    raise RuntimeError(f"page chains longer than 2^{max_rounds} pages")
 
 
 def apply_listing_budget(per_page: DataFrame, max_numbers: int | None = 30) -> DataFrame:

@@ -387,6 +387,11 @@ def ingest_seed_json(spark: SparkSession, base: str) -> DataFrame:
     return seeds
 
 
+def audit_lookup_snapshots(spark: SparkSession, base: str) -> DataFrame:
+    """Which stored lookup documents are corrupt, and what each one gained or lost."""
+    return SN.audit_lookup_snapshots(_t(spark, base, "lookup_snapshots"))
+
+
 def ingest_npa_payloads(spark: SparkSession, base: str) -> DataFrame:
     """Distinct valid (state, area code) pairs of stored area-code payloads."""
     return SN.ingest_npa_payloads(_t(spark, base, "lookup_snapshots"))

@@ -10,6 +10,7 @@ written paths and, where the job reports counts, the counts.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,8 @@ from ..operators import reports as R
 from ..session import as_of_timestamp, configure, materialized
 from ..sources import sinks as SK
 from ..sources import snapshots as SN
+from ..sources.relational import upsert_catalog
+from ..sources.scans import scan_recent_listings
 from ..sources.tables import CATALOG, read_table
 from . import crawls as C
 from . import cycles as CY
@@ -189,7 +192,8 @@ def run_seed_refresh(spark: SparkSession, tables: str, out_root: str, as_of: dat
     The new snapshot's body is `{"combinations": [...], "timestamp", "total_count"}`,
     built by one aggregation over the chosen seeds (bounded by the area codes
     of the numbering plan).  Snapshots that earlier runs stored under
-    `out_root` count as well, so seeds are reused while they are fresh.
+    `out_root` count as well, so seeds are reused while they are fresh.  Seed
+    lists whose body is not valid JSON are reported as `corrupt_seed_snapshots`.
     """
     configure(spark)
     snaps, stored = read_table(spark, tables, "lookup_snapshots"), f"{out_root.rstrip('/')}/seed_snapshots"
@@ -210,7 +214,7 @@ def run_seed_refresh(spark: SparkSession, tables: str, out_root: str, as_of: dat
         (F.col("last") + 1).alias("snapshot_id"), F.lit("npa_list").alias("dataset"),
         F.lit(as_of).alias("taken_at"), "body",
     )
-    return _write({"seeds": seeds, "seed_snapshots": snapshot}, out_root)
+    return _write({"seeds": seeds, "seed_snapshots": snapshot, "corrupt_seed_snapshots": SN.ingest_seed_json(snaps)[1]}, out_root)
 
 
 def run_region_index_refresh(spark: SparkSession, tables: str, out_root: str) -> dict[str, str]:
@@ -273,6 +277,16 @@ def run_export_json_snapshot(spark: SparkSession, tables: str, folder: str) -> s
     return folder
 
 
+def run_catalog_upsert(spark: SparkSession, tables: str, url: str, table: str, rejects_root: str, connect: Callable[[], object],
+                       properties: dict[str, str] | None = None, as_of: datetime = AS_OF, days: int = 5, dry_run: bool = False) -> dict:
+    """Sync recent listings into the relational catalog by its unique key; see `relational.upsert_catalog`."""
+    configure(spark)
+    states = read_table(spark, tables, "state_dim")
+    recent = scan_recent_listings(_read(spark, tables, "number_listings"), as_of, days)
+    batch = M.latest_per_number(N.normalize_listings(recent, states, as_of))
+    return upsert_catalog(batch, as_of, connect, url, table, rejects_root, properties, dry_run)
+
+
 def run_publish_catalog(spark: SparkSession, tables: str, catalog_root: str, url: str, table: str,
                         rejects_root: str, properties: dict[str, str] | None = None) -> str:
     """Publish the newest catalog to a relational table; rows wider than its columns go to rejects."""

@@ -28,6 +28,8 @@ def configure(spark: SparkSession) -> SparkSession:
     conf.set("spark.sql.adaptive.enabled", "true")
     conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
     conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    # JSON documents in which an object repeats a key are read, and its last value counts.
+    conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # Arrow batches handed to the page parser: fetched pages run up to a few
     # hundred KB, so smaller batches bound a Python worker's memory.
     conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2000")

@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from .tables import LISTINGS
 
+LANDING_DATE = "crawl_date"
+LANDING_FILE_ROWS = 5_000_000
+
 TIME_PROBE_ORDER = ["created_at", "updated_at", "crawled_at", "logged_at"]
 
 
@@ -23,8 +26,27 @@ def in_window(column: str, as_of: datetime, days: int):
 
 
 def scan_recent_listings(listings: DataFrame, as_of: datetime, days: int = 5) -> DataFrame:
-    """Listing rows crawled in the `days` before `as_of`, repeats kept."""
-    return listings.where(in_window("crawled_at", as_of, days))
+    """Listing rows crawled in the `days` before `as_of`, repeats kept.
+
+    Of a table that `land_listings` wrote, only the window's date partitions are read.
+    """
+    kept = listings.where(in_window("crawled_at", as_of, days))
+    if LANDING_DATE in listings.columns:
+        first, last = ((as_of - timedelta(days=d)).date() for d in (days, 0))
+        kept = kept.where(F.col(LANDING_DATE).between(F.lit(first), F.lit(last))).drop(LANDING_DATE)
+    return kept
+
+
+def land_listings(listings: DataFrame, path: str) -> None:
+    """Append raw listing rows to the landing table at `path`, partitioned by the UTC date of their crawl.
+
+    Rows without a crawl time go to the partition of null dates.  A date is
+    spread over several files by seq, since one day, or most of a first load,
+    may hold a large share of all rows.
+    """
+    dated = listings.withColumn(LANDING_DATE, F.to_date("crawled_at"))
+    spread = F.floor(F.col("seq") / LANDING_FILE_ROWS)
+    dated.repartition(LANDING_DATE, spread).write.partitionBy(LANDING_DATE).mode("append").parquet(path)
 
 
 def scan_recent_legacy(legacy: DataFrame, as_of: datetime, days: int = 5) -> DataFrame:

@@ -42,3 +42,10 @@ def test_random_graphs(spark):
         names = [f"p{i}" + ("?page=2" if rng.random() < 0.3 else "") for i in range(60)]
         edges = {u: rng.choice(names + [None, "gone"]) for u in names}
         assert run(spark, edges) == walk(edges)
+
+
+def test_a_chain_of_many_pages(spark):
+    n = 20_000
+    pages = spark.range(n).selectExpr("if(id = 0, 's', concat('s?page=', id)) AS url", "concat('s?page=', id + 1) AS next_url")
+    got = walk_page_chains(pages)
+    assert got.count() == n and got.selectExpr("count_if(url = concat('s?page=', page_number - 1))").first()[0] == n - 1

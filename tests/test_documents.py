@@ -234,3 +234,68 @@ def test_build_keyword_frontier(spark, base):
 def test_urljoin_agrees_for_relative_links():
     # the page scanner resolves links with the standard library, as the rules ask (RFC 3986)
     assert urljoin("https://a.example/categories/X/1?page=2", "?page=3") == "https://a.example/categories/X/1?page=3"
+
+
+def pairs_of(snapshot):
+    """The (state, area code) pairs of one document, by the rules of its dataset."""
+    body = _loads(snapshot["body"])
+    if snapshot["dataset"] == "region_index":
+        regions = (body or {}).get("regions") or {}
+        return {(state, e["code"]) for state, r in regions.items() for e in r["area_codes"] if e.get("code") and e.get("url")}
+    if snapshot["dataset"] == "npa_payload":
+        items = [(x.get("state"), x.get("npa")) for x in (body or {}).get("data") or [] if isinstance(x, dict)]
+    elif isinstance(body, dict) and "combinations" in body:
+        items = [_pair(x) for x in body["combinations"] or []]
+    elif isinstance(body, dict):
+        items = [(k, n) for k, v in body.items() if k != "data" for n in (v if isinstance(v, list) else [v])]
+    else:
+        items = [_pair(x) for x in body or []]
+    texts = [(_text(a), _text(b)) for a, b in items]
+    return {(a.upper(), b) for a, b in texts if a and b and len(b) == 3}
+
+
+def _pair(item):
+    if isinstance(item, dict):
+        return item.get("state") or item.get("stateCode"), item.get("npa") or item.get("areaCode")
+    return tuple(item) if isinstance(item, list) and len(item) == 2 else (None, None)
+
+
+def audited(snapshots):
+    out, last = set(), {}
+    for s in sorted(snapshots, key=lambda s: (utc(s["taken_at"]), s["snapshot_id"])):
+        pairs, (previous, old) = pairs_of(s), last.get(s["dataset"], (None, None))
+        change = (None, None) if previous is None else (len(pairs - old), len(old - pairs))
+        out.add((s["snapshot_id"], s["dataset"], _loads(s["body"]) is not None, len(pairs), previous, *change))
+        if pairs:
+            last[s["dataset"]] = s["snapshot_id"], pairs
+    return out
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_audit_of_snapshots(spark, data_root, folder):
+    base = os.path.join(data_root, folder)
+    assert {tuple(r) for r in jobs.audit_lookup_snapshots(spark, base).collect()} == audited(rows(spark, base, "lookup_snapshots"))
+
+
+def test_audit_of_odd_snapshots(spark):
+    from dialtone.sources.snapshots import audit_lookup_snapshots
+
+    bodies = [  # made-up documents: a cut one, an empty one, a repeated key, a corrupt index
+        ("npa_list", '{"NY": 212, "NY": [315, "212"]}'), ("npa_list", '{"NY": [31'), ("npa_list", "[]"), ("npa_list", '[["ny", "315"], ["FL", "305"]]'),
+        ("region_index", '{"regions": {"Ohio": {"area_codes": [{"code": "216", "url": "https://c.example/categories/Ohio/216"}]}}}'),
+        ("region_index", '{"regions": {')]
+    data = [(i, d, AS_OF + timedelta(days=i), b) for i, (d, b) in enumerate(bodies)]
+    got = audit_lookup_snapshots(spark.createDataFrame(data, "snapshot_id long, dataset string, taken_at timestamp, body string"))
+    assert sorted(tuple(r) for r in got.collect()) == [
+        (0, "npa_list", True, 2, None, None, None), (1, "npa_list", False, 0, 0, 0, 2), (2, "npa_list", True, 0, 0, 0, 2), (3, "npa_list", True, 2, 0, 1, 1),
+        (4, "region_index", True, 1, None, None, None), (5, "region_index", False, 0, 4, 0, 1)]
+
+
+def test_json_files_are_whole_and_replace_older_ones(spark, tmp_path):
+    from dialtone.sources.snapshots import write_json_snapshots
+
+    for body in ('{"a": 1}', '{"b": "\u00e9"}'):
+        exported = spark.createDataFrame([("x_1.json", "x_latest.json", body)], "file_name string, latest_name string, body string")
+        write_json_snapshots(exported, str(tmp_path / "json"))
+        assert {p.name: json.loads(p.read_text(encoding="utf-8")) for p in (tmp_path / "json").iterdir()} == {
+            "x_1.json": json.loads(body), "x_latest.json": json.loads(body)}

@@ -39,3 +39,16 @@ def test_each_url_parameter_is_extracted_once(spark, sf001):
     plan = _optimized(jobs.normalize_listings(spark, sf001))
     for name in ("type", "country", "npa"):
         assert plan.count(f"{name}=([^&#]+)") == 1, name
+
+
+def test_a_sync_reads_only_its_window_of_the_landing_table(spark, sf001, tmp_path):
+    from dialtone.sources.scans import land_listings, scan_recent_listings
+
+    path, listings = str(tmp_path / "landing"), spark.read.parquet(f"{sf001}/number_listings.parquet")
+    land_listings(listings.where("seq % 2 = 0"), path)
+    land_listings(listings.where("seq % 2 = 1"), path)
+    landed = spark.read.parquet(path)
+    recent, expected = scan_recent_listings(landed, jobs.AS_OF), scan_recent_listings(listings, jobs.AS_OF)
+    assert landed.count() == listings.count() and recent.columns == listings.columns
+    assert recent.exceptAll(expected).count() == expected.exceptAll(recent).count() == 0
+    assert "PartitionFilters: [isnotnull(crawl_date" in _physical(recent)
