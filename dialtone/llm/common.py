@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import gc
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,8 @@ class Recent(dict):
     def __init__(self, most: int):
         super().__init__()
         self.most, self.before = most, {}
+        # hundreds of thousands of small results hold no cycles; the default would walk them over and over
+        gc.set_threshold(200_000, 20, 100)
 
     def missing(self, texts: list[list[str]]) -> list[str]:
         """Words of the texts without a result.  Those of all others are here after it."""

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import os
 import re
 from collections.abc import Iterator
 from itertools import chain, pairwise
@@ -55,6 +56,7 @@ class Aligner(Recent):
     """
 
     def __init__(self, tokenizer_json: str, piece_model: bytes):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already keeps every core busy
         import sentencepiece
         from sentencepiece import sentencepiece_model_pb2 as model_pb2
         from tokenizers import Tokenizer
@@ -213,8 +215,12 @@ def align_texts(docs: DataFrame, tokenizer_json: str, piece_model: bytes) -> Dat
                 whole, n_a, n_b, n_groups, groups, pairs, times = zip(*words, strict=True) if words else [()] * 7
                 if not all(whole):
                     n_a = n_b = n_groups = groups = pairs = times = ()
-                pairs, at = np.unique(np.frombuffer(b"".join(pairs), np.int64), return_inverse=True)
-                times = np.bincount(at, np.frombuffer(b"".join(times), np.int64)).astype(np.int64)
+                pairs, times = (np.frombuffer(b"".join(x), np.int64) for x in (pairs, times))
+                if times.sum() == len(pairs):  # each counts once
+                    pairs, times = np.unique(pairs, return_counts=True)
+                else:
+                    pairs, at = np.unique(pairs, return_inverse=True)
+                    times = np.bincount(at, times).astype(np.int64)
                 out.append((row, doc_id, sum(n_a), sum(n_b), sum(n_groups), int(times.sum()), "".join(groups)[:-1], pairs, times))
                 row += 1
             if out:
