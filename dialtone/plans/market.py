@@ -79,12 +79,17 @@ def keypad_digits(text: Column) -> Column:
     return F.translate(text, letters + letters.lower() + other_digits(), keys * 2 + values)
 
 
-def vanity_numbers(listings: DataFrame, keywords: list[str], as_of: datetime) -> DataFrame:
-    """Numbers on sale by their newest listing that spell a keyword within their last seven digits."""
+def newest_listings(listings: DataFrame, as_of: datetime) -> DataFrame:
+    """The newest listing of every ten-digit number, letters read as keypad digits."""
     rows = listings.select(
         national_digits(keypad_digits(F.col("phone"))).alias("number"), "price", "source_url", "seq",
         N.event_time(as_of).alias("seen_at")).where(F.length("number") == 10)
-    newest = M.first_per_key(rows, ["number"], [F.col("seen_at").desc(), F.col("seq").asc()])
+    return M.first_per_key(rows, ["number"], [F.col("seen_at").desc(), F.col("seq").asc()])
+
+
+def vanity_numbers(listings: DataFrame, keywords: list[str], as_of: datetime) -> DataFrame:
+    """Numbers on sale by their newest listing that spell a keyword within their last seven digits."""
+    newest = newest_listings(listings, as_of)
     words = F.array(*[F.struct(F.lit(w).alias("keyword"), keypad_digits(F.lit(w)).alias("keys")) for w in keywords])
     spelled = newest.where(is_available_price("price")).select("*", F.inline(words))
     position = F.expr("locate(keys, substring(number, 4, 7))")
@@ -97,6 +102,50 @@ def search_vanity_numbers(spark: SparkSession, folder: str) -> DataFrame:
     return vanity_numbers(_table(spark, folder, "number_listings"), KEYWORDS, AS_OF)
 
 
+def number_blocks(listings: DataFrame, as_of: datetime) -> DataFrame:
+    """Unbroken runs of two or more consecutive numbers on sale within an area code.
+
+    A number less its rank among its area code's is the same along a run.  An area code has ten million numbers at most,
+    so ordering them is bounded, however many listings they have.
+    """
+    on_sale = newest_listings(listings, as_of).where(is_available_price("price")).select(
+        "number", F.left("number", F.lit(3)).alias("area"), F.substring("number", 4, 7).cast("int").alias("local"),
+        F.coalesce(parse_price("price"), F.lit(0).cast("decimal(16,2)")).alias("amount"))
+    rank = F.row_number().over(Window.partitionBy("area").orderBy("local"))
+    runs = on_sale.withColumn("run", F.col("local") - rank).groupBy("area", "run").agg(
+        F.min("number").alias("first_number"), F.max("number").alias("last_number"), F.count(F.lit(1)).alias("numbers"),
+        F.sum("amount").alias("total_price"))
+    return runs.where("numbers > 1").drop("area", "run")
+
+
+def find_number_blocks(spark: SparkSession, folder: str) -> DataFrame:
+    """Blocks of consecutive numbers that a business can buy together."""
+    return number_blocks(_table(spark, folder, "number_listings"), AS_OF)
+
+
+def close_alternatives(listings: DataFrame, as_of: datetime) -> DataFrame:
+    """For numbers that are sold or reserved, those on sale that differ in one of the last seven digits.
+
+    Two such numbers are equal once that digit is blanked out.  Each number
+    has seven blanked forms and each form at most ten numbers, so an equi-join
+    finds all pairs without comparing numbers with each other.
+    """
+    newest = newest_listings(listings, as_of)
+    blanked = F.explode(F.transform(F.sequence(F.lit(1), F.lit(7)), lambda i: F.struct(
+        i.alias("position"), F.concat(F.substring("number", F.lit(1), i + 2), F.lit("_"), F.substring("number", i + 4, F.lit(7))).alias("form"))))
+    gone = F.lower("price").contains("sold") | F.lower("price").contains("reserved")
+    wanted = newest.where(gone).select("number", blanked.alias("b")).select("number", "b.*")
+    offered = newest.where(is_available_price("price") & ~gone).select(
+        F.col("number").alias("alternative"), parse_price("price").alias("price"), "source_url", blanked.alias("b"))
+    offered = offered.select("alternative", "price", "source_url", "b.form")
+    return wanted.join(offered, "form").select("number", "alternative", F.col("position").cast("int").alias("position"), "price", "source_url")
+
+
+def suggest_alternatives(spark: SparkSession, folder: str) -> DataFrame:
+    """The closest numbers still on sale for each number that is gone."""
+    return close_alternatives(_table(spark, folder, "number_listings"), AS_OF)
+
+
 def offers_by_source(feeds: DataFrame, as_of: datetime) -> DataFrame:
     """Numbers that two or more sources offer at present: how many, the price range and the cheapest offer."""
     source = F.when(N.is_search_row(), N.SEARCH_SOURCE).otherwise(F.coalesce("source", F.lit(N.CATEGORY_SOURCE)))

@@ -1,6 +1,7 @@
 """Market jobs against expected rows over small made-up tables, and replayed syncs against a plain walk."""
 
 import os
+import random
 from datetime import datetime, timedelta, timezone
 from decimal import Decimal
 from functools import reduce
@@ -58,6 +59,34 @@ def test_vanity_numbers(spark):
                          ("car", "8882272277", 1, "$7", "https://c.example/2")]
 
 
+def test_blocks_and_alternatives_equal_brute_force(spark):
+    rng = random.Random(4)
+    numbers = sorted({f"{rng.choice(['305', '306'])}{rng.choice(['999999', '200000', '200001'])}{d}" for d in range(10) for _ in range(4)} | {"3060000000"})
+    price = {n: rng.choice(["$5", "$7.50", "SOLD", "Reserved $5", "call"]) for n in numbers}
+    raw = [listing(i, n, "$1", 20) for i, n in enumerate(numbers)] + [listing(100 + i, f"1-{n}", p) for i, (n, p) in enumerate(price.items())]
+    raw += [raw[-1], listing(900, None, "$1"), listing(901, "12", "$1")]
+    listings = table(spark, "number_listings", raw)
+    on_sale = [n for n in numbers if price[n].startswith("$")]
+
+    blocks = []
+    for n in on_sale:
+        if blocks and blocks[-1][-1][:3] == n[:3] and int(n) == int(blocks[-1][-1]) + 1:
+            blocks[-1].append(n)
+        else:
+            blocks.append([n])
+    expected = [(b[0], b[-1], len(b), sum(Decimal(price[n][1:]) for n in b)) for b in blocks if len(b) > 1]
+    assert rows(market.number_blocks(listings, AS_OF)) == sorted(expected, key=repr) and len(expected) > 1
+
+    pairs = []
+    for gone in (n for n in numbers if "sold" in price[n].lower() or "reserved" in price[n].lower()):
+        for n in on_sale:
+            differ = [i for i in range(10) if gone[i] != n[i]]
+            if len(differ) == 1 and differ[0] > 2:
+                pairs.append((gone, n, differ[0] - 2, Decimal(price[n][1:]).quantize(Decimal("0.01"))))
+    got = market.close_alternatives(listings, AS_OF)
+    assert [r[:4] for r in rows(got)] == sorted(pairs, key=repr) and pairs
+
+
 def test_offers_of_several_sources(spark):
     raw = [listing(1, "305-200-0001", "$5"), listing(2, "3052000001", "$4", source="TN_Search"),
            listing(3, "305-200-0002", "$5"), listing(4, "305-200-0002", "$4", 28, source="tn_search"),
