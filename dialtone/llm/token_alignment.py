@@ -16,7 +16,6 @@ a join.
 
 from __future__ import annotations
 
-import hashlib
 import json
 import os
 import re
