@@ -36,12 +36,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..session import materialized
+
 LENGTH, CHECK, HEAD = struct.Struct("<Q"), struct.Struct("<I"), struct.Struct("<BqB")
 INDEX = "doc_id long, shard int, file string, at long, size long, n_tokens long"
 WORDS_KEPT = 1_500_000
+ROWS_RETURNED = 10_000
 
 
-def masked_checksum(data: bytes) -> int:
+def masked_checksum(data: bytes | memoryview) -> int:
     crc = zlib.crc32(data)
     return ((crc >> 15 | crc << 17) + 0xA282EAD8) & 0xFFFFFFFF
 
@@ -51,23 +54,25 @@ def frame(payload: bytes) -> bytes:
     return b"".join((length, CHECK.pack(masked_checksum(length)), payload, CHECK.pack(masked_checksum(payload))))
 
 
-def read_frame(data, at: int = 0) -> tuple[bytes, int]:
-    """The payload at an offset and the offset of the next frame; damaged frames raise."""
-    length = bytes(data[at: at + 8])
-    if len(length) < 8 or CHECK.unpack_from(data, at + 8)[0] != masked_checksum(length):
-        raise ValueError(f"damaged record length at {at}")
-    end = at + 12 + LENGTH.unpack(length)[0]
-    payload = bytes(data[at + 12: end])
-    if end + 4 > len(data) or CHECK.unpack_from(data, end)[0] != masked_checksum(payload):
-        raise ValueError(f"damaged record at {at}")
-    return payload, end + 4
+def read_frame(f) -> memoryview | None:
+    """The next payload of an open record file, None at its end; damaged frames raise."""
+    head = f.read(LENGTH.size + CHECK.size)
+    if not head:
+        return None
+    if len(head) < LENGTH.size + CHECK.size or CHECK.unpack_from(head, LENGTH.size)[0] != masked_checksum(head[: LENGTH.size]):
+        raise ValueError("damaged record length")
+    size = LENGTH.unpack_from(head)[0]
+    data = memoryview(f.read(size + CHECK.size))
+    if len(data) < size + CHECK.size or CHECK.unpack_from(data, size)[0] != masked_checksum(data[:size]):
+        raise ValueError("damaged record")
+    return data[:size]
 
 
 def payload_of(doc_id: int | None, ids: bytes, width: int) -> bytes:
     return HEAD.pack(doc_id is not None, doc_id or 0, width) + ids
 
 
-def parse_payload(payload: bytes) -> tuple[int | None, np.ndarray]:
+def parse_payload(payload: bytes | memoryview) -> tuple[int | None, np.ndarray]:
     """doc_id and token ids."""
     known, doc_id, width = HEAD.unpack_from(payload)
     return doc_id if known else None, np.frombuffer(payload, f"<u{width}", offset=HEAD.size)
@@ -161,39 +166,41 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, from the record files that the index names: doc_id, start, n_tokens and ids_crc32.
 
     `start` counts the ids of all documents before it; `ids_crc32` is the
-    CRC-32 of its ids as little-endian unsigned 32-bit integers.  Each task
-    reads whole files and checks every checksum.
+    CRC-32 of its ids as little-endian unsigned 32-bit integers.  Each file
+    has a task of its own, which holds one record at a time and checks every
+    checksum.
     """
     records = f"{folder.rstrip('/')}/records"
     index = spark.read.parquet(f"{folder.rstrip('/')}/index")
-    files = index.groupBy("shard", "file").agg(F.sum("n_tokens").alias("held"), F.sum("size").alias("bytes"))
+    files = index.groupBy("shard", "file").agg(F.sum("n_tokens").alias("held"), F.count(F.lit(1)).alias("docs"))
     before = F.sum("held").over(Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1))
-    files = files.withColumn("start", F.coalesce(before, F.lit(0))).repartition("file")
+    files = materialized(files.select("file", "docs", F.coalesce(before, F.lit(0)).alias("start")))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = fs.FileSystem.from_uri(records)
-        for batch in batches:
-            for row in batch.to_pylist():
-                ids, starts, sizes, sums, start, at = [], [], [], [], row["start"], 0
-                with store.open_input_file(f"{root}/{row['file']}") as f:
-                    data = memoryview(f.read_buffer(row["bytes"]))
-                while at < row["bytes"]:
-                    payload, at = read_frame(data, at)
-                    doc_id, tokens = parse_payload(payload)
-                    ids.append(doc_id)
-                    starts.append(start)
-                    sizes.append(len(tokens))
-                    sums.append(zlib.crc32(tokens.astype("<u4").tobytes()))
-                    start += len(tokens)
-                yield pa.record_batch([pa.array(x, pa.int64()) for x in (ids, starts, sizes, sums)],
-                                      names=["doc_id", "start", "n_tokens", "ids_crc32"])
-
-    return files.mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
-
-
-def read_document(folder: str, file: str, at: int, size: int) -> tuple[int | None, np.ndarray]:
+        for row in (r for batch in batches for r in batch.to_pylist()):
+            start, left = row["start"], row["docs"]
+            with store.open_input_stream(f"{root}/{row['file']}", buffer_size=1 << 20) as f:
+                while left:
+                    found = []
+                    for _ in range(min(left, ROWS_RETURNED)):
+                        payload = read_frame(f)
+                        if payload is None:
+                            raise ValueError(f"{row['file']} ends {left - len(found)} records early")
+                        doc_id, tokens = parse_payload(payload)
+                        found.append((doc_id, start, len(tokens), zlib.crc32(tokens.astype("<u4"))))
+                        start += len(tokens)
+                    left -= len(found)
+                    yield pa.record_batch([pa.array(x, pa.int64()) for x in zip(*found, strict=True)],
+                                          names=["doc_id", "start", "n_tokens", "ids_crc32"])
+
+    # a fixed number of partitions, as adaptive execution would put such small rows into one
+    return files.repartition(max(1, files.count())).mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
+
+
+def read_document(folder: str, file: str, at: int) -> tuple[int | None, np.ndarray]:
     """One document's id and token ids, by its row of the index."""
     store, root = fs.FileSystem.from_uri(f"{folder.rstrip('/')}/records")
     with store.open_input_file(f"{root}/{file}") as f:
         f.seek(at)
-        return parse_payload(read_frame(f.read(size))[0])
+        return parse_payload(read_frame(f))

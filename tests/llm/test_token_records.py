@@ -1,3 +1,4 @@
+import io
 import os
 import random
 import zlib
@@ -33,19 +34,32 @@ def test_records_hold_what_the_tokenizer_gives(spark, tokenizer, tmp_path):
         assert (r.start, r.n_tokens, r.ids_crc32) == (start, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes()))
         start += len(ids)
         at = index[doc_id]
-        assert tr.read_document(str(tmp_path), at.file, at.at, at.size)[1].tolist() == ids
+        assert tr.read_document(str(tmp_path), at.file, at.at)[1].tolist() == ids
     assert not got
 
 
 def test_damage_is_noticed():
     data = bytearray(tr.frame(b"payload"))
-    assert tr.read_frame(bytes(data)) == (b"payload", len(data))
+    whole = io.BytesIO(data)
+    assert tr.read_frame(whole) == b"payload" and tr.read_frame(whole) is None
     for i in range(len(data)):
         broken = bytes(data[:i]) + bytes([data[i] ^ 1]) + bytes(data[i + 1:])
         with pytest.raises(ValueError):
-            tr.read_frame(broken)
+            tr.read_frame(io.BytesIO(broken))
     with pytest.raises(ValueError):
-        tr.read_frame(bytes(data[:-1]))
+        tr.read_frame(io.BytesIO(data[:-1]))
+
+
+def test_files_are_read_by_tasks_of_their_own(spark, tokenizer, tmp_path):
+    docs = spark.range(3000).selectExpr("id as doc_id", "repeat(concat('word', id, ' '), 200) as text")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # small shards, for several files
+    try:
+        files = tr.write_records(docs, str(tmp_path), tokenizer, 1).select("file").distinct().count()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    read = tr.read_records(spark, str(tmp_path))
+    assert files > 1 and read.rdd.getNumPartitions() == files
+    assert read.count() == 3000
 
 
 def test_empty_table(spark, tokenizer, tmp_path):
