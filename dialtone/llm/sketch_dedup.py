@@ -12,7 +12,8 @@ for tight concentration.  Bands of bins that agree make candidates.
 A bucket of thousands of near copies is not expanded into pairs.  Each member
 is first compared with the bucket's most central one, the class whose buckets
 hold most others.  Members that are still in different components after that
-are compared with each other only where they differ from that one alike.
+are compared with each other only where they share one of their rarest shingles,
+so texts that have a template in common, but too little else, never meet.
 """
 
 from __future__ import annotations
@@ -30,7 +31,6 @@ from .components import components
 
 BANDS, ROWS = 24, 5
 BINS = BANDS * ROWS
-MAPS = [f"map{i}" for i in range(8)]
 M1, M2, M3 = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 WORDS_KEPT = 1_000_000
 
@@ -108,7 +108,7 @@ def _texts(docs: DataFrame) -> DataFrame:
 
 
 def sketches(docs: DataFrame, size: int) -> DataFrame:
-    """Per document: doc_id, n_shingles, set_key (a hash of its shingle set; null for an empty one) and band keys.
+    """Per document: doc_id, text_key, n_shingles, set_key (a hash of its shingle set; null for an empty one) and band keys.
 
     Equal sets have equal sketches, so a document repeated in a batch is sketched once.
     """
@@ -133,12 +133,13 @@ def sketches(docs: DataFrame, size: int) -> DataFrame:
                 keys.append(key)
                 bands.append(known[key])
             yield pa.record_batch(
-                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()),
+                [batch.column("doc_id"), batch.column("text_key"), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()),
                  pa.array(bands, pa.list_(pa.int64()))],
-                names=["doc_id", "n_shingles", "set_key", "bands"],
+                names=["doc_id", "text_key", "n_shingles", "set_key", "bands"],
             )
 
-    return _texts(docs).mapInArrow(run, "doc_id long, n_shingles long, set_key long, bands array<long>")
+    return _texts(docs).withColumn("text_key", F.xxhash64("text")).mapInArrow(
+        run, "doc_id long, text_key long, n_shingles long, set_key long, bands array<long>")
 
 
 def _set_key(items: np.ndarray) -> int:
@@ -176,72 +177,59 @@ def _linked(percent: int) -> Column:
     return F.col("common") * 100 >= F.col("total") * percent
 
 
-def _compared_with_centres(stars: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Per (member u, centre v): whether they are linked, and how u differs from v.
+def _rarest(classes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Per class u of `classes`: those of its rarest shingles that others have too.
 
-    `differs` starts with u's own shingles and goes on with those only v has,
-    each part in order; `odd` is its full length.  A link to u needs a set
-    whose own differences from v agree with most of u's, so the first quarter
-    of u's size (at 80 percent) is bound to hold one of the shared ones.
+    Each `item` has its place `at` in the set's order from rare to common; n
+    is the size of the set.  A linked set misses at most (100 - percent)
+    percent of the shingles, so one of them is among the first places.
     """
-    n = F.size("a")
-    found = _with_sets(stars, sets).withColumn("n", n).withColumn("linked", _linked(percent))
-    differs = F.concat(F.array_sort(F.array_except("a", "b")), F.array_sort(F.array_except("b", "a")))
-    reach = F.floor(F.col("n") * (100 - percent) / percent).cast("int") + 1
+    items = sets.join(classes, sets["set_key"] == classes["u"]).select("u", F.size("items").alias("n"), F.explode("items").alias("item"))
+    shared = items.groupBy("item").agg(F.count(F.lit(1)).alias("held")).where("held > 1")
+    listed = items.join(shared, "item").groupBy("u", "n").agg(F.array_sort(F.collect_list(F.struct("held", "item"))).alias("shared"))
+    own = F.col("n") - F.size("shared")
+    room = F.floor(F.col("n") * (100 - percent) / 100).cast("int") + 1 - own
+    first = listed.withColumn("own", own).withColumn("first", F.slice("shared", F.lit(1), F.greatest(room, F.lit(0))))
+    placed = first.select("u", "n", "own", F.posexplode("first").alias("place", "s"))
+    return placed.select("u", "n", (F.col("own") + F.col("place")).alias("at"), F.col("s.item").alias("item"))
 
-    def bit_map(i: int) -> Column:
-        bits = F.filter("differs", lambda x: F.pmod(x, F.lit(len(MAPS))) == i)
-        one = lambda x: F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(x, 8).bitwiseAND(63).cast("int"))
-        return F.aggregate(bits, F.lit(0).cast("long"), lambda found, x: found.bitwiseOR(one(x))).alias(MAPS[i])
 
-    return found.withColumn("differs", differs).select(
-        "u", "v", "n", "linked", F.size("differs").alias("odd"), F.slice("differs", 1, reach).alias("differs"),
-        *map(bit_map, range(len(MAPS))))
-
-
-def _still_open(compared: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
+def _still_open(stars: DataFrame, roots: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs of members of one centre that are in different components and may be linked.
 
-    Sets x and y that differ from their centre in dx and dy shingles, c of
-    them shared, differ from each other in dx + dy - 2c.  For a link that may
-    be at most (100 - percent) / (100 + percent) of their summed sizes, which
-    bounds c from below.  Two bounds from above rule out most pairs at once:
-    the first shared difference, at places i and j, leaves room for no more
-    than the shorter rest; and c is at most the number of bits that the two
-    sets' bit maps share, plus the shingles that fell on a bit already set.
+    Of two linked sets the smaller one misses at most (100 - percent) /
+    (100 + percent) of its shingles in the larger one.  So in an order from
+    rare to common, one of the smaller set's first places, up to that share,
+    holds a shingle that is among the larger set's `_rarest`.  The first such
+    shingle leaves room for no more common ones than the shorter rest.
+    Members in the component of their centre are not paired with each other.
     """
-    placed = compared.join(roots, compared["u"] == roots["node"], "left").withColumn("root", F.coalesce("root", "u"))
-    mixed = placed.groupBy("v").agg(F.min("root").alias("least"), F.max("root").alias("most"))
-    placed = placed.join(mixed.where("least <> most").select("v"), "v")
-    set_bits = sum((F.bit_count(m) for m in MAPS), F.lit(0))
-    kept = ["u", "n", "odd", "root", "over", *MAPS]
-    own = placed.withColumn("over", F.col("odd") - set_bits).select(
-        "v", *kept, F.posexplode("differs").alias("at", "item"))
-    x = own.select("v", "item", *[F.col(c).alias(f"x_{c}") for c in [*kept, "at"]])
-    y = own.select("v", "item", *[F.col(c).alias(f"y_{c}") for c in [*kept, "at"]])
-    both_bits = sum((F.bit_count(F.col(f"x_{m}").bitwiseAND(F.col(f"y_{m}"))) for m in MAPS), F.lit(0))
-    room = F.least(F.col("x_odd") - F.col("x_at"), F.col("y_odd") - F.col("y_at"),
-                   both_bits + F.least("x_over", "y_over"))
-    apart = (F.col("x_n") + F.col("y_n")) * (100 - percent)
-    fits = (F.col("x_odd") + F.col("y_odd") - 2 * room) * (100 + percent) <= apart
-    return x.join(y, ["v", "item"]).where(
-        (F.col("x_u") < F.col("y_u")) & (F.col("x_root") != F.col("y_root")) & fits
-    ).select(F.col("x_u").alias("u"), F.col("y_u").alias("v")).distinct()
-
-
-def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """Per document: doc_id, n_shingles, component_id and kept.
-
-    `component_id` is the least doc_id that can be reached over links, the
-    document's own included; `kept` marks the document that bears it.  A
-    document without words or text has no shingle, no link, and is kept.  A
-    row without doc_id is kept with a null component_id.  Rows that repeat a
-    doc_id each get their own result.  Banding misses a pair at the threshold
-    itself with a probability of 7 in 100,000, and more similar ones less.
+    root = lambda node: roots.select(F.col("node").alias(node), F.col("root").alias(f"root_{node}"))
+    placed = stars.join(root("u"), "u", "left").join(root("v"), "v", "left").select(
+        "u", "v", F.coalesce("root_u", "u").alias("root"), F.coalesce("root_v", "v").alias("main"))
+    several = placed.groupBy("v").agg(F.count(F.lit(1)).alias("members"), F.max(F.col("root") != F.col("main")).alias("open"))
+    placed = materialized(placed.join(several.where("open and members > 1").select("v"), "v"))
+    rare = materialized(_rarest(placed.select("u").distinct(), sets, percent))
+
+    rows = placed.withColumn("apart", F.col("root") != F.col("main")).drop("main").join(rare, "u")
+    x, y = (rows.select("v", "item", *[F.col(c).alias(f"{side}_{c}") for c in ("u", "root", "n", "at", "apart")]) for side in "xy")
+    y = y.where(F.col("y_at") <= F.floor(F.col("y_n") * (100 - percent) / (100 + percent)))
+    room = F.least(F.col("x_n") - F.col("x_at"), F.col("y_n") - F.col("y_at"))
+    fits = room * (100 + percent) >= (F.col("x_n") + F.col("y_n")) * percent
+    larger = F.struct("x_n", "x_u") > F.struct(F.col("y_n").alias("x_n"), F.col("y_u").alias("x_u"))
+    met = x.join(y.where("y_apart"), ["v", "item"]).unionByName(x.where("x_apart").join(y.where("not y_apart"), ["v", "item"]))
+    return met.where(larger & (F.col("x_root") != F.col("y_root")) & fits).select(
+        F.col("x_u").alias("u"), F.col("y_u").alias("v")).distinct()
+
+
+def _grouped(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Per row: doc_id, text_key, n_shingles and `least`, the doc_id and text_key of its group's first row.
+
+    `least` is null for rows without a doc_id or without words.
     """
     rows = materialized(sketches(docs, size))
     classes = materialized(rows.where("set_key is not null and doc_id is not null").groupBy("set_key").agg(
-        F.min("doc_id").alias("first_id"), F.min_by("bands", "doc_id").alias("bands")))
+        F.min(F.struct("doc_id", "text_key")).alias("first"), F.min_by("bands", "doc_id").alias("bands")))
     member = classes.select("set_key", F.explode("bands").alias("band"))
     crowd = member.groupBy("band").agg(F.count(F.lit(1)).alias("crowd")).where("crowd > 1")
     member = materialized(member.join(crowd, "band"))
@@ -252,29 +240,50 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     stars = materialized(stars.where("u <> v").distinct())
 
     wanted = member.select("set_key").distinct()
-    bearers = classes.join(wanted, "set_key", "left_semi").select(F.col("first_id").alias("doc_id"))
+    bearers = classes.join(wanted, "set_key", "left_semi").select("first.doc_id")
     sets = shingle_sets(docs.join(bearers, "doc_id", "left_semi"), size)
     sets = materialized(sets.join(wanted, "set_key", "left_semi").dropDuplicates(["set_key"]))
 
-    compared = materialized(_compared_with_centres(stars, sets, percent))
-    links = compared.where("linked").select("u", "v")
-    late = _with_sets(_still_open(compared, components(links), percent), sets).where(_linked(percent)).select("u", "v")
+    links = materialized(_with_sets(stars, sets).where(_linked(percent)).select("u", "v"))
+    late = _with_sets(_still_open(stars, components(links), sets, percent), sets).where(_linked(percent)).select("u", "v")
     roots = components(links.union(late))
 
     whole = classes.join(roots, classes["set_key"] == roots["node"], "left").select(
-        "set_key", "first_id", F.coalesce("root", "set_key").alias("root"))
-    least = whole.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = whole.join(least, "root").select("set_key", "component_id")
-    out = rows.select("doc_id", "n_shingles", "set_key").join(named, "set_key", "left")
-    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
-    return out.select("doc_id", "n_shingles", component.alias("component_id")).withColumn(
+        "set_key", "first", F.coalesce("root", "set_key").alias("root"))
+    least = whole.groupBy("root").agg(F.min("first").alias("least"))
+    named = whole.join(least, "root").select("set_key", "least")
+    return rows.join(named, "set_key", "left").select(
+        "doc_id", "text_key", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.col("least")).alias("least"))
+
+
+def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+    """Per document: doc_id, n_shingles, component_id and kept.
+
+    `component_id` is the least doc_id that can be reached over links, the
+    document's own included; `kept` marks the document that bears it.  A
+    document without words or text has no shingle, no link, and is kept.  A
+    row without doc_id is kept with a null component_id.  Rows that repeat a
+    doc_id each get their own result.  Banding misses a pair at the threshold
+    itself with a probability of 7 in 100,000, and more similar ones less.
+    """
+    component = F.coalesce("least.doc_id", "doc_id")
+    return _grouped(docs, size, percent).select("doc_id", "n_shingles", component.alias("component_id")).withColumn(
         "kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
 
 
 def drop_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """`docs` with one document of each group of near-duplicates; a doc_id that several rows repeat stays once."""
-    judged = near_duplicates(docs, size, percent)
-    left = docs.join(judged.where(~F.col("kept")).select("doc_id").distinct(), "doc_id", "left_anti")
-    repeated = judged.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    again = left.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return left.join(repeated, "doc_id", "left_anti").unionByName(again).select(*docs.columns)
+    """`docs` with one document of each group of near-duplicates.
+
+    Rows are told apart by doc_id and text, so where two texts share an id,
+    only the one that is a copy goes.  Of rows that repeat both, one stays.
+    Rows without an id all stay.
+    """
+    row = ["doc_id", "text_key"]
+    judged = _grouped(docs, size, percent).where("doc_id is not null").groupBy(*row).agg(
+        F.first("least").alias("least"), F.count(F.lit(1)).alias("rows"))
+    judged = materialized(judged.withColumn("goes", F.coalesce(F.struct(*row) != F.col("least"), F.lit(False))).where("goes or rows > 1"))
+    keyed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(F.col("text").cast("binary")).alias("text_key"),
+                        F.struct(*docs.columns).alias("row"))
+    left = keyed.join(judged, row, "left_anti")
+    again = keyed.join(judged.where("not goes"), row, "left_semi").dropDuplicates(row)
+    return left.unionByName(again).select("row.*")

@@ -82,3 +82,29 @@ def test_repeated_and_missing_ids(spark):
     assert got == [(0, None, True), (1, 1, True), (1, 1, True), (2, 1, False), (3, 3, True)]
     assert sorted(str(r.doc_id) for r in sd.drop_near_duplicates(docs, size=2).collect()) == ["1", "3", "None"]
     assert sd.near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_texts_that_share_an_id_are_judged_apart(spark):
+    near = " ".join(f"w{i}" for i in range(40))
+    rows = [(1, near, 0), (5, near + " end", 1), (5, "a text of its own that nothing else is like", 2), (7, near, 3), (7, "", 4), (7, "", 5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, least long")
+    left = sorted((r.doc_id, r.text) for r in sd.drop_near_duplicates(docs).collect())
+    assert left == [(1, near), (5, "a text of its own that nothing else is like"), (7, "")]
+
+
+def test_texts_of_one_template_do_not_all_meet(spark):
+    """Made-up letters: three quarters are a template, so no two reach 80 percent, but for a few close pairs."""
+    rng = random.Random(4)
+    template = [f"t{i}" for i in range(130)]
+    texts = [template + [f"w{rng.randrange(5000)}" for _ in range(21)] for _ in range(300)]
+    texts += [[*t[:-3], "x", "y", "z"] for t in texts[:20]]
+    rows = [(i, " ".join(t)) for i, t in enumerate(texts)]
+    sets = sd.shingle_sets(spark.createDataFrame(rows, "doc_id long, text string"), 2)
+    keys = [r.set_key for r in sets.collect()]
+    stars = spark.createDataFrame([(k, keys[0]) for k in keys[1:]], "u long, v long")
+    none = spark.createDataFrame([], "node long, root long")
+    met = {frozenset(r) for r in sd._still_open(stars, none, sets, 80).collect()}
+    assert {frozenset((keys[i], keys[300 + i])) for i in range(1, 20)} <= met
+    assert len(met) < 3 * len(keys)
+    got = {r.doc_id: r.component_id for r in sd.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), size=2).collect()}
+    assert got == brute_force(rows, 2, 80)[0]
