@@ -188,11 +188,15 @@ def plan(docs: DataFrame, levels: int = SHARD_LEVELS) -> DataFrame:
 
 
 def mix(docs: DataFrame, levels: int = SHARD_LEVELS) -> DataFrame:
-    """The mix itself: each copy as a row with the columns of `docs`, one shard after the other, shuffled in each."""
+    """The mix itself: each copy as a row with the columns of `docs`, one shard after the other, shuffled in each.
+
+    A shard is written in up to as many parts as the session has shuffle partitions, so tasks stay small as the mix grows.
+    """
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     own = docs.select("doc_id", "source", "text", F.struct(*docs.columns).alias("row"))
     copies = plan(own, levels).select("row", F.posexplode("shards").alias("copy", "shard"))
     place = F.xxhash64("row.doc_id", "copy", "shard", F.lit(SEED))
-    dealt = copies.withColumn("place", place).repartition("shard", F.pmod("place", F.lit(16))).sortWithinPartitions("shard", "place")
+    dealt = copies.withColumn("place", place).repartition("shard", F.pmod("place", F.lit(parts))).sortWithinPartitions("shard", "place")
     return dealt.select("row.*")
 
 
