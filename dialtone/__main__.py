@@ -4,7 +4,7 @@
     python -m dialtone sync --tables DIR --out DIR --table DB.NAME     (bucketed catalog tables)
     python -m dialtone crawl --feed category|local|tollfree|global|legacy --tables DIR --out DIR
     python -m dialtone seeds|region-index|state-codes --tables DIR --out DIR
-    python -m dialtone cycle|appraise|export-json --tables DIR --out DIR
+    python -m dialtone cycle|appraise|repair|export-json --tables DIR --out DIR
     python -m dialtone stream --job pages|catalog|prices|attempts --tables DIR --out DIR [--follow]
 
 Uses the active Spark configuration (spark-submit settings, including
@@ -28,7 +28,7 @@ from .streaming.jobs import run_stream
 def main(argv: list[str] | None = None) -> dict:
     parser = argparse.ArgumentParser(prog="dialtone")
     parser.add_argument("command", choices=["sync", "crawl", "seeds", "region-index", "state-codes", "export-json",
-                                            "cycle", "appraise", "stream"])
+                                            "cycle", "appraise", "repair", "stream"])
     parser.add_argument("--tables", required=True, help="folder holding <table>.parquet")
     parser.add_argument("--out", required=True, help="output root for new table versions")
     parser.add_argument("--feed", default="category")
@@ -61,6 +61,8 @@ def main(argv: list[str] | None = None) -> dict:
         result = runs.run_crawl_and_sync(spark, args.tables, args.out, as_of, args.days)
     elif args.command == "appraise":
         result = runs.run_appraisal(spark, args.tables, args.out)
+    elif args.command == "repair":
+        result = runs.run_catalog_repair(spark, args.tables, args.out)
     elif args.command == "stream":
         result = {"folder": run_stream(spark, args.tables, args.out, args.job, as_of, once=not args.follow)}
     elif args.command == "seeds":

@@ -257,6 +257,14 @@ def parsed_pages(pages: DataFrame, carry: list[str], links: bool = False) -> Dat
     return parsed.withColumn("empty", F.coalesce(found == 0, F.lit(False)) & _nonempty("url") & _nonempty("html"))
 
 
+def offers_per_page(pages: DataFrame, carry: list[str]) -> DataFrame:
+    """Per page of either site with URL and HTML: the (phone, price) rows that it lists, as `offers`."""
+    usable = pages.where(F.col("source").isin("cat_market", "tn_search") & _nonempty("url") & _nonempty("html"))
+    parsed = page_parts(usable, ["listing", "search"], carry=carry)
+    results = F.transform("results", lambda r: F.struct(r["number"].alias("phone"), r["price"].alias("price")))
+    return parsed.select("snap_id", *carry, F.coalesce(available_rows(F.col("tier_rows")), results, F.array().cast(PAIR)).alias("offers"))
+
+
 def quarantine(parsed: DataFrame) -> DataFrame:
     """Of parsed pages, those that yielded nothing, one entry per (source, url) with the newest page's HTML.
 

@@ -32,6 +32,7 @@ from ..sources.tables import CATALOG, read_table
 from . import crawls as C
 from . import cycles as CY
 from . import sync as Y
+from .upkeep import repair_catalog
 
 AS_OF = as_of_timestamp(AS_OF_DEFAULT)
 
@@ -81,6 +82,11 @@ def _sync_plan(spark: SparkSession, tables: str, catalog: DataFrame, as_of: date
     return Y.next_catalog(stages, as_of, apply_updates), counts
 
 
+def run_catalog_repair(spark: SparkSession, tables: str, out_root: str) -> dict[str, str]:
+    """The synced catalog with one row per real number and states filled in, as a new version."""
+    return _write({"repaired_catalog": repair_catalog(spark, tables)}, out_root)
+
+
 def run_bucketed_catalog_sync(spark: SparkSession, tables: str, table: str, buckets: int | None = None,
                               as_of: datetime = AS_OF, days: int = 5, all_feeds: bool = False,
                               apply_updates: bool = True) -> dict:
