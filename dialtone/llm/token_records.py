@@ -28,6 +28,7 @@ import uuid
 import zlib
 from array import array
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -98,15 +99,19 @@ class WordIds(dict):
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         split = [(t.lower() if self.fold and b"<" not in t else t).split() for t in texts]
-        new = list({w for ws in split for w in ws if w not in self})
-        if new:
-            if len(self) + len(new) > WORDS_KEPT:
-                self.clear()
-                new = list({w for ws in split for w in ws})
-            found = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-            kind = "H" if self.width == 2 else "I"
-            self.update(zip(new, [array(kind, e.ids).tobytes() for e in found], strict=True))
-        return [b"".join(map(self.__getitem__, ws)) for ws in split]
+        known = [list(map(self.get, ws)) for ws in split]
+        new = list({w for ws, ids in zip(split, known, strict=True) if None in ids for w, i in zip(ws, ids, strict=True) if i is None})
+        if not new:
+            return [b"".join(ids) for ids in known]
+        if len(self) + len(new) > WORDS_KEPT:
+            first = dict(islice(self.items(), WORDS_KEPT // 2))  # common words are met early
+            self.clear()
+            self.update(first)
+        found = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
+        kind = "H" if self.width == 2 else "I"
+        self.update(zip(new, [array(kind, e.ids).tobytes() for e in found], strict=True))
+        return [b"".join([self[w] if i is None else i for w, i in zip(ws, ids, strict=True)] if None in ids else ids)
+                for ws, ids in zip(split, known, strict=True)]
 
 
 _WORDS: dict[int, WordIds] = {}
