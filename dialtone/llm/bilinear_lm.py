@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -37,19 +37,27 @@ CLASSES = 1 + OWN_CLASS + ENDINGS  # class 0 is the end of a text, which also st
 CONTEXT, WIDTH, NOISE = 3, 24, 64
 FREQUENT = 200_000
 FIRST_FIT_DOCS = 300
-BLOCK = 4096
+BLOCK = 256  # rows of class scores that fit into a core's cache
 LARGEST = 4.0
+PAIRS = np.arange(CONTEXT * CLASSES * WIDTH // 2).reshape(-1, WIDTH // 2)  # where each row's pairs of numbers lie in a flat array
+HIGHEST = 60.0  # scores of classes beyond it, or below its negative, count as it
 
 
 @dataclass
 class Words:
-    """What tasks know about words: class, log10 share of the class, log10(count + 0.1), for the frequent ones."""
+    """What tasks know about words.
 
-    classes: dict[bytes, int]
-    share: dict[bytes, float]
-    smoothed: dict[bytes, float]
+    The frequent words have places 0, 1 and so on; then come a place for each ending that other words share, and last that
+    of a text's end.  `classes`, `share`, `smoothed` and `known` are by place: class, log10 share of the class,
+    log10(count + 0.1), and 1 if training has the word.  Shares of other words lack their own count, the rest is 0 for them.
+    """
+
+    places: dict[bytes, int]
+    classes: np.ndarray
+    share: np.ndarray
+    smoothed: np.ndarray
+    known: np.ndarray
     unseen: np.ndarray  # log10 of the count that unseen words of a class have together
-    total: np.ndarray  # log10 of each class's count, that for unseen words included
 
 
 def ending(word: bytes) -> int:
@@ -57,8 +65,19 @@ def ending(word: bytes) -> int:
 
 
 def _add_rows(to: np.ndarray, at: np.ndarray, rows: np.ndarray) -> None:
-    """Add each of `rows` to the row of `to` that `at` names; numpy does this several times faster on flat arrays."""
-    np.add.at(to.reshape(-1), (at[:, None] * WIDTH + np.arange(WIDTH)).reshape(-1), rows.reshape(-1))
+    """Add each of `rows` to the row of `to` that `at` names.
+
+    numpy does this several times faster on flat arrays, and two numbers at a time if they pass for a complex one.
+    """
+    np.add.at(to.reshape(-1).view(np.complex64), PAIRS.take(at, axis=0).reshape(-1), rows.reshape(-1).view(np.complex64))
+
+
+def _sigmoid(x: np.ndarray) -> np.ndarray:
+    """1 / (1 + exp(-x)), written over `x`."""
+    np.negative(np.clip(x, -30, 30, out=x), out=x)
+    np.exp(x, out=x)
+    x += 1
+    return np.divide(1, x, out=x)
 
 
 @dataclass
@@ -85,39 +104,59 @@ class Model:
         return Model(v[:a].reshape(CONTEXT, CLASSES, WIDTH).copy(), v[a: a + o].reshape(CLASSES, WIDTH).copy(), v[a + o:].copy())
 
     def log_probabilities(self, before: np.ndarray, word: np.ndarray) -> np.ndarray:
-        """Normalised natural log probability of each class in `word` after the classes in `before` (a row each)."""
-        out = np.empty(len(word), np.float32)
+        """Normalised natural log probability of each class in `word` after the classes in `before` (a row each).
+
+        A score is a sum of what each class before adds to it, so its exponential is a product of factors that are
+        worked out once for all pairs of classes.  Only where scores may go beyond HIGHEST are they added up and cut.
+        """
+        adds, places = self.ahead @ self.out.T, range(CONTEXT)
+        adds[0] += self.bias
+        most = adds.max(axis=2)
+        factors = np.exp(adds - most[:, :, None])
+        out = np.minimum(sum(adds[k][before[:, k], word] for k in places), HIGHEST)
+        highest = sum(most[k][before[:, k]] for k in places)
         for s in range(0, len(word), BLOCK):
-            rows = slice(s, s + BLOCK)
-            h = sum(self.ahead[k][before[rows, k]] for k in range(CONTEXT))
-            scores = h @ self.out.T
-            scores += self.bias
-            own = scores[np.arange(len(scores)), word[rows]]
-            np.clip(scores, -60, 60, out=scores)
-            out[rows] = np.minimum(own, 60) - np.log(np.exp(scores, out=scores).sum(axis=1))
+            rows, top = before[s: s + BLOCK], highest[s: s + BLOCK]
+            product = factors[0].take(rows[:, 0], axis=0)
+            for k in places[1:]:
+                product *= factors[k].take(rows[:, k], axis=0)
+            total = np.log(np.maximum(product.sum(axis=1), 1e-20)) + top
+            # sums so small may also miss terms that single precision can't hold
+            cut = (top > HIGHEST) | (total < -HIGHEST / 2) | (total - top < -40)
+            if cut.any():
+                scores = sum(adds[k].take(rows[cut, k], axis=0) for k in places)
+                np.clip(scores, -HIGHEST, HIGHEST, out=scores)
+                total[cut] = np.log(np.exp(scores, out=scores).sum(axis=1))
+            out[s: s + BLOCK] -= total
         return out
 
     def fit(self, before: np.ndarray, word: np.ndarray, noise: np.ndarray, rate: float, seed: int) -> None:
         """One pass of noise-contrastive estimation over the targets, in batches that share their noise words."""
         rng = np.random.default_rng(seed)
         order, log_noise = rng.permutation(len(word)), np.log(noise * NOISE).astype(np.float32)
-        sigmoid = lambda x: 1 / (1 + np.exp(-np.clip(x, -30, 30)))
-        for s in range(0, len(order), 256):
-            rows = order[s: s + 256]
-            ctx, target, drawn = before[rows], word[rows], rng.choice(CLASSES, NOISE, p=noise)
-            h = sum(self.ahead[k][ctx[:, k]] for k in range(CONTEXT))
+        starts, ahead = range(0, len(order), 256), self.ahead.reshape(-1, WIDTH)
+        word, before = word[order], before.T[:, order] + np.arange(CONTEXT)[:, None] * CLASSES  # rows of `ahead`
+        for s, drawn in zip(starts, rng.choice(CLASSES, (len(starts), NOISE), p=noise), strict=True):
+            target, ctx = word[s: s + 256], before[:, s: s + 256]
+            h = ahead.take(ctx[0], axis=0)
+            for at in ctx[1:]:
+                h += ahead.take(at, axis=0)
+            out, noise_out = self.out.take(target, axis=0), self.out.take(drawn, axis=0)
             # gradients of the log likelihood of telling the true word from the noise
-            true = 1 - sigmoid((h * self.out[target]).sum(axis=1) + self.bias[target] - log_noise[target])
-            false = -sigmoid(h @ self.out[drawn].T + self.bias[drawn] - log_noise[drawn])
-            to_h = true[:, None] * self.out[target] + false @ self.out[drawn]
-            step = np.float32(rate / len(rows) ** 0.5)
+            true = 1 - _sigmoid((h * out).sum(axis=1) + self.bias[target] - log_noise[target])
+            scores = h @ noise_out.T
+            scores += self.bias[drawn]
+            scores -= log_noise[drawn]
+            false = np.negative(_sigmoid(scores), out=scores)
+            to_h = true[:, None] * out + false @ noise_out
+            step = np.float32(rate / len(target) ** 0.5)
             _add_rows(self.out, target, step * true[:, None] * h)
             _add_rows(self.out, drawn, step * (false.T @ h))
             np.add.at(self.bias, target, step * true)
             np.add.at(self.bias, drawn, step * false.sum(axis=0))
             to_h *= step
-            for k in range(CONTEXT):
-                _add_rows(self.ahead[k], ctx[:, k], to_h)
+            for at in ctx:
+                _add_rows(ahead, at, to_h)
             np.clip(self.out, -LARGEST, LARGEST, out=self.out)
             np.clip(self.ahead, -LARGEST, LARGEST, out=self.ahead)
 
@@ -132,19 +171,28 @@ def _contexts(classes: np.ndarray, first: np.ndarray) -> np.ndarray:
     return out
 
 
-def _class_rows(texts: list[bytes], words: Words) -> tuple[list[list[bytes]], np.ndarray, np.ndarray]:
-    """Words of each text, the classes of all of them with their ends in one array, and marks of first words."""
+def _find(texts: list[bytes], words: Words) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    """The words of all texts, each text's followed by its end; their places; and marks of the texts' first words."""
     if not texts:
         return [], np.zeros(0, np.int64), np.zeros(0, bool)
-    found, classes, sizes = [t.lower().split() for t in texts], [], []
-    get = words.classes.get
-    for ws in found:
-        classes.extend([c if (c := get(w)) is not None else ending(w) for w in ws])
-        classes.append(0)
-        sizes.append(len(ws) + 1)
-    first = np.zeros(len(classes), bool)
-    first[np.cumsum([0, *sizes[:-1]])] = True
-    return found, np.array(classes, np.int64), first
+    found, places, starts = [], [], []
+    get, others, end = words.places.get, len(words.places), len(words.classes) - 1
+    for text in texts:
+        starts.append(len(found))
+        ws = text.lower().split()
+        places.extend([p if (p := get(w)) is not None else others + zlib.crc32(w[-3:]) % ENDINGS for w in ws])
+        places.append(end)
+        found.extend(ws)
+        found.append(END)
+    first = np.zeros(len(found), bool)
+    first[starts] = True
+    return found, np.array(places, np.int64), first
+
+
+def _class_rows(texts: list[bytes], words: Words) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    """As `_find`, with the words' classes instead of their places."""
+    found, places, first = _find(texts, words)
+    return found, words.classes[places], first
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
@@ -190,11 +238,16 @@ def _known_words(counts: DataFrame) -> tuple[Words, np.ndarray]:
     for w, n in top:
         if w in own:
             held[own[w]] = n
-    classes = {w: own[w] if w in own else ending(w) for w, _ in top}
-    total = np.log10(np.maximum(held + once, 1))
-    unseen = np.log10(np.maximum(once, 1))
-    return Words(classes, {w: float(np.log10(n) - total[classes[w]]) for w, n in top},
-                 {w: float(np.log10(n + 0.1)) for w, n in top}, unseen, total), held
+    total, unseen = np.log10(np.maximum(held + once, 1)), np.log10(np.maximum(once, 1))
+    frequent = [(w, n) for w, n in top if w != END]
+    ends = [n for w, n in top if w == END]
+    n = np.array([n for _, n in frequent], float)
+    endings = np.arange(1 + OWN_CLASS, CLASSES)
+    classes = np.array([*(own[w] if w in own else ending(w) for w, _ in frequent), *endings, 0], np.int64)
+    share = np.concatenate([np.log10(n) - total[classes[: len(n)]], -total[endings], [0.0]])
+    smoothed = np.concatenate([np.log10(n + 0.1), np.zeros(ENDINGS), [np.log10(sum(ends) + 0.1)]])
+    known = np.array([1] * len(n) + [0] * ENDINGS + [len(ends)], np.int64)
+    return Words({w: i for i, (w, _) in enumerate(frequent)}, classes, share, smoothed, known, unseen), held
 
 
 def train(texts: DataFrame, words: Words, held: np.ndarray) -> Model:
@@ -226,8 +279,10 @@ def train(texts: DataFrame, words: Words, held: np.ndarray) -> Model:
     return Model.from_flat(np.array([r.value for r in mean])) if mean else model
 
 
-SCORED = ("row long, word binary, times long, unseen double, doc_id long, held_out boolean, n_tokens long, n_known long, "
-          "base double, score double")
+SCORED = {"row": pa.int64(), "word": pa.binary(), "times": pa.int64(), "unseen": pa.float64(), "doc_id": pa.int64(), "held_out": pa.bool_(),
+          "n_tokens": pa.int64(), "n_known": pa.int64(), "base": pa.float64(), "score": pa.float64()}
+SCORED_COLUMNS = ("row long, word binary, times long, unseen double, doc_id long, held_out boolean, n_tokens long, n_known long, "
+                  "base double, score double")
 
 
 def score(docs: DataFrame) -> DataFrame:
@@ -253,39 +308,33 @@ def score(docs: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 40
-        share, smoothed = words.share.get, words.smoothed
+        others, end = len(words.places), len(words.classes) - 1
+
+        def send(size: int, **columns: Iterable) -> pa.RecordBatch:
+            return pa.record_batch({c: pa.array(columns[c], kind) if c in columns else pa.nulls(size, kind) for c, kind in SCORED.items()})
+
         for batch in batches:
-            found, classes, first = _class_rows(batch.column("text").to_pylist(), words)
+            found, places, first = _find(batch.column("text").to_pylist(), words)
             if not found:
                 continue
-            by_word = model.log_probabilities(_contexts(classes, first), classes) / np.log(10)
-            neural = np.add.reduceat(by_word.astype(float), np.flatnonzero(first))
-            out: list[tuple] = []
-            ids, held_out = batch.column("doc_id").to_pylist(), batch.column("held_out").to_pylist()
-            for ws, p, doc_id, apart in zip(found, neural.tolist(), ids, held_out, strict=True):
-                known, base, rare = 0, 0.0, Counter()
-                for w, times in Counter(ws).items():
-                    part = share(w)
-                    if part is None:
-                        rare[w] = times
-                        p -= times * words.total[ending(w)]
-                    else:
-                        known += times
-                        p += times * part
-                        base += times * smoothed[w]
-                if END in smoothed:
-                    known += 1
-                base += smoothed.get(END, -1.0)
-                # a white space keeps this row's key apart from all words
-                out.append((row, b" %d" % row, 0, 0.0, doc_id, apart, len(ws) + 1, known, base, p))
-                out.extend((row, w, times, words.unseen[ending(w)], None, None, None, None, None, None) for w, times in rare.items())
-                row += 1
-            names = ["row", "word", "times", "unseen", "doc_id", "held_out", "n_tokens", "n_known", "base", "score"]
-            kinds = [pa.int64(), pa.binary(), pa.int64(), pa.float64(), pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.float64(), pa.float64()]
-            yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*out, strict=True), kinds, strict=True)], names=names)
+            classes, starts = words.classes[places], np.flatnonzero(first)
+            by_word = model.log_probabilities(_contexts(classes, first), classes) / np.log(10) + words.share[places]
+            rows = np.arange(row, row + len(starts))
+            row += len(starts)
+            # a white space keeps these rows' keys apart from all words
+            yield send(len(rows), row=rows, word=[b" %d" % r for r in rows.tolist()], times=np.zeros(len(rows), int), unseen=np.zeros(len(rows)),
+                       doc_id=batch.column("doc_id"), held_out=batch.column("held_out"), n_tokens=np.diff(starts, append=len(places)),
+                       n_known=np.add.reduceat(words.known[places], starts), base=np.add.reduceat(words.smoothed[places], starts),
+                       score=np.add.reduceat(by_word, starts))
+            rare = np.flatnonzero((places >= others) & (places < end))
+            text_of, kinds = np.cumsum(first)[rare] - 1, words.classes[places[rare]].tolist()
+            seen = Counter(zip(text_of.tolist(), [found[i] for i in rare.tolist()], kinds, strict=True))
+            if seen:
+                at, ws, kinds = zip(*seen, strict=True)
+                yield send(len(seen), row=rows[list(at)], word=ws, times=list(seen.values()), unseen=words.unseen[list(kinds)])
 
     seen = F.col("n").isNotNull()
-    joined = texts.mapInArrow(run, SCORED).join(counts, "word", "left")
+    joined = texts.mapInArrow(run, SCORED_COLUMNS).join(counts, "word", "left")
     rare = F.col("times")
     return joined.groupBy("row").agg(
         F.max("doc_id").alias("doc_id"), F.max("held_out").alias("held_out"), F.max("n_tokens").alias("n_tokens"),

@@ -150,6 +150,35 @@ def test_language_model_counts_and_normalisation(docs):
     assert abs(np.exp(model.log_probabilities(before, every)).sum() - 1) < 1e-3
 
 
+def test_language_model_probabilities_cost_less_than_every_score():
+    rng, n = np.random.default_rng(1), 20_000
+    before, word = rng.integers(0, bilinear_lm.CLASSES, (n, 3)), rng.integers(0, bilinear_lm.CLASSES, n)
+
+    def by_every_score(model):
+        out = np.empty(n, np.float32)
+        for s in range(0, n, 4096):
+            rows = slice(s, s + 4096)
+            scores = sum(model.ahead[k][before[rows, k]] for k in range(3)) @ model.out.T + model.bias
+            own = np.minimum(scores[np.arange(len(scores)), word[rows]], 60)
+            out[rows] = own - np.log(np.exp(np.clip(scores, -60, 60)).sum(axis=1))
+        return out
+
+    def seconds(f, *args):
+        start = time.thread_time()
+        f(*args)
+        return time.thread_time() - start
+
+    for size in (1, 8, 40):  # the last has vectors as large as training lets them grow
+        model = bilinear_lm.Model.start(np.arange(bilinear_lm.CLASSES))
+        for a in (model.ahead, model.out):
+            np.clip(a * size, -bilinear_lm.LARGEST, bilinear_lm.LARGEST, out=a)
+        assert np.allclose(model.log_probabilities(before, word), by_every_score(model), atol=1e-3)
+        if size == 1:
+            fast, slow = (min(seconds(f, *args) for _ in range(5)) for f, args in (
+                (model.log_probabilities, (before, word)), (by_every_score, (model,))))
+            assert fast < 0.6 * slow
+
+
 def test_rules_learn_what_labels_mark(spark, data_root):
     docs, labels = (spark.read.parquet(f"{data_root}/sf0.01/{t}.parquet") for t in ("documents", "labels"))
     rules = rule_ensemble.learn(docs, labels.where("doc_id % 4 <> 2"))
