@@ -161,6 +161,15 @@ def test_catalog_versions_equal_replayed_syncs(spark, data_root):
     assert len(got) == len(want) and {tuple(r) for r in got} == want
 
 
+def test_catalog_versions_sort_no_rows_before_they_are_spread(spark, sf001, capsys):
+    market.catalog_history(spark, sf001).explain()
+    steps = [line.strip(" +-:") for line in capsys.readouterr().out.splitlines()]
+    first_shuffle = max(i for i, step in enumerate(steps) if step.startswith("Exchange hashpartitioning"))
+    # what a task holds would depend on the size of files, and copies per sync would multiply it
+    assert not [step for step in steps[first_shuffle:] if step.startswith(("Sort ", "WindowGroupLimit"))]
+    assert not [step for step in steps[:first_shuffle] if step.startswith("Generate")]
+
+
 def test_upsert_keeps_wide_rows_out_and_repeats_safely(spark):
     row = {"country_code": "1", "area_code": "305", "country": "USA", "state_code": "FL", "state_name": "Florida", "source_url": "u",
            "source": "s", "type": "local", "updated_at": at(1), "created_at": at(1)}
