@@ -130,3 +130,20 @@ def test_unusual_markup_never_ends_a_page():
         doc = parse(rows.format(odd))
         text = doc.text(doc.root)
         assert "305-555-0101" in text and "305-555-0102" in text, odd
+
+
+def test_plain_tags_are_read_without_the_lenient_parser(monkeypatch):
+    from html.parser import HTMLParser
+
+    html = '<div class="a" id="b"><p>1 &lt; 2<p>x<br></div><my-tag>y</my-tag>'
+    tree = lambda h: [(e.tag, e.attrs, e.es, e.ee, e.ts, e.te) for e in parse(h).elements]
+    texts = lambda h: [t.data for t in parse(h).texts]
+    lenient = html.replace('"', "'").replace("<my-tag>", "<my-tag >").replace("<br>", "<br >").replace("<p>", "<P>")
+    assert tree(html) == tree(lenient) and texts(html) == texts(lenient) == ["1 < 2", "x", "y"]
+
+    def unexpected(self, i):
+        raise AssertionError("a plain tag took the slow way")
+
+    monkeypatch.setattr(HTMLParser, "parse_starttag", unexpected)
+    monkeypatch.setattr(HTMLParser, "parse_endtag", unexpected)
+    assert len(tree(html)) == 6
