Page trees: number elements while reading, and link them only upwards

Symptom: category_crawl spends 667 CPU seconds per GB of input, 467 of them in Python, where fetched pages are parsed.
Evidence: A profile of the page scan has over three quarters of its time in building the tree. A second pass numbered all nodes, a third did so again after promotional sections were cut out, and the links between parents and children left each page to the garbage collector.
Fix: Elements and texts get their positions as they are read and know only their parents, and removed sections are blanked in place. A tag and the text after it are taken by one match. Trees are the same, for malformed markup too.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1010 -> 766 s, shuffle 1.19 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.75 GB, longest task 60 -> 41 s, peak JVM execution memory of a task 348 -> 348 MB; at 6 GB of input CPU 5114 -> 3435 s, shuffle 7.28 -> 7.28 GB, spill 0.00 -> 0.00 GB, read 4.53 -> 4.53 GB, longest task 178 -> 104 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 972 -> 820 s, shuffle 1.15 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.72 GB, longest task 63 -> 46 s, peak JVM execution memory of a task 348 -> 348 MB.

@@ -26,11 +26,20 @@ CLOSES_P = {
 # an open paragraph is not ended across these
 P_SCOPE = {"div", "section", "article", "aside", "nav", "td", "th", "li", "button", "table", "body", "html", "#root"}
 RAW_TEXT = {"script", "style", "template"}
+# Start tags that end an open element: its tag, and the tags across which it stays open
+IMPLIED_ENDS = {tag: [("p", P_SCOPE)] for tag in CLOSES_P} | {
+    "li": [("p", P_SCOPE), ("li", {"ul", "ol", "menu"})],
+    **{tag: [("p", P_SCOPE), ("dd", {"dl"}), ("dt", {"dl"})] for tag in ("dd", "dt")},
+    "tr": [("tr", {"table", "tbody", "thead", "tfoot"})],
+    **{tag: [("td", {"tr", "table"}), ("th", {"tr", "table"})] for tag in ("td", "th")},
+    "option": [("option", {"select", "datalist"})],
+}
 
 TEXT, RAW, COMMENT = 0, 1, 2
 
-# Text up to a tag in the plainest form, which most tags have.  All others are left to `html.parser`.
-PLAIN = re.compile(r'([^<]*)<(?:/([a-z][a-z0-9-]*)|([a-z][a-z0-9-]*)((?: [a-z][a-z-]*="[^"&<>]*")*))>')
+# A tag in the plainest form, which most tags have, with the text after it.  All others are left to `html.parser`:
+# for them only the `<` matches, so that successive matches never skip anything.
+PLAIN = re.compile(r'<(?:(?:/([a-z][a-z0-9-]*)|([a-z][a-z0-9-]*)((?: [a-z][a-z-]*="[^"&<>]*")*))>([^<]*))?')
 PLAIN_ATTRIBUTE = re.compile(r' ([a-z-]+)="([^"]*)"')
 # what follows these start tags is not read as markup
 OPAQUE = {"script", "style", "textarea", "title", "xmp", "iframe", "noembed", "noframes", "noscript", "plaintext"}
@@ -39,19 +48,24 @@ OPAQUE = {"script", "style", "textarea", "title", "xmp", "iframe", "noembed", "n
 class Text:
     __slots__ = ("data", "kind", "parent")
 
-    def __init__(self, data: str, kind: int, parent: "Element"):
+    def __init__(self, data: str, kind: int, parent: "Element | None"):
         self.data, self.kind, self.parent = data, kind, parent
 
 
 class Element:
-    __slots__ = ("tag", "attrs", "children", "parent", "classes", "es", "ee", "ts", "te")
+    """An element and the ranges of the page's elements (itself first) and texts that it spans.
+
+    Elements know their parents but not their children, so a page that is no
+    longer used is freed at once, without a search for reference cycles.
+    """
+
+    __slots__ = ("tag", "attrs", "parent", "classes", "es", "ee", "ts", "te")
 
-    def __init__(self, tag: str, attrs: dict, parent: "Element | None"):
+    def __init__(self, tag: str, attrs: dict, parent: "Element | None", es: int, ts: int):
         self.tag, self.attrs, self.parent = tag, attrs, parent
-        self.children: list = []
         cls = attrs.get("class")
         self.classes = frozenset(cls.split()) if cls else frozenset()
-        self.es = self.ee = self.ts = self.te = 0
+        self.es, self.ee, self.ts, self.te = es, es + 1, ts, ts
 
     def ancestors(self):
         p = self.parent
@@ -61,90 +75,71 @@ class Element:
 
 
 class _Builder(HTMLParser):
+    """Lists elements and texts in document order as they are read."""
+
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.root = Element("#root", {}, None)
-        self.stack = [self.root]
+        root = Element("#root", {}, None, 0, 0)
+        self.elements, self.texts, self.stack = [root], [], [root]
 
     def _close_to(self, index: int) -> None:
+        """End the open elements from `index` of the stack on."""
+        for el in self.stack[index:]:
+            el.ee, el.te = len(self.elements), len(self.texts)
         del self.stack[index:]
 
-    def _find_open(self, tag: str, stop: set) -> int:
+    def _end(self, tag: str, scope=frozenset()) -> None:
+        """End the innermost open `tag` with all that is open in it, unless it lies outside a tag of `scope`."""
         for i in range(len(self.stack) - 1, 0, -1):
             t = self.stack[i].tag
             if t == tag:
-                return i
-            if t in stop:
-                return -1
-        return -1
+                return self._close_to(i)
+            if t in scope:
+                return None
+
+    def _start(self, tag: str, attrs: dict) -> None:
+        stack = self.stack
+        for ended, scope in IMPLIED_ENDS.get(tag, ()):
+            if stack[-1].tag not in scope:
+                self._end(ended, scope)
+        el = Element(tag, attrs, stack[-1], len(self.elements), len(self.texts))
+        self.elements.append(el)
+        if tag not in VOID:
+            stack.append(el)
 
     def handle_starttag(self, tag, attrs):
-        if tag in CLOSES_P:
-            i = self._find_open("p", P_SCOPE)
-            if i > 0:
-                self._close_to(i)
-        if tag == "li":
-            i = self._find_open("li", {"ul", "ol", "menu"})
-            if i > 0:
-                self._close_to(i)
-        elif tag in ("dd", "dt"):
-            for t in ("dd", "dt"):
-                i = self._find_open(t, {"dl"})
-                if i > 0:
-                    self._close_to(i)
-        elif tag == "tr":
-            i = self._find_open("tr", {"table", "tbody", "thead", "tfoot"})
-            if i > 0:
-                self._close_to(i)
-        elif tag in ("td", "th"):
-            for t in ("td", "th"):
-                i = self._find_open(t, {"tr", "table"})
-                if i > 0:
-                    self._close_to(i)
-        elif tag == "option":
-            i = self._find_open("option", {"select", "datalist"})
-            if i > 0:
-                self._close_to(i)
-        amap: dict = {}
-        for k, v in attrs:
-            if k not in amap:
-                amap[k] = "" if v is None else v
-        parent = self.stack[-1]
-        el = Element(tag, amap, parent)
-        parent.children.append(el)
-        if tag not in VOID:
-            self.stack.append(el)
+        self._start(tag, {k: v or "" for k, v in reversed(attrs)})  # the first of equal attributes counts
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
-        if tag not in VOID and self.stack[-1].tag == tag:
-            self.stack.pop()
+        if tag not in VOID:
+            self._close_to(len(self.stack) - 1)
 
     def handle_endtag(self, tag):
-        for i in range(len(self.stack) - 1, 0, -1):
-            if self.stack[i].tag == tag:
-                self._close_to(i)
-                return
+        self._end(tag)
 
     def handle_data(self, data):
         parent = self.stack[-1]
-        kind = RAW if parent.tag in RAW_TEXT else TEXT
-        parent.children.append(Text(data, kind, parent))
+        self.texts.append(Text(data, RAW if parent.tag in RAW_TEXT else TEXT, parent))
 
     def _read_plain(self, i: int) -> int:
-        """Handle texts and plain tags from `i` on, as long as they follow each other; returns where they end."""
-        while m := PLAIN.match(self.rawdata, i):
-            text, closed, opened, attributes = m.groups()
-            if opened in OPAQUE:
-                break
-            if text:
-                self.handle_data(unescape(text) if "&" in text else text)
+        """Handle plain tags and texts from `i` on, as long as they follow each other; returns where they end."""
+        stack = self.stack
+        for m in PLAIN.finditer(self.rawdata, i):
+            closed, opened, attributes, text = m.groups()
             if closed:
-                self.handle_endtag(closed)
+                if stack[-1].tag == closed:  # as in all well-formed markup
+                    el = stack.pop()
+                    el.ee, el.te = len(self.elements), len(self.texts)
+                else:
+                    self._end(closed)
+            elif opened and opened not in OPAQUE:
+                self._start(opened, dict(reversed(PLAIN_ATTRIBUTE.findall(attributes))) if attributes else {})
             else:
-                self.handle_starttag(opened, PLAIN_ATTRIBUTE.findall(attributes) if attributes else ())
-            i = m.end()
-        return i
+                return m.start()
+            if text:
+                self.handle_data(unescape(text) if "&" in text else text)
+        return len(self.rawdata)
 
     def parse_starttag(self, i):
         end = self._read_plain(i)
@@ -164,69 +159,46 @@ class _Builder(HTMLParser):
         return end + 1 if end >= 0 else -1
 
     def handle_comment(self, data):
-        parent = self.stack[-1]
-        parent.children.append(Text(data, COMMENT, parent))
+        self.texts.append(Text(data, COMMENT, self.stack[-1]))
+
+    def close(self):
+        super().close()
+        self._close_to(0)
 
 
 class Doc:
     """A parsed page with its elements and text nodes in document order."""
 
-    __slots__ = ("root", "elements", "texts")
-
-    def __init__(self, root: Element):
-        self.root = root
-        self.reindex()
-
-    def reindex(self) -> None:
-        """Number elements and text nodes in document order (iteratively, any depth)."""
-        elements: list[Element] = []
-        texts: list[Text] = []
-        stack: list = [self.root]
-        while stack:
-            node = stack.pop()
-            if type(node) is Text:
-                texts.append(node)
-                continue
-            if type(node) is Element:
-                node.es, node.ts = len(elements), len(texts)
-                elements.append(node)
-                if node.children:
-                    stack.append((node,))  # met again after all children
-                    stack.extend(reversed(node.children))
-                    continue
-            else:
-                node = node[0]
-            node.ee, node.te = len(elements), len(texts)
-        self.elements, self.texts = elements, texts
+    __slots__ = ("root", "elements", "texts", "visible")
+
+    def __init__(self, elements: list[Element], texts: list[Text]):
+        self.root, self.elements, self.texts = elements[0], elements, texts
+        # per text node what a reader sees of it: nothing of scripts, styles and comments
+        self.visible = [t.data.strip() if t.kind == TEXT else "" for t in texts]
 
     def descendants(self, el: Element) -> list[Element]:
         return self.elements[el.es + 1: el.ee]
 
     def text(self, el: Element, sep: str = " ") -> str:
         """Visible text: text nodes outside scripts, styles and comments, stripped, joined by `sep`."""
-        parts = []
-        for t in self.texts[el.ts: el.te]:
-            if t.kind == TEXT:
-                s = t.data.strip()
-                if s:
-                    parts.append(s)
-        return sep.join(parts)
+        return sep.join(filter(None, self.visible[el.ts: el.te]))
 
     def text_content(self, el: Element) -> str:
         """All descendant text, scripts and styles included, comments excluded."""
-        return "".join(t.data for t in self.texts[el.ts: el.te] if t.kind != COMMENT)
+        return "".join([t.data for t in self.texts[el.ts: el.te] if t.kind != COMMENT])
 
     def remove(self, el: Element) -> None:
-        if el.parent is not None:
-            el.parent.children = [c for c in el.parent.children if c is not el]
-            el.parent = None
+        """Put blanks in the place of `el` and all inside it, so that the other nodes keep their positions."""
+        self.elements[el.es: el.ee] = [Element("", {}, None, el.es, el.ts)] * (el.ee - el.es)
+        self.texts[el.ts: el.te] = [Text("", COMMENT, None)] * (el.te - el.ts)
+        self.visible[el.ts: el.te] = [""] * (el.te - el.ts)
 
 
 def parse(html: str) -> Doc:
     b = _Builder()
     b.feed(html)
     b.close()
-    return Doc(b.root)
+    return Doc(b.elements, b.texts)
 
 
 def has_class_ancestor(el: Element, cls: str) -> bool:

@@ -1,5 +1,6 @@
 """Extraction from small hand-written pages (made up for the tests), malformed markup included."""
 
+import gc
 from datetime import datetime
 
 import pytest
@@ -147,3 +148,22 @@ def test_plain_tags_are_read_without_the_lenient_parser(monkeypatch):
     monkeypatch.setattr(HTMLParser, "parse_starttag", unexpected)
     monkeypatch.setattr(HTMLParser, "parse_endtag", unexpected)
     assert len(tree(html)) == 6
+
+
+def test_a_page_is_freed_without_a_search_for_cycles():
+    gc.collect()
+    doc = parse("<!-- c --><ul><li>a<li class='b'>b</ul><script>x</script><br/>")
+    assert len(doc.elements) == 6
+    del doc
+    assert gc.collect() == 0
+
+
+def test_ranges_of_open_and_repeated_markup():
+    # made-up markup: an end tag without a start, items and cells left open, an attribute given twice
+    doc = parse('</b><table><tr><td id="1" id="2">a<td>b<tr><td>c</table><p>d<ul><li>e<li disabled>f')
+    spans = [(e.tag, doc.text(e)) for e in doc.elements[1:]]
+    assert spans == [("table", "a b c"), ("tr", "a b"), ("td", "a"), ("td", "b"), ("tr", "c"), ("td", "c"),
+                     ("p", "d"), ("ul", "e f"), ("li", "e"), ("li", "f")]
+    assert doc.elements[3].attrs == {"id": "1"} and doc.elements[-1].attrs == {"disabled": ""}
+    doc.remove(doc.elements[2])
+    assert doc.text(doc.root) == "c d e f" and [e.tag for e in doc.descendants(doc.elements[1]) if e.tag] == ["tr", "td"]
