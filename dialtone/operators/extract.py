Page parse: pass columns on as Arrow instead of through pandas

Symptom: quarantine_empty_pages spends 2660 CPU seconds per GB of input, 2248 of them in Python.
Evidence: Around the parse of each page, every column that only passes through, the page's HTML included, was turned into Python objects, read cell by cell with `iat` and turned back, and each listing found became a dictionary.
Fix: The parse runs in mapInArrow. Passing columns keep their Arrow arrays, and only source, URL and HTML are read, one page at a time. Whole numbers beside nulls no longer go through floating point.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 879 -> 776 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 74 -> 69 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 5097 -> 3893 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.35 -> 1.35 GB, longest task 208 -> 168 s, peak JVM execution memory of a task 35 -> 35 MB; with hot keys, at 1 GB of input CPU 864 -> 745 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 73 -> 62 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -1,8 +1,8 @@
 """Extraction jobs over a table of fetched pages.
 
 Each job selects only the page columns it needs, parses every page once in a
-`mapInPandas` task (Arrow batches, no per-row Python UDF) and returns per-page
-arrays; everything after the parse (tier filtering, deduplication, numbering,
+`mapInArrow` task (no per-row Python UDF, and columns that are only passed on
+are never turned into Python objects) and returns per-page arrays; everything after the parse (tier filtering, deduplication, numbering,
 exploding, joins) is JVM-side.  The HTML column is dropped right after the
 parse, so no shuffle ever moves page bodies except where a job's output
 contains them.
@@ -12,9 +12,10 @@ from __future__ import annotations
 
 from typing import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import (
     ArrayType,
     BooleanType,
@@ -28,7 +29,7 @@ from pyspark.sql.types import (
 from ..functions.phones import canonical_phone, format_ten, national_digits
 from ..functions.prices import CATEGORY_PRICE, RESERVED_WORDS
 from ..functions.text import digits, strip
-from .pagescan import scan_page
+from .pagescan import part_values, scan_page
 
 PAIR = ArrayType(StructType([StructField("phone", StringType()), StructField("price", StringType())]))
 RESULT = ArrayType(StructType([StructField("number", StringType()), StructField("price", StringType())]))
@@ -70,46 +71,24 @@ def page_parts(pages: DataFrame, parts: list[str], carry: list[str] | None = Non
     """Parse each page once and return `snap_id`, the `carry` columns and the requested parts.
 
     `pages` needs `snap_id`, `source`, `url` and `html`.  `carry` columns
-    (plain scalar types) pass through unchanged.
+    pass through unchanged.
     """
-    carry = [c for c in (carry or []) if c != "snap_id"]
-    src = pages.select("snap_id", "source", "url", "html", *[c for c in carry if c not in ("source", "url", "html")])
-    in_fields = {f.name: f for f in src.schema.fields}
-    out_fields = [StructField("snap_id", LongType())] + [in_fields[c] for c in carry]
-    for p in parts:
-        out_fields.extend(PART_FIELDS[p])
-    schema = StructType(out_fields)
-    names = [f.name for f in out_fields]
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            cols: dict[str, list] = {n: [] for n in names}
-            for i, (sid, source, url, html) in enumerate(zip(pdf["snap_id"], pdf["source"], pdf["url"], pdf["html"])):
-                got = scan_page(source, url, html, parts)
-                cols["snap_id"].append(sid)
-                for c in carry:
-                    cols[c].append(pdf[c].iat[i])
-                for p in parts:
-                    v = got[p]
-                    if p in ("cards", "blocks", "generic"):
-                        cols[p].append(None if v is None else [{"phone": a, "price": b} for a, b in v])
-                    elif p == "listing":
-                        tier, rows = v if v is not None else (None, None)
-                        cols["tier"].append(tier)
-                        cols["tier_rows"].append(None if rows is None else [{"phone": a, "price": b} for a, b in rows])
-                    elif p == "promo":
-                        removed, text = v if v is not None else (None, None)
-                        cols["removed"].append(removed)
-                        cols["text"].append(text)
-                    elif p == "search":
-                        cols["results"].append(None if v is None else [{"number": a, "price": b} for a, b in v])
-                    elif p == "links":
-                        cols["links"].append(None if v is None else [{"pos": i, "url": u, "beside": v[0]} for i, u in enumerate(v[1])])
-                    else:
-                        cols[p].append(v)
-            yield pd.DataFrame(cols, columns=names)
-
-    parsed = src.mapInPandas(run, schema)
+    carried = ["snap_id", *(c for c in carry or [] if c != "snap_id")]
+    src = pages.withColumn("snap_id", F.col("snap_id").cast("long")).select(*dict.fromkeys([*carried, "source", "url", "html"]))
+    part_fields = StructType([f for p in parts for f in PART_FIELDS[p]])
+    schema = StructType([*(src.schema[c] for c in carried), *part_fields])
+    names, part_types = schema.names, to_arrow_schema(part_fields).types
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for page in zip(batch["source"], batch["url"], batch["html"]):
+                found = scan_page(*(v.as_py() for v in page), parts)
+                rows.append([v for p in parts for v in part_values(p, found[p])])
+            made = [pa.array([r[i] for r in rows], kind) for i, kind in enumerate(part_types)]
+            yield pa.RecordBatch.from_arrays([*(batch[c] for c in carried), *made], names)
+
+    parsed = src.mapInArrow(run, schema)
     for c in [c for c in ("cards", "blocks", "generic", "tier_rows") if c in names]:
         parsed = parsed.withColumn(c, F.array_distinct(F.transform(
             c, lambda r: F.struct(canonical_phone(r["phone"]).alias("phone"), r["price"].alias("price")))))

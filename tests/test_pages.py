@@ -167,3 +167,18 @@ def test_ranges_of_open_and_repeated_markup():
     assert doc.elements[3].attrs == {"id": "1"} and doc.elements[-1].attrs == {"disabled": ""}
     doc.remove(doc.elements[2])
     assert doc.text(doc.root) == "c d e f" and [e.tag for e in doc.descendants(doc.elements[1]) if e.tag] == ["tr", "td"]
+
+
+def test_columns_that_pages_carry_pass_through(spark):
+    """Nulls, whole numbers beside nulls, times and text come out of the parse as they went in."""
+    at = datetime(1900, 1, 1, 0, 0, 0, 123456)
+    rows = [(1, "cat_market", None, None, None, 2**53 + 1, at), (2, None, "u", "<p>x</p>", "", None, None),
+            (3, "cat_market", "u", "<a href='/categories/Ohio/216'>305-200-0001</a><li>305-200-0001", "é", 3, at), (3, "tn_search", "", "", None, None, at)]
+    pages = spark.createDataFrame(rows, "snap_id int, source string, url string, html string, note string, size long, at timestamp").coalesce(1)
+    carry = ["at", "html", "size", "source", "note", "url"]
+    parsed = X.page_parts(pages, ["listing", "search", "next_url", "has_next", "links"], carry)
+    assert dict(parsed.dtypes)["snap_id"] == "bigint"
+    assert parsed.select(*pages.columns).collect() == pages.collect()
+    found = [(r.tier, r.tier_rows, r.results, r.next_url, r.has_next, r.links and [tuple(x) for x in r.links]) for r in parsed.collect()]
+    links = [(0, "Ohio", "216", "/categories/Ohio/216", False)]
+    assert found == [(None,) * 6, (*(None,) * 5, []), (2, [("(305) 200-0001", "")], None, None, None, links), (None,) * 6]
